@@ -211,10 +211,14 @@ SURGICAL = CohortRules()
 MEDICAL = CohortRules(surgical_index=False, spillover=False, exclude_patient=False, transfer_gap_test=False)
 
 PATIENT = ["study_year", "patient_id"]
-TIMELINE_ORDER = [
-    F.col("admitted").asc_nulls_first(), F.col("discharged").asc_nulls_first(),
-    F.col("exit_mode").asc_nulls_first(), F.col("year"), F.col("facility_id"), F.col("stay_id"),
-]
+
+
+def timeline_order() -> list[Column]:
+    """Admission, discharge, exit mode (missing first), then the stay key to make the order total."""
+    return [
+        F.col("admitted").asc_nulls_first(), F.col("discharged").asc_nulls_first(),
+        F.col("exit_mode").asc_nulls_first(), F.col("year"), F.col("facility_id"), F.col("stay_id"),
+    ]
 
 
 def _patient_window() -> Window:
@@ -222,7 +226,7 @@ def _patient_window() -> Window:
 
 
 def _timeline_window() -> Window:
-    return Window.partitionBy(*PATIENT).orderBy(*TIMELINE_ORDER)
+    return Window.partitionBy(*PATIENT).orderBy(*timeline_order())
 
 
 def with_gaps(df: DataFrame) -> DataFrame:
