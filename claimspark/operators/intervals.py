@@ -14,15 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def explode_days(df: DataFrame, start: Column, end: Column, lo: dt.date, hi: dt.date, name: str = "day") -> DataFrame:
+def explode_days(
+    df: DataFrame, start: Column, end: Column, lo: dt.date | Column, hi: dt.date | Column, name: str = "day",
+) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, clipped to ``[lo, hi]``.
 
-    Rows with a NULL bound, an end before the start, or no day inside the
-    period produce nothing.
+    ``lo`` and ``hi`` may be columns, so each row can be clipped to its own
+    period. Rows with a NULL bound, an end before the start, or no day inside
+    the period produce nothing.
     """
-    first = F.greatest(F.to_date(start), F.lit(lo))
-    last = F.least(F.to_date(end), F.lit(hi))
-    usable = start.isNotNull() & end.isNotNull() & (F.to_date(end) >= F.to_date(start)) & (first <= last)
+    lo = lo if isinstance(lo, Column) else F.lit(lo)
+    hi = hi if isinstance(hi, Column) else F.lit(hi)
+    first = F.greatest(F.to_date(start), lo)
+    last = F.least(F.to_date(end), hi)
+    usable = start.isNotNull() & end.isNotNull() & (end >= start) & (first <= last)
     return df.where(usable).withColumn(name, F.explode(F.sequence(first, last)))
 
 
