@@ -9,51 +9,80 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Outcome of size checks already made in this process, by plan and input files.
+_CHECKED: dict[tuple, bool] = {}
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 
     Reference tables (code lists, facility registries, bed declarations) are
     small, but their size is checked rather than assumed: when the check fails
-    the frame is returned unhinted and Spark plans a shuffle join instead.
+    the frame is returned unhinted and Spark plans a shuffle join instead. The
+    check runs once per plan and set of input files; a rewritten input has new
+    files and is checked again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
-def prefix_candidates(codes: DataFrame, code_col: str = "code", prefix_col: str = "prefix") -> DataFrame:
-    """Every leading substring of each distinct code, for an equi-join on prefixes.
 
-    A prefix match ``code LIKE listed || '%'`` is not an equi-join, so Spark
-    would plan a nested loop. Exploding each distinct code into its prefixes
-    turns it into a hash join on ``prefix``; the explosion runs on distinct codes
-    only, whose number is bounded by the coding system, not by the data.
-    """
+def prefixes(df: DataFrame, code_col: str = "code", prefix_col: str = "prefix") -> DataFrame:
+    """Each row once per leading substring of its code (rows with a NULL code produce nothing)."""
     return (
-        codes.select(code_col).where(F.col(code_col).isNotNull()).distinct()
-        .select(
-            code_col,
-            F.explode(F.sequence(F.lit(1), F.length(code_col))).alias("_len"),
-        )
-        .select(code_col, F.substring(code_col, 1, F.col("_len")).alias(prefix_col))
+        df.where(F.col(code_col).isNotNull())
+        .withColumn("_len", F.explode(F.sequence(F.lit(1), F.length(code_col))))
+        .withColumn(prefix_col, F.substring(code_col, 1, F.col("_len")))
+        .drop("_len")
     )
 
 
-def match_code_prefixes(codes: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:
-    """Distinct ``(code, condition)`` where ``code`` starts with a listed code of ``condition``.
+def prefix_free(code_list: DataFrame) -> DataFrame:
+    """Drop listed codes that extend a shorter code of the same class.
 
-    ``code_list`` has columns ``condition`` and ``code``.
+    After this, a diagnosis code starts with at most one listed code of each
+    class, so a prefix join yields one row per (diagnosis row, class). Runs on
+    the code list alone, which is small.
     """
-    listed = broadcast_bounded(code_list.select(F.col("code").alias("prefix"), "condition").distinct())
-    return (
-        prefix_candidates(codes, code_col)
-        .join(listed, "prefix")
-        .select(code_col, "condition")
-        .distinct()
+    listed = code_list.select("condition", "code").distinct()
+    proper = (
+        listed.withColumn("_len", F.explode(F.sequence(F.lit(1), F.length("code") - 1)))
+        .where(F.col("_len") >= 1)
+        .select("condition", "code", F.substring("code", 1, F.col("_len")).alias("_prefix"))
     )
+    shadowed = proper.join(
+        listed.select("condition", F.col("code").alias("_prefix")), ["condition", "_prefix"], "left_semi"
+    ).select("condition", "code")
+    return listed.join(shadowed, ["condition", "code"], "left_anti")
+
+
+def match_prefixes(df: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:
+    """Rows of ``df`` with ``condition`` added, once per class whose listed code starts its code.
+
+    A prefix match ``code LIKE listed || '%'`` is not an equi-join, so Spark
+    would plan a nested loop. Each row is instead exploded into the prefixes of
+    its code inside the scan stage and joined on equality with the
+    size-checked, broadcast code list: no shuffle of the (large) rows, and no
+    skew from frequent codes.
+    """
+    listed = broadcast_bounded(prefix_free(code_list).select(F.col("code").alias("_prefix"), "condition"))
+    return prefixes(df, code_col, "_prefix").join(listed, "_prefix").drop("_prefix")
+
+
+def match_exact(df: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:
+    """Rows of ``df`` with ``condition`` added, once per class listing exactly its code."""
+    listed = broadcast_bounded(code_list.select(F.col("code").alias(code_col), "condition").distinct())
+    return df.join(listed, code_col)
+
+
+def match_code_prefixes(codes: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:
+    """Distinct ``(code, condition)`` where ``code`` starts with a listed code of ``condition``."""
+    distinct = codes.select(code_col).where(F.col(code_col).isNotNull()).distinct()
+    return match_prefixes(distinct, code_list, code_col).select(code_col, "condition")
 
 
 def match_code_exact(codes: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:
     """Distinct ``(code, condition)`` where ``code`` equals a listed code."""
-    listed = broadcast_bounded(code_list.select(F.col("code").alias(code_col), "condition").distinct())
-    return codes.select(code_col).where(F.col(code_col).isNotNull()).distinct().join(listed, code_col)
+    distinct = codes.select(code_col).where(F.col(code_col).isNotNull()).distinct()
+    return match_exact(distinct, code_list, code_col).select(code_col, "condition")

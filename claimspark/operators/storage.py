@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,14 +19,15 @@ from pyspark.sql.types import StructType
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediates and results.
 
-    This is the folder named by ``spark.checkpoint.dir``; a job running on a
-    cluster must not fall back to a machine-local temporary folder.
+    This is the folder named by ``spark.checkpoint.dir``; when the session sets
+    none, the session's warehouse folder (where managed tables live) is used.
+    A machine-local temporary folder is never used.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for results and checkpoints"
-        )
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return folder.rstrip("/")
 
 
@@ -66,6 +68,16 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType | None =
     return reader.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and continue from it.
 
