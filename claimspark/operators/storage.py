@@ -46,6 +46,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the whole table at ``path`` with ``df``, partitioned by ``partition_by``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Create or replace a whole table."""
     df.write.mode("overwrite").parquet(path)

@@ -376,3 +376,40 @@ def patient_conditions_job(
 
 def patient_comorbidity_score_job(spark: SparkSession, source: str, year: int = PERSON_YEAR) -> DataFrame:
     return person_scores(patient_conditions(Tables(spark, source), year))
+
+
+# ---------------------------------------------------------------------------
+# Readmission outcome by comorbidity
+# ---------------------------------------------------------------------------
+
+# Score bands: (label, lowest score, highest score or None for no upper bound).
+SCORE_BANDS = (("0", 0, 0), ("1-2", 1, 2), ("3-4", 3, 4), ("5+", 5, None))
+
+
+def score_band(score: Column) -> Column:
+    expr = F.lit(None).cast("string")
+    for label, lo, hi in reversed(SCORE_BANDS):
+        cond = score >= lo if hi is None else score.between(lo, hi)
+        expr = F.when(cond, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def readmission_by_comorbidity_job(spark: SparkSession, source: str, year: int = 2019) -> DataFrame:
+    """Readmitted share of surgical index patients by comorbidity score band of their index stay.
+
+    The score is the weighted sum of the classes matched by the index stay's
+    associated diagnoses, without age points or hierarchy.
+    """
+    from claimspark.plans.readmission import cohorts
+
+    t = Tables(spark, source)
+    index_rows = cohorts(t, year, year).where(F.col("couple").isin(0, 1)).select(*STAY_KEY, "couple")
+    codes = t.associated_dx.where(F.col("year") == year).select(*STAY_KEY, "code").join(
+        index_rows.select(*STAY_KEY), STAY_KEY, "left_semi"
+    )
+    classes = match_prefixes(codes, load_condition_codes(t.condition_codes)).select(*STAY_KEY, "condition").distinct()
+    scores = classes.groupBy(*STAY_KEY).agg(F.sum(weight_of(F.col("condition"))).alias("score"))
+    banded = index_rows.join(scores, STAY_KEY, "left").withColumn("band", score_band(F.coalesce("score", F.lit(0))))
+    return banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if(F.col("couple") == 1).alias("readmitted"),
+    ).withColumn("rate", (F.col("readmitted") / F.col("patients")).cast("double"))

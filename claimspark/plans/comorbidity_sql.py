@@ -40,6 +40,13 @@ scored AS (
   USING (year, facility_id, stay_id)
 )"""
 
+def _with_cohort(tail: str) -> str:
+    """The surgical cohort of 2019 (as in the readmission SQL) followed by ``tail``."""
+    from claimspark.plans.readmission_sql import _CTES as COHORT_CTES
+
+    return "WITH " + COHORT_CTES.format(n=2019) + "," + _CODES + "," + tail
+
+
 _WEIGHT = """CASE WHEN {c} <= 10 THEN 1 WHEN {c} <= 14 THEN 2 WHEN {c} = 15 THEN 3 WHEN {c} = 16 THEN 6
   WHEN {c} = 17 THEN 4 ELSE 0 END"""
 
@@ -177,3 +184,25 @@ SELECT person_id, CAST(sum(""" + _WEIGHT.format(c="condition") + """) AS INTEGER
        CAST(count(*) AS INTEGER) AS n_conditions
 FROM conditions GROUP BY person_id
 """
+
+
+READMISSION_BY_COMORBIDITY_SQL = _with_cohort("""
+index_rows AS (SELECT year, facility_id, stay_id, couple FROM coupled WHERE couple IN (0, 1)),
+idx_classes AS (
+  SELECT DISTINCT i.year, i.facility_id, i.stay_id, c.condition
+  FROM index_rows i JOIN associated_dx a USING (year, facility_id, stay_id)
+                    JOIN codes c ON starts_with(NULLIF(TRIM(a.code), ''), c.code)
+),
+idx_scores AS (
+  SELECT year, facility_id, stay_id, sum(""" + _WEIGHT.format(c="condition") + """) AS score
+  FROM idx_classes GROUP BY ALL
+),
+banded AS (
+  SELECT i.couple, CASE WHEN COALESCE(s.score, 0) = 0 THEN '0' WHEN COALESCE(s.score, 0) <= 2 THEN '1-2'
+                        WHEN COALESCE(s.score, 0) <= 4 THEN '3-4' ELSE '5+' END AS band
+  FROM index_rows i LEFT JOIN idx_scores s USING (year, facility_id, stay_id)
+)
+SELECT band, count(*) AS patients, count(*) FILTER (WHERE couple = 1) AS readmitted,
+       CAST(count(*) FILTER (WHERE couple = 1) AS DOUBLE) / count(*) AS rate
+FROM banded GROUP BY band
+""")
