@@ -70,22 +70,19 @@ def diagnoses_long(
     """
     st = _year_filter(stays, years).join(blocked_facilities(registry), "facility_id", "left_anti")
     parts = []
-    if 1 in types:
-        parts.append(st.select(*STAY_KEY, F.lit(1).alias("dx_type"), F.col("principal_dx").alias("code"))
-                     .where(~P.equals("code", "RSSABS")))
-    if 2 in types:
-        parts.append(st.select(*STAY_KEY, F.lit(2).alias("dx_type"), F.col("related_dx").alias("code")))
-    if 3 in types or 4 in types:
+    stay_types = [t for t in (1, 2) if t in types]
+    if stay_types:
+        parts.append(_typed_codes(st, {1: "principal_dx", 2: "related_dx"}, stay_types)
+                     .where(~((F.col("dx_type") == 1) & P.equals("code", "RSSABS"))))
+    unit_types = [t for t in (3, 4) if t in types]
+    if unit_types:
         principal_order = F.substring("principal_unit", 1, 2).try_cast("int").alias("_principal_order")
         un = (
             _year_filter(units, years)
             .join(st.select(*STAY_KEY, principal_order), STAY_KEY)
             .where(~F.coalesce("um_order", "rum_order").eqNullSafe(F.col("_principal_order")))
         )
-        if 3 in types:
-            parts.append(un.select(*STAY_KEY, F.lit(3).alias("dx_type"), F.col("principal_dx").alias("code")))
-        if 4 in types:
-            parts.append(un.select(*STAY_KEY, F.lit(4).alias("dx_type"), F.col("related_dx").alias("code")))
+        parts.append(_typed_codes(un, {3: "principal_dx", 4: "related_dx"}, unit_types))
     if 5 in types:
         parts.append(
             _year_filter(associated, years).join(st.select(*STAY_KEY), STAY_KEY)
@@ -97,6 +94,12 @@ def diagnoses_long(
     return out.where(F.col("code").isNotNull() & ~F.col("code").isin("XXXX", "xxxx"))
 
 
+def _typed_codes(df: DataFrame, columns: dict[int, str], types: Sequence[int]) -> DataFrame:
+    """One row per (row, type) from a single scan: the code of each typed column."""
+    pairs = F.array(*[F.struct(F.lit(t).alias("dx_type"), F.col(columns[t]).alias("code")) for t in types])
+    return df.select(*STAY_KEY, F.explode(pairs).alias("_d")).select(*STAY_KEY, "_d.dx_type", "_d.code")
+
+
 def palliative_stays(
     stays: DataFrame, units: DataFrame, associated: DataFrame, registry: DataFrame,
     years: Sequence[int] | None = None,
