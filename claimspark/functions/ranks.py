@@ -21,7 +21,9 @@ def percentile_group(value: Column | str, by: Sequence[str], groups: int = 100,
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     ordered = Window.partitionBy(*by).orderBy(order)
     whole = Window.partitionBy(*by)
-    ties = Window.partitionBy(*by, v)
+    # Rows equal to this one: a range frame of width zero on the same ordering,
+    # so ranks, ties and counts share one shuffle on ``by``.
+    ties = ordered.rangeBetween(Window.currentRow, Window.currentRow)
     twice_mean_rank = 2 * F.rank().over(ordered) + F.count(F.lit(1)).over(ties) - 1
     n = F.count(v).over(whole)
     group = F.floor((twice_mean_rank * groups) / (2 * (n + 1)))

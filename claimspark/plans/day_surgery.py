@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimspark.functions import predicates as P
@@ -34,6 +34,13 @@ SCORE_WEIGHTS = (0.5, 0.3, 0.2)
 IO_DECIMALS = 9
 
 
+def join_facility(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on (year, facility) where a NULL facility is a group of its own and matches itself."""
+    r = right.withColumnRenamed("year", "_r_year").withColumnRenamed("facility", "_r_facility")
+    cond = (left["year"] == r["_r_year"]) & left["facility"].eqNullSafe(r["_r_facility"])
+    return left.join(r, cond, how).drop("_r_year", "_r_facility")
+
+
 def _years(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
     return df if years is None else df.where(F.col("year").isin(list(years)))
 
@@ -115,7 +122,7 @@ def facility_organisation_index(poi: DataFrame, volumes: DataFrame) -> DataFrame
     """Procedure indices weighted by same-day rows, over the facility's surgical stays."""
     weighted = poi.groupBy("year", "facility").agg(F.sum(F.col("io_fa") * F.col("d_fa")).alias("_w"))
     return (
-        weighted.join(volumes.select("year", "facility", "t_f"), ["year", "facility"], "left")
+        join_facility(weighted, volumes.select("year", "facility", "t_f"), "left")
         .select("year", "facility", F.when(F.col("t_f") != 0, F.col("_w") / F.col("t_f")).cast("double").alias("io_f"))
     )
 
@@ -136,18 +143,15 @@ def innovative_volume(foi: DataFrame, poi: DataFrame, flags: DataFrame) -> DataF
         poi.join(flags.where("innovative").select("year", "procedure"), ["year", "procedure"], "left_semi")
         .groupBy("year", "facility").agg(F.sum("d_fa").alias("_inno"))
     )
-    return foi.select("year", "facility").join(inno, ["year", "facility"], "left").select(
+    return join_facility(foi.select("year", "facility"), inno, "left").select(
         "year", "facility", F.coalesce("_inno", F.lit(0)).cast("long").alias("inno_f"),
     )
 
 
 def ranks(volumes: DataFrame, foi: DataFrame, inno: DataFrame) -> DataFrame:
     """Percentile groups 0-99 per year: same-day volume and index ascending, innovative volume descending."""
-    base = (
-        foi.join(volumes.select("year", "facility", "t_f", "d_f"), ["year", "facility"], "left")
-        .join(inno, ["year", "facility"], "left")
-        .withColumn("io_rounded", F.round("io_f", IO_DECIMALS))
-    )
+    base = join_facility(join_facility(foi, volumes.select("year", "facility", "t_f", "d_f"), "left"), inno, "left")
+    base = base.withColumn("io_rounded", F.round("io_f", IO_DECIMALS))
     return base.select(
         "year", "facility", "t_f", "d_f", "io_f", "inno_f",
         percentile_group("d_f", ["year"]).alias("rank_ambu"),
@@ -167,6 +171,40 @@ def score(ranked: DataFrame, weights: tuple[float, float, float] = SCORE_WEIGHTS
     )
 
 
+def fused_ranks(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE_MAX_RATE,
+                min_volume: int = INNOVATIVE_MIN_VOLUME) -> DataFrame:
+    """The ranked facilities of ``ranks``, computed without joining national tables back.
+
+    National totals per procedure are window sums over the facility-procedure
+    rows, so each row carries its procedure's rate; the organisation index and
+    innovative volume of a facility are then one aggregation of those rows.
+    Equal to chaining the step functions above, with fewer shuffles.
+    """
+    national = Window.partitionBy("year", "procedure")
+    rows = fpv.withColumns({"t_a": F.sum("t_fa").over(national), "d_a": F.sum("d_fa").over(national)})
+    rate = (F.col("d_a") / F.col("t_a")).cast("double")
+    counted = (F.col("d_fa") > 0) & (F.col("d_a") > 0)
+    io_fa = (F.col("d_fa") / (F.col("t_fa") * rate)).cast("double")
+    innovative = (rate < max_rate) & (F.col("t_a") > min_volume)
+    per_facility = (
+        rows.where(counted)
+        .groupBy("year", "facility")
+        .agg(
+            F.sum(io_fa * F.col("d_fa")).alias("_w"),
+            F.sum(F.when(innovative, F.col("d_fa")).otherwise(0)).alias("inno_f"),
+        )
+    )
+    base = join_facility(per_facility, volumes.select("year", "facility", "t_f", "d_f"), "left")
+    base = base.withColumn("io_f", F.when(F.col("t_f") != 0, F.col("_w") / F.col("t_f")).cast("double"))
+    base = base.withColumn("inno_f", F.col("inno_f").cast("long")).withColumn("io_rounded", F.round("io_f", IO_DECIMALS))
+    return base.select(
+        "year", "facility", "t_f", "d_f", "io_f", "inno_f",
+        percentile_group("d_f", ["year"]).alias("rank_ambu"),
+        percentile_group("io_rounded", ["year"]).alias("rank_io"),
+        percentile_group("inno_f", ["year"], descending=True).alias("rank_inno"),
+    )
+
+
 class DaySurgery:
     """The chain of day-surgery frames for one extract folder and year range."""
 
@@ -248,8 +286,7 @@ def day_surgery_index_job(
     fpv = read_partitions(spark, f"{root}/facility_procedure_volumes")
     volumes = volumes.join(F.broadcast(present), "year", "left_semi").select("year", "facility", "t_f", "d_f")
     fpv = fpv.join(F.broadcast(present), "year", "left_semi").select("year", "facility", "procedure", "t_fa", "d_fa")
-    chain.derive(volumes, fpv)
-    scored = score(chain.ranked)
+    scored = score(fused_ranks(volumes, fpv))
     write_partitions(scored, f"{root}/score", ["year"])
     written = read_partitions(spark, f"{root}/score").join(F.broadcast(present), "year", "left_semi")
     return written.select(*scored.columns)

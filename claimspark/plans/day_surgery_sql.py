@@ -43,7 +43,8 @@ poi AS (
 ),
 foi AS (
   SELECT p.year, p.facility, CASE WHEN v.t_f <> 0 THEN sum(p.io_fa * p.d_fa) / v.t_f END AS io_f
-  FROM poi p LEFT JOIN fv v USING (year, facility) GROUP BY p.year, p.facility, v.t_f
+  FROM poi p LEFT JOIN fv v ON v.year = p.year AND v.facility IS NOT DISTINCT FROM p.facility
+  GROUP BY p.year, p.facility, v.t_f
 ),
 flags AS (
   SELECT year, procedure, rate_a < 0.2 AS low_rate, t_a > 10 AS enough_volume,
@@ -59,7 +60,8 @@ inno AS (
 ),
 base AS (
   SELECT o.year, o.facility, v.t_f, v.d_f, o.io_f, round(o.io_f, 9) AS io_r, i.inno_f
-  FROM foi o LEFT JOIN fv v USING (year, facility) LEFT JOIN inno i USING (year, facility)
+  FROM foi o LEFT JOIN fv v ON v.year = o.year AND v.facility IS NOT DISTINCT FROM o.facility
+             LEFT JOIN inno i ON i.year = o.year AND i.facility IS NOT DISTINCT FROM o.facility
 ),
 ranked AS (
   SELECT *,
