@@ -57,9 +57,12 @@ def prefix_free(code_list: DataFrame) -> DataFrame:
     return listed.join(shadowed, ["condition", "code"], "left_anti")
 
 
-def match_prefixes(df: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:
+def match_prefixes(df: DataFrame, code_list: DataFrame, code_col: str = "code", how: str = "inner") -> DataFrame:
     """Rows of ``df`` with ``condition`` added, once per class whose listed code starts its code.
 
+    With ``how="left"`` every prefix of an unmatched code is kept with a NULL
+    class, which suits a later ``collect_set`` (NULLs are ignored).
+
     A prefix match ``code LIKE listed || '%'`` is not an equi-join, so Spark
     would plan a nested loop. Each row is instead exploded into the prefixes of
     its code inside the scan stage and joined on equality with the
@@ -67,13 +70,13 @@ def match_prefixes(df: DataFrame, code_list: DataFrame, code_col: str = "code")
     skew from frequent codes.
     """
     listed = broadcast_bounded(prefix_free(code_list).select(F.col("code").alias("_prefix"), "condition"))
-    return prefixes(df, code_col, "_prefix").join(listed, "_prefix").drop("_prefix")
+    return prefixes(df, code_col, "_prefix").join(listed, "_prefix", how).drop("_prefix")
 
 
-def match_exact(df: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:
+def match_exact(df: DataFrame, code_list: DataFrame, code_col: str = "code", how: str = "inner") -> DataFrame:
     """Rows of ``df`` with ``condition`` added, once per class listing exactly its code."""
     listed = broadcast_bounded(code_list.select(F.col("code").alias(code_col), "condition").distinct())
-    return df.join(listed, code_col)
+    return df.join(listed, code_col, how)
 
 
 def match_code_prefixes(codes: DataFrame, code_list: DataFrame, code_col: str = "code") -> DataFrame:

@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 
 from claimspark.functions import predicates as P
 from claimspark.functions.text import strip_blanks
-from claimspark.operators.joins import match_code_exact, match_code_prefixes, match_exact, match_prefixes
+from claimspark.operators.joins import (
+    broadcast_bounded,
+    match_code_exact,
+    match_code_prefixes,
+    match_exact,
+    match_prefixes,
+)
 from claimspark.operators.storage import read_partitions, result_path, write_partitions
 from claimspark.plans.readmission import diagnoses_long
 from claimspark.sources.schemas import STAY_KEY
@@ -94,11 +100,16 @@ def distinct_codes(associated: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def cohort_diagnoses(
+def cohort_linked_codes(
     stays: DataFrame, links: DataFrame, associated: DataFrame, cohort: DataFrame, year: int = STAY_YEAR,
 ) -> DataFrame:
-    """Distinct associated diagnoses of the cohort's validly linked stays of year N."""
-    members = cohort.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    """Associated codes (repeats kept) of the cohort's validly linked stays of year N.
+
+    The cohort list is a size-checked broadcast when small; stays, links and
+    codes join on the stay key, so everything after the join stays
+    partitioned by stay.
+    """
+    members = broadcast_bounded(cohort.select("patient_id").where(F.col("patient_id").isNotNull()).distinct())
     linked = (
         links.where(F.col("year") == year)
         .where(P.all_equal(P.COMORBIDITY_LINK_FLAGS, "0"))
@@ -107,7 +118,14 @@ def cohort_diagnoses(
     )
     st = stays.where(F.col("year") == year).select(*STAY_KEY, "age").join(linked, STAY_KEY)
     codes = associated.where(F.col("year") == year).where(F.col("code").isNotNull()).select(*STAY_KEY, "code")
-    return st.join(codes, STAY_KEY).select(*STAY_KEY, "patient_id", "age", "code").distinct()
+    return st.join(codes, STAY_KEY).select(*STAY_KEY, "patient_id", "age", "code")
+
+
+def cohort_diagnoses(
+    stays: DataFrame, links: DataFrame, associated: DataFrame, cohort: DataFrame, year: int = STAY_YEAR,
+) -> DataFrame:
+    """Distinct associated diagnoses of the cohort's validly linked stays of year N."""
+    return cohort_linked_codes(stays, links, associated, cohort, year).distinct()
 
 
 def diagnoses_wide(diagnoses: DataFrame) -> DataFrame:
@@ -118,15 +136,16 @@ def diagnoses_wide(diagnoses: DataFrame) -> DataFrame:
 
 
 def stay_classes(diagnoses: DataFrame, code_list: DataFrame, exact: bool = False) -> DataFrame:
-    """Per cohort stay, the sorted array of condition classes its codes match (empty when none)."""
+    """Per cohort stay, the sorted array of condition classes its codes match (empty when none).
+
+    One left lookup and one aggregation by stay: unmatched codes carry a NULL
+    class, which ``collect_set`` ignores, and repeated codes collapse in the set.
+    """
     matcher = match_exact if exact else match_prefixes
-    matched = (
-        matcher(diagnoses.select(*STAY_KEY, "code"), load_condition_codes(code_list))
-        .groupBy(*STAY_KEY).agg(F.array_sort(F.collect_set("condition")).alias("classes"))
-    )
-    stays = diagnoses.select(*STAY_KEY, "patient_id", "age").distinct()
-    return stays.join(matched, STAY_KEY, "left").withColumn(
-        "classes", F.coalesce("classes", F.array().cast("array<int>"))
+    matched = matcher(diagnoses.select(*STAY_KEY, "patient_id", "age", "code"),
+                      load_condition_codes(code_list), how="left")
+    return matched.groupBy(*STAY_KEY, "patient_id", "age").agg(
+        F.array_sort(F.collect_set("condition")).alias("classes")
     )
 
 
@@ -269,16 +288,37 @@ def apply_hierarchy(conditions: DataFrame) -> DataFrame:
 
 
 def patient_conditions(tables: Tables, year: int = PERSON_YEAR) -> DataFrame:
+    """Each person's condition classes for year N, after the diabetes upgrade and the hierarchy.
+
+    Hospital and long-term-illness date rules and the classified evidence do
+    not depend on the person, so they are applied per pseudonym and made
+    distinct before one join to the crosswalk; only the drug rule, which
+    counts dispensing dates per person, maps to persons first.
+    """
     crosswalk = patient_crosswalk(tables.beneficiary_versions)
-    codes = tables.condition_codes
-    hospital = hospital_evidence(tables, crosswalk, codes, year)
-    ald = long_term_evidence(tables.evidence, crosswalk, codes)
-    union = (
-        lookback_evidence(hospital, ald, year).select("person_id", "condition")
-        .unionByName(drug_evidence(tables.evidence, crosswalk, year))
-        .unionByName(classified_evidence(tables.evidence, crosswalk, year))
-        .distinct()
+    codes = load_condition_codes(tables.condition_codes)
+    lo, hi = lookback_window(year)
+    dx = diagnoses_long(tables.stays, tables.unit_stays, tables.associated_dx, tables.facility_registry,
+                        years=[year - 1, year])
+    links = tables.stay_links.where(F.col("year").isin(year - 1, year)).select(
+        *STAY_KEY, "patient_id", F.to_date("admitted").alias("start"), F.to_date("discharged").alias("end")
+    )
+    hospital = match_prefixes(dx.join(links, STAY_KEY), codes).select("patient_id", "condition", "start", "end")
+    ald = match_prefixes(
+        tables.evidence.where(F.col("source") == "ALD").select("patient_id", "code", "start", "end"), codes
+    ).select("patient_id", "condition", "start", _sentinel_to_null(F.col("end")).alias("end"))
+    dated = lookback_evidence(hospital.withColumnRenamed("patient_id", "person_id"),
+                              ald.withColumnRenamed("patient_id", "person_id"), year)
+    classified = (
+        tables.evidence.where(F.col("source").isin("CCAM", "GHM") & F.col("start").between(F.lit(lo), F.lit(hi)))
+        .where(F.col("condition").isNotNull())
+        .select(F.col("patient_id").alias("person_id"), "condition")
     )
+    by_patient = dated.select("person_id", "condition").unionByName(classified).distinct()
+    by_person = by_patient.withColumnRenamed("person_id", "patient_id").join(crosswalk, "patient_id").select(
+        "person_id", "condition"
+    )
+    union = by_person.unionByName(drug_evidence(tables.evidence, crosswalk, year)).distinct()
     return apply_hierarchy(union)
 
 
@@ -298,6 +338,10 @@ def _cohort_dx(t: Tables, year: int) -> DataFrame:
     return cohort_diagnoses(t.stays, t.stay_links, t.associated_dx, t.study_cohort, year)
 
 
+def _cohort_codes(t: Tables, year: int) -> DataFrame:
+    return cohort_linked_codes(t.stays, t.stay_links, t.associated_dx, t.study_cohort, year)
+
+
 def load_condition_codes_job(spark: SparkSession, source: str) -> DataFrame:
     return load_condition_codes(Tables(spark, source).condition_codes)
 
@@ -322,7 +366,7 @@ def diagnosis_condition_exact_job(spark: SparkSession, source: str) -> DataFrame
 
 def comorbidity_flags_job(spark: SparkSession, source: str, year: int = STAY_YEAR) -> DataFrame:
     t = Tables(spark, source)
-    return comorbidity_flags(stay_classes(_cohort_dx(t, year), t.condition_codes))
+    return comorbidity_flags(stay_classes(_cohort_codes(t, year), t.condition_codes))
 
 
 def stay_comorbidity_scores_job(
@@ -330,7 +374,7 @@ def stay_comorbidity_scores_job(
 ) -> DataFrame:
     """Score every cohort stay of year N and write the scores as that year's partition."""
     t = Tables(spark, source)
-    scores = stay_scores(stay_classes(_cohort_dx(t, year), t.condition_codes, exact))
+    scores = stay_scores(stay_classes(_cohort_codes(t, year), t.condition_codes, exact))
     path = result_path(spark, "stay_comorbidity_scores", output)
     write_partitions(scores.withColumn("score_year", F.lit(year)), path, ["score_year"])
     return read_partitions(spark, path).where(F.col("score_year") == year).select(*scores.columns)

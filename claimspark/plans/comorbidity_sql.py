@@ -42,9 +42,9 @@ scored AS (
 
 def _with_cohort(tail: str) -> str:
     """The surgical cohort of 2019 (as in the readmission SQL) followed by ``tail``."""
-    from claimspark.plans.readmission_sql import _CTES as COHORT_CTES
+    from claimspark.plans.readmission_sql import cohort_ctes
 
-    return "WITH " + COHORT_CTES.format(n=2019) + "," + _CODES + "," + tail
+    return "WITH " + cohort_ctes(2019) + "," + _CODES + "," + tail
 
 
 _WEIGHT = """CASE WHEN {c} <= 10 THEN 1 WHEN {c} <= 14 THEN 2 WHEN {c} = 15 THEN 3 WHEN {c} = 16 THEN 6

@@ -14,7 +14,7 @@ s AS (
          NULLIF(TRIM(stay_type), '') AS stay_type, nights, exit_month, age,
          NULLIF(TRIM(residence), '') AS residence
   FROM stays
-  WHERE year = {n} OR (year = {n} + 1 AND exit_month IN (1, 2))
+  WHERE {stay_years}
 ),
 l AS (
   SELECT year, facility_id, stay_id, NULLIF(TRIM(patient_id), '') AS patient_id, admitted, discharged
@@ -79,10 +79,11 @@ flagged AS (
          (c.age IS NULL OR c.age < 18) AS minor_stay
   FROM classified c LEFT JOIN pall p USING (year, facility_id, stay_id)
 ),
+kept_stays AS (SELECT * FROM flagged WHERE {stay_rule}),
 gaps0 AS (
   SELECT *, CAST(row_number() OVER w AS INTEGER) AS seq,
          CAST(datediff('day', lag(discharged) OVER w, admitted) AS INTEGER) AS gap_before
-  FROM flagged
+  FROM kept_stays
   WINDOW w AS (PARTITION BY patient_id ORDER BY admitted ASC NULLS FIRST, discharged ASC NULLS FIRST,
                                               exit_mode ASC NULLS FIRST, year, facility_id, stay_id)
 ),
@@ -92,9 +93,9 @@ gaps AS (
 ),
 pat AS (
   SELECT *,
-    COALESCE(bool_or(year = {n} AND pal_stay) OVER p, FALSE) AS palliative,
-    COALESCE(bool_or(year = {n} AND abroad_stay) OVER p, FALSE) AS abroad,
-    COALESCE(bool_or(year = {n} AND minor_stay) OVER p, FALSE) AS minor,
+    {patient_rules}COALESCE(bool_or(year = {n} AND pal_stay) OVER p, FALSE) AS palliative,
+    {patient_rules}COALESCE(bool_or(year = {n} AND abroad_stay) OVER p, FALSE) AS abroad,
+    {patient_rules}COALESCE(bool_or(year = {n} AND minor_stay) OVER p, FALSE) AS minor,
     min(CASE WHEN year = {n} + 1 THEN seq END) OVER p AS first_next
   FROM gaps WINDOW p AS (PARTITION BY patient_id)
 ),
@@ -111,9 +112,9 @@ marks0 AS (
 ),
 marks1 AS (
   SELECT *,
-    (year = {n} AND NOT excluded AND surgical AND COALESCE(entry_mode = '8', FALSE)
+    (year = {n} AND NOT excluded AND {index_kind} AND COALESCE(entry_mode = '8', FALSE)
        AND NOT COALESCE(exit_mode = '9', FALSE) AND NOT COALESCE(gap_before <= 30, FALSE)
-       AND NOT (COALESCE(exit_mode IN ('0', '6', '7'), FALSE) OR COALESCE(gap_after <= 0, FALSE))
+       AND NOT (COALESCE(exit_mode IN ('0', '6', '7'), FALSE) OR {gap_transfer})
     ) AS is_index
   FROM marks0
 ),
@@ -154,8 +155,31 @@ coupled AS (
 """
 
 
-def _with(select: str, n: int = 2019) -> str:
-    return "WITH " + _CTES.format(n=n) + select
+# Options of the surgical cohort and of its non-surgical variant.
+SURGICAL_OPTIONS = {
+    "stay_years": "year = {n} OR (year = {n} + 1 AND exit_month IN (1, 2))",
+    "stay_rule": "TRUE",
+    "patient_rules": "",
+    "index_kind": "surgical",
+    "gap_transfer": "COALESCE(gap_after <= 0, FALSE)",
+}
+MEDICAL_OPTIONS = {
+    "stay_years": "year = {n}",
+    "stay_rule": "NOT (pal_stay OR abroad_stay OR minor_stay)",
+    "patient_rules": "FALSE AND ",
+    "index_kind": "NOT surgical",
+    "gap_transfer": "FALSE",
+}
+
+
+def cohort_ctes(n: int = 2019, options: dict[str, str] = SURGICAL_OPTIONS) -> str:
+    """The common table expressions of the cohort of study year ``n``."""
+    filled = {k: v.format(n=n) for k, v in options.items()}
+    return _CTES.format(n=n, **filled)
+
+
+def _with(select: str, n: int = 2019, options: dict[str, str] = SURGICAL_OPTIONS) -> str:
+    return "WITH " + cohort_ctes(n, options) + select
 
 
 LINKED_STAYS_SQL = _with("""
@@ -249,3 +273,27 @@ PALLIATIVE_STAYS_SQL = f"""
 SELECT DISTINCT year, facility_id, stay_id FROM ({DIAGNOSES_LONG_SQL}) d
 WHERE dx_type IN (3, 4, 5) AND code LIKE 'Z515%'
 """
+
+_COHORT_SELECT = """
+SELECT year, facility_id, stay_id, patient_id, admitted, discharged, ghm, care_type, couple,
+       CASE WHEN couple = 2 THEN gap END AS gap
+FROM coupled WHERE couple IS NOT NULL
+"""
+
+MEDICAL_READMISSION_COHORT_SQL = _with(_COHORT_SELECT, options=MEDICAL_OPTIONS)
+
+_YEAR_SELECT = """
+SELECT year, facility_id, stay_id, patient_id, couple, CASE WHEN couple = 2 THEN gap END AS gap
+FROM coupled WHERE couple IS NOT NULL
+"""
+
+READMISSION_COHORTS_ALL_YEARS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {n} AS study_year, * FROM ({_with(_YEAR_SELECT, n)})" for n in range(2017, 2024)
+)
+
+READMISSION_RATE_BY_YEAR_SQL = f"""
+SELECT study_year, count(*) AS patients, count(*) FILTER (WHERE couple = 1) AS readmitted,
+       CAST(count(*) FILTER (WHERE couple = 1) AS DOUBLE) / count(*) AS rate
+FROM ({READMISSION_COHORTS_ALL_YEARS_SQL}) c
+WHERE couple IN (0, 1) GROUP BY study_year
+"""

@@ -122,6 +122,9 @@ def test_all_years_equal_single_years(spark, sf001):
     ("readmission_rate_job", "READMISSION_RATE_SQL"),
     ("diagnoses_long_job", "DIAGNOSES_LONG_SQL"),
     ("palliative_stays_job", "PALLIATIVE_STAYS_SQL"),
+    ("medical_readmission_cohort_job", "MEDICAL_READMISSION_COHORT_SQL"),
+    ("readmission_cohorts_all_years_job", "READMISSION_COHORTS_ALL_YEARS_SQL"),
+    ("readmission_rate_by_year_job", "READMISSION_RATE_BY_YEAR_SQL"),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, job, sql, folder):
