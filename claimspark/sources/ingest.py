@@ -2,40 +2,46 @@
 
 Each table is scanned once with its declared schema (a file whose types
 drift fails at the scan), text is trimmed with empty text as NULL, and the
-unit table's order number, renamed between 2019 and 2020, becomes one
-``unit_order`` column. Rows are never dropped or added. Every table is
+unit table's order number, renamed between 2019 and 2020, is reconciled in
+one added ``unit_order`` column. Rows are never dropped or added. Every table is
 written partitioned by year with dynamic partition overwrite, so reloading a
 year replaces that year only, and a load stopped part-way is finished by
 running it again: the years it rewrites are replaced, never duplicated.
+
+The output folder has the same layout as an extract folder
+(``<table>.parquet`` per table, here a folder partitioned by year), so every
+job can read it directly, and year filters prune whole partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators.storage import result_path, write_partitions
 from claimspark.sources.schemas import ANNUAL_TABLES
-from claimspark.sources.tables import read_table
+from claimspark.sources.tables import read_table, table_path
 
 # Year from which the unit order number is stored as ``rum_order``.
 RENAMED_ORDER_YEAR = 2020
 
 
 def with_unit_order(units: DataFrame) -> DataFrame:
+    """Add ``unit_order``; the two source columns are kept so the table still reads as ``unit_stays``."""
     order = F.when(F.col("year") < RENAMED_ORDER_YEAR, F.coalesce("um_order", "rum_order")).otherwise(
         F.coalesce("rum_order", "um_order")
     )
-    cols = [c for c in units.columns if c not in ("um_order", "rum_order")]
-    return units.select(*cols[:3], order.alias("unit_order"), *cols[3:])
+    return units.withColumn("unit_order", order)
 
 
-def load_annual_table(spark: SparkSession, source: str, name: str, years: Sequence[int] | None = None) -> DataFrame:
+def load_annual_table(
+    spark: SparkSession, source: str, name: str, first: int | None = None, last: int | None = None,
+) -> DataFrame:
     df = read_table(spark, source, name)
-    if years is not None:
-        df = df.where(F.col("year").isin(list(years)))
+    if first is not None:
+        df = df.where(F.col("year") >= first)
+    if last is not None:
+        df = df.where(F.col("year") <= last)
     return with_unit_order(df) if name == "unit_stays" else df
 
 
@@ -44,13 +50,12 @@ def annual_tables_ingest_job(
 ) -> DataFrame:
     """Write the six annual tables for years ``first..last`` (default all) and report rows per table and year."""
     root = result_path(spark, "annual_tables", output)
-    years = None if first is None and last is None else list(range(first or 0, (last or 9999) + 1))
     reports = []
     for name in ANNUAL_TABLES:
-        df = load_annual_table(spark, source, name, years)
-        write_partitions(df, f"{root}/{name}", ["year"])
+        df = load_annual_table(spark, source, name, first, last)
+        write_partitions(df, table_path(root, name), ["year"])
         loaded = df.select("year").distinct()
-        written = spark.read.parquet(f"{root}/{name}").join(F.broadcast(loaded), "year", "left_semi")
+        written = spark.read.parquet(table_path(root, name)).join(F.broadcast(loaded), "year", "left_semi")
         reports.append(
             written.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "year", "rows")

@@ -51,12 +51,27 @@ def test_ingest_rerun_replaces_years_only(spark, sf001):
     full = {(r.table_name, r.year): r.rows for r in annual_tables_ingest_job(spark, sf001, output=out).collect()}
     again = {(r.table_name, r.year): r.rows for r in annual_tables_ingest_job(spark, sf001, 2019, 2019, output=out).collect()}
     assert again == {k: v for k, v in full.items() if k[1] == 2019}
-    stays = spark.read.parquet(f"{out}/stays")
+    stays = spark.read.parquet(f"{out}/stays.parquet")
     assert stays.count() == sum(v for (t, _), v in full.items() if t == "stays")
-    assert "unit_order" in spark.read.parquet(f"{out}/unit_stays").columns
+    assert "unit_order" in spark.read.parquet(f"{out}/unit_stays.parquet").columns
     assert stays.where(F.col("residence").endswith(" ")).count() == 0
 
 
 def test_latest_versions_query_aggregates_in_database():
     sql = latest_versions_query("ir_ben_r")
     assert "MAX(updated)" in sql and "GROUP BY person_id" in sql
+
+
+def test_jobs_read_the_ingested_layout(spark, sf001):
+    out = tempfile.mkdtemp(prefix="ingested-")
+    annual_tables_ingest_job(spark, sf001, output=out).collect()
+    for name in ("beneficiary_versions", "study_cohort", "evidence", "facility_registry", "bed_counts",
+                 "condition_codes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
+    from claimspark.plans import readmission as R
+
+    a = R.surgical_readmission_cohort_job(spark, sf001, 2019, output=f"{out}/cohort_a").collect()
+    b = R.surgical_readmission_cohort_job(spark, out, 2019, output=f"{out}/cohort_b").collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+    plan = R.linked_stays_job(spark, out, 2019)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
