@@ -279,14 +279,17 @@ def day_surgery_index_job(
     """
     root = result_path(spark, "day_surgery", output)
     chain = DaySurgery(spark, source, years)
-    present = _years(Tables(spark, source).stays, years).select("year").distinct()
+    if years is None:
+        # The years of the extract: a handful of values, bounded by the time span.
+        years = sorted(r.year for r in Tables(spark, source).stays.select("year").distinct().collect())
+    in_years = F.col("year").isin(list(years))
     write_partitions(chain.volumes, f"{root}/facility_volumes", ["year"])
     write_partitions(chain.fpv, f"{root}/facility_procedure_volumes", ["year"])
-    volumes = read_partitions(spark, f"{root}/facility_volumes")
-    fpv = read_partitions(spark, f"{root}/facility_procedure_volumes")
-    volumes = volumes.join(F.broadcast(present), "year", "left_semi").select("year", "facility", "t_f", "d_f")
-    fpv = fpv.join(F.broadcast(present), "year", "left_semi").select("year", "facility", "procedure", "t_fa", "d_fa")
+    volumes = read_partitions(spark, f"{root}/facility_volumes").where(in_years)
+    fpv = read_partitions(spark, f"{root}/facility_procedure_volumes").where(in_years)
+    volumes = volumes.select("year", "facility", "t_f", "d_f")
+    fpv = fpv.select("year", "facility", "procedure", "t_fa", "d_fa")
     scored = score(fused_ranks(volumes, fpv))
     write_partitions(scored, f"{root}/score", ["year"])
-    written = read_partitions(spark, f"{root}/score").join(F.broadcast(present), "year", "left_semi")
+    written = read_partitions(spark, f"{root}/score").where(in_years)
     return written.select(*scored.columns)
