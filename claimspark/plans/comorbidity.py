@@ -48,6 +48,8 @@ CLASS_WEIGHTS = {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 7: 1, 8: 1, 9: 1, 10: 1,
 
 # Age points: (lowest age, highest age, points); other ages, and missing ones, score 0.
 AGE_POINTS = ((50, 60, 1), (61, 70, 2), (71, 80, 3), (81, 90, 4), (91, None, 5))
+# Points the original scoring gave to ages under 50 and to missing ages.
+AGE_POINTS_UNDER_50_AS_WRITTEN = 2
 
 # Drug classes and the distinct dispensing dates that make them qualify.
 DRUG_MIN_DATES = {5: 3, 6: 3}
@@ -68,12 +70,14 @@ def weight_of(condition: Column) -> Column:
     return expr
 
 
-def age_points(age: Column) -> Column:
-    expr = F.lit(0)
+def age_points(age: Column, as_written: bool = False) -> Column:
+    """Age points; ``as_written`` gives ages under 50 and missing ages 2 points, as the original scoring did."""
+    low = AGE_POINTS_UNDER_50_AS_WRITTEN if as_written else 0
+    expr = F.lit(low)
     for lo, hi, pts in reversed(AGE_POINTS):
         cond = age >= lo if hi is None else age.between(lo, hi)
         expr = F.when(cond, F.lit(pts)).otherwise(expr)
-    return F.coalesce(expr, F.lit(0))
+    return F.coalesce(expr, F.lit(low))
 
 
 # ---------------------------------------------------------------------------
@@ -163,11 +167,11 @@ def comorbidity_flags(scored: DataFrame) -> DataFrame:
     )
 
 
-def stay_scores(classified: DataFrame) -> DataFrame:
+def stay_scores(classified: DataFrame, age_as_written: bool = False) -> DataFrame:
     """Weighted class sum without and with age points; no hierarchy between classes."""
     return classified.select(
         *STAY_KEY, "patient_id", "age", "classes",
-        age_points(F.col("age")).alias("p_age"),
+        age_points(F.col("age"), age_as_written).alias("p_age"),
         class_score(F.col("classes")).alias("score_no_age"),
     ).withColumn("score", F.col("score_no_age") + F.col("p_age"))
 
@@ -371,10 +375,15 @@ def comorbidity_flags_job(spark: SparkSession, source: str, year: int = STAY_YEA
 
 def stay_comorbidity_scores_job(
     spark: SparkSession, source: str, year: int = STAY_YEAR, output: str | None = None, exact: bool = False,
+    age_as_written: bool = False,
 ) -> DataFrame:
-    """Score every cohort stay of year N and write the scores as that year's partition."""
+    """Score every cohort stay of year N and write the scores as that year's partition.
+
+    ``exact`` matches whole codes only; ``age_as_written`` gives ages under 50
+    and missing ages 2 points instead of 0.
+    """
     t = Tables(spark, source)
-    scores = stay_scores(stay_classes(_cohort_codes(t, year), t.condition_codes, exact))
+    scores = stay_scores(stay_classes(_cohort_codes(t, year), t.condition_codes, exact), age_as_written)
     path = result_path(spark, "stay_comorbidity_scores", output)
     write_partitions(scores.withColumn("score_year", F.lit(year)), path, ["score_year"])
     return read_partitions(spark, path).where(F.col("score_year") == year).select(*scores.columns)

@@ -172,20 +172,25 @@ def score(ranked: DataFrame, weights: tuple[float, float, float] = SCORE_WEIGHTS
 
 
 def fused_ranks(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE_MAX_RATE,
-                min_volume: int = INNOVATIVE_MIN_VOLUME) -> DataFrame:
+                min_volume: int = INNOVATIVE_MIN_VOLUME, volume_of: str = "t_a",
+                innovation_descending: bool = True) -> DataFrame:
     """The ranked facilities of ``ranks``, computed without joining national tables back.
 
     National totals per procedure are window sums over the facility-procedure
     rows, so each row carries its procedure's rate; the organisation index and
     innovative volume of a facility are then one aggregation of those rows.
     Equal to chaining the step functions above, with fewer shuffles.
+
+    ``volume_of="d_a"`` tests the same-day count instead of the total against
+    ``min_volume``; ``innovation_descending=False`` ranks larger innovative
+    volumes higher instead of lower.
     """
     national = Window.partitionBy("year", "procedure")
     rows = fpv.withColumns({"t_a": F.sum("t_fa").over(national), "d_a": F.sum("d_fa").over(national)})
     rate = (F.col("d_a") / F.col("t_a")).cast("double")
     counted = (F.col("d_fa") > 0) & (F.col("d_a") > 0)
     io_fa = (F.col("d_fa") / (F.col("t_fa") * rate)).cast("double")
-    innovative = (rate < max_rate) & (F.col("t_a") > min_volume)
+    innovative = (rate < max_rate) & (F.col(volume_of) > min_volume)
     per_facility = (
         rows.where(counted)
         .groupBy("year", "facility")
@@ -201,7 +206,7 @@ def fused_ranks(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE
         "year", "facility", "t_f", "d_f", "io_f", "inno_f",
         percentile_group("d_f", ["year"]).alias("rank_ambu"),
         percentile_group("io_rounded", ["year"]).alias("rank_io"),
-        percentile_group("inno_f", ["year"], descending=True).alias("rank_inno"),
+        percentile_group("inno_f", ["year"], descending=innovation_descending).alias("rank_inno"),
     )
 
 
@@ -269,6 +274,7 @@ def day_surgery_ranks_job(spark, source, years=None):
 
 def day_surgery_index_job(
     spark: SparkSession, source: str, years: Sequence[int] | None = None, output: str | None = None,
+    volume_of: str = "t_a", innovation_descending: bool = True,
 ) -> DataFrame:
     """Write the yearly volume tables and the score, partitioned by year, and return the score.
 
@@ -289,7 +295,7 @@ def day_surgery_index_job(
     fpv = read_partitions(spark, f"{root}/facility_procedure_volumes").where(in_years)
     volumes = volumes.select("year", "facility", "t_f", "d_f")
     fpv = fpv.select("year", "facility", "procedure", "t_fa", "d_fa")
-    scored = score(fused_ranks(volumes, fpv))
+    scored = score(fused_ranks(volumes, fpv, volume_of=volume_of, innovation_descending=innovation_descending))
     write_partitions(scored, f"{root}/score", ["year"])
     written = read_partitions(spark, f"{root}/score").where(in_years)
     return written.select(*scored.columns)

@@ -50,6 +50,12 @@ def test_exact_match_misses_extended_code(spark, cohort):
     assert rows["0000000004"] == (0, 2)
 
 
+def test_age_points_as_written(spark, cohort):
+    rows = {r.stay_id: (r.score_no_age, r.score) for r in K.stay_comorbidity_scores_job(
+        spark, cohort, 2023, output=f"{cohort}/as_written", age_as_written=True).collect()}
+    assert rows["0000000002"] == (8, 10)
+
+
 def test_flags_are_seventeen(spark, cohort):
     for r in K.comorbidity_flags_job(spark, cohort, 2023).collect():
         assert len(r.flags) == 17 and sum(r.flags) == r.n_classes

@@ -47,6 +47,11 @@ def test_worked_example(spark, two_facilities):
     assert rates == pytest.approx({"XXXX001": 0.15, "YYYY001": 0.75})
 
 
+def test_innovation_on_same_day_count(spark, two_facilities):
+    rows = V.day_surgery_index_job(spark, two_facilities, output=f"{two_facilities}/d_a", volume_of="d_a").collect()
+    assert {r.volume_inno for r in rows} == {0}
+
+
 def test_percentile_groups_share_ties(spark):
     df = spark.createDataFrame([(1, 10), (1, 20), (1, 20), (1, 40), (1, None)], "g int, v int")
     got = sorted(
