@@ -73,6 +73,20 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType | None =
     return reader.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table written at ``path``, read with the schema it was written with.
+
+    A write of no rows leaves no data file to infer a schema from, and a table
+    never written has no folder; both read as an empty frame of ``schema``.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:

@@ -32,7 +32,7 @@ from claimspark.operators.joins import (
     match_exact,
     match_prefixes,
 )
-from claimspark.operators.storage import read_partitions, result_path, write_partitions
+from claimspark.operators.storage import read_written, result_path, write_partitions
 from claimspark.plans.readmission import diagnoses_long
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
@@ -385,8 +385,9 @@ def stay_comorbidity_scores_job(
     t = Tables(spark, source)
     scores = stay_scores(stay_classes(_cohort_codes(t, year), t.condition_codes, exact), age_as_written)
     path = result_path(spark, "stay_comorbidity_scores", output)
-    write_partitions(scores.withColumn("score_year", F.lit(year)), path, ["score_year"])
-    return read_partitions(spark, path).where(F.col("score_year") == year).select(*scores.columns)
+    stamped = scores.withColumn("score_year", F.lit(year))
+    write_partitions(stamped, path, ["score_year"])
+    return read_written(spark, path, stamped.schema).where(F.col("score_year") == year).select(*scores.columns)
 
 
 def patient_crosswalk_job(spark: SparkSession, source: str) -> DataFrame:
@@ -423,8 +424,11 @@ def patient_conditions_job(
     """Each person's classes for year N, written as that year's partition."""
     conditions = patient_conditions(Tables(spark, source), year)
     path = result_path(spark, "patient_conditions", output)
-    write_partitions(conditions.withColumn("condition_year", F.lit(year)), path, ["condition_year"])
-    return read_partitions(spark, path).where(F.col("condition_year") == year).select("person_id", "condition")
+    stamped = conditions.withColumn("condition_year", F.lit(year))
+    write_partitions(stamped, path, ["condition_year"])
+    return read_written(spark, path, stamped.schema).where(F.col("condition_year") == year).select(
+        "person_id", "condition"
+    )
 
 
 def patient_comorbidity_score_job(spark: SparkSession, source: str, year: int = PERSON_YEAR) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from claimspark.functions import predicates as P
 from claimspark.functions.ranks import percentile_group
 from claimspark.operators.joins import broadcast_bounded
-from claimspark.operators.storage import read_partitions, result_path, write_partitions
+from claimspark.operators.storage import read_written, result_path, write_partitions
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -291,11 +291,11 @@ def day_surgery_index_job(
     in_years = F.col("year").isin(list(years))
     write_partitions(chain.volumes, f"{root}/facility_volumes", ["year"])
     write_partitions(chain.fpv, f"{root}/facility_procedure_volumes", ["year"])
-    volumes = read_partitions(spark, f"{root}/facility_volumes").where(in_years)
-    fpv = read_partitions(spark, f"{root}/facility_procedure_volumes").where(in_years)
+    volumes = read_written(spark, f"{root}/facility_volumes", chain.volumes.schema).where(in_years)
+    fpv = read_written(spark, f"{root}/facility_procedure_volumes", chain.fpv.schema).where(in_years)
     volumes = volumes.select("year", "facility", "t_f", "d_f")
     fpv = fpv.select("year", "facility", "procedure", "t_fa", "d_fa")
     scored = score(fused_ranks(volumes, fpv, volume_of=volume_of, innovation_descending=innovation_descending))
     write_partitions(scored, f"{root}/score", ["year"])
-    written = read_partitions(spark, f"{root}/score").where(in_years)
+    written = read_written(spark, f"{root}/score", scored.schema).where(in_years)
     return written.select(*scored.columns)

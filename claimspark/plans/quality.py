@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions import predicates as P
-from claimspark.operators.storage import read_if_exists, replace_table, result_path
+from claimspark.operators.storage import read_written, replace_table, result_path
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -79,32 +79,28 @@ def route(checked: DataFrame, root: str) -> None:
     replace_table(checked.where(F.col("reason").isNotNull()), f"{root}/quarantine", ["year"])
 
 
-def routed_result(spark: SparkSession, root: str) -> DataFrame:
-    """Per-row outcome read back from the two written tables."""
-    parts = []
-    clean = read_if_exists(spark, f"{root}/clean")
-    if clean is not None:
-        parts.append(clean.select(*STAY_KEY, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")))
-    quarantine = read_if_exists(spark, f"{root}/quarantine")
-    if quarantine is not None:
-        parts.append(quarantine.select(*STAY_KEY, F.lit(False).alias("valid"), "reason"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def routed_result(spark: SparkSession, root: str, checked: DataFrame) -> DataFrame:
+    """Per-row outcome read back from the two tables written from ``checked``."""
+    clean = read_written(spark, f"{root}/clean", checked.drop("reason").schema)
+    quarantine = read_written(spark, f"{root}/quarantine", checked.schema)
+    return clean.select(*STAY_KEY, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).unionByName(
+        quarantine.select(*STAY_KEY, F.lit(False).alias("valid"), "reason")
+    )
 
 
 def validate_stays_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check every stay, write the clean and quarantine tables, and return each row's outcome."""
     stays = Tables(spark, source).stays
     root = result_path(spark, "validated_stays", output)
-    route(check_stays(stays), root)
-    return routed_result(spark, root)
+    checked = check_stays(stays)
+    route(checked, root)
+    return routed_result(spark, root, checked)
 
 
 def validate_stay_links_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check every stay link, write the clean and quarantine tables, and return each row's outcome."""
     t = Tables(spark, source)
     root = result_path(spark, "validated_stay_links", output)
-    route(check_links(t.stay_links, t.stays), root)
-    return routed_result(spark, root)
+    checked = check_links(t.stay_links, t.stays)
+    route(checked, root)
+    return routed_result(spark, root, checked)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from claimspark.functions import predicates as P
 from claimspark.functions.dates import whole_days
 from claimspark.operators.joins import broadcast_bounded
-from claimspark.operators.storage import read_partitions, result_path, write_partitions
+from claimspark.operators.storage import read_written, result_path, write_partitions
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -119,36 +119,41 @@ LINKED_COLUMNS = [
 ]
 
 
-def _study_year_rows(stays: DataFrame, first: int, last: int) -> DataFrame:
+def _study_year_rows(stays: DataFrame, first: int, last: int, prior_year: bool = False) -> DataFrame:
     """Stays with the study years whose timeline they belong to.
 
-    A stay of year Y belongs to study year Y, and to study year Y-1 when it was
-    discharged in January or February.
+    A stay of year Y belongs to study year Y, to study year Y-1 when it was
+    discharged in January or February, and with ``prior_year`` to study year
+    Y+1 as well (so the next year's washout sees it).
     """
-    years = F.array(
+    tags = [
         F.when(F.col("year").between(first, last), F.col("year")),
         F.when(F.col("exit_month").isin(1, 2) & (F.col("year") - 1).between(first, last), F.col("year") - 1),
-    )
+    ]
+    if prior_year:
+        tags.append(F.when((F.col("year") + 1).between(first, last), F.col("year") + 1))
+    lowest = first - 1 if prior_year else first
     return (
-        stays.where(F.col("year").between(first, last + 1))
-        .withColumn("study_year", F.explode(F.array_compact(years)))
+        stays.where(F.col("year").between(lowest, last + 1))
+        .withColumn("study_year", F.explode(F.array_compact(F.array(*tags))))
     )
 
 
 def linked_stays_years(
     stays: DataFrame, links: DataFrame, versions: DataFrame, registry: DataFrame,
-    first: int, last: int, link_flags: Sequence[str] = P.READMISSION_LINK_FLAGS,
+    first: int, last: int, link_flags: Sequence[str] = P.READMISSION_LINK_FLAGS, prior_year: bool = False,
 ) -> DataFrame:
     """Linked, regrouped and filtered stays for study years ``first..last``, stamped ``study_year``."""
-    st = _study_year_rows(stays, first, last).where(~F.col("stay_type").eqNullSafe("B"))
+    lowest = first - 1 if prior_year else first
+    st = _study_year_rows(stays, first, last, prior_year).where(~F.col("stay_type").eqNullSafe("B"))
     ln = (
-        links.where(F.col("year").between(first, last + 1))
+        links.where(F.col("year").between(lowest, last + 1))
         .where(P.all_equal(link_flags, "0"))
         .where(F.col("patient_id").isNotNull() & ~P.is_placeholder("patient_id"))
         .select(*STAY_KEY, "patient_id", "admitted", "discharged")
     )
     gv = (
-        versions.where(F.col("year").between(first, last + 1))
+        versions.where(F.col("year").between(lowest, last + 1))
         .where(F.col("version") == F.concat(F.lit("G"), F.col("year").cast("string")))
         .select(*STAY_KEY, "ghm")
     )
@@ -208,6 +213,7 @@ class CohortRules:
     exclude_patient: bool = True         # exclusion rules drop the patient (else the stay)
     transfer_gap_test: bool = True       # a gap after of 0 or less also means a transfer
     days: int = 30                       # longest gap counted as a readmission
+    prior_year: bool = False             # also load year N-1, so the washout sees December stays
 
 
 SURGICAL = CohortRules()
@@ -260,13 +266,13 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
     ``spillover``, ``is_index`` and ``is_readmission``.
     """
     linked = linked_stays_years(tables.stays, tables.stay_links, tables.ghm_versions,
-                                tables.facility_registry, first, last)
+                                tables.facility_registry, first, last, prior_year=rules.prior_year)
     if not rules.spillover:
-        linked = linked.where(F.col("year") == F.col("study_year"))
+        linked = linked.where(F.col("year") <= F.col("study_year"))
     staged = classify(linked)
     palliative = palliative_stays(
         tables.stays, tables.unit_stays, tables.associated_dx, tables.facility_registry,
-        years=list(range(first, last + 2)),
+        years=list(range(first - 1 if rules.prior_year else first, last + 2)),
     ).withColumn("palliative_code", F.lit(True))
     staged = (
         staged.join(palliative, STAY_KEY, "left")
@@ -280,6 +286,7 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
     df = with_gaps(staged)
     pw, tw = _patient_window(), _timeline_window()
     in_year = F.col("year") == F.col("study_year")
+    next_year = F.col("year") == F.col("study_year") + 1
 
     if rules.exclude_patient:
         df = df.withColumns({
@@ -292,10 +299,10 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
         df = df.withColumns({c: F.lit(False) for c in ("palliative", "abroad", "minor", "excluded")})
 
     # First next-year stay of the patient, kept as a possible readmission after a year-N stay.
-    first_next = F.min(F.when(~in_year, F.col("seq"))).over(pw)
+    first_next = F.min(F.when(next_year, F.col("seq"))).over(pw)
     df = df.withColumn(
         "spillover",
-        ~in_year
+        next_year
         & (F.col("seq") == first_next)
         & P.is_true(F.col("gap_before").between(1, rules.days))
         & P.equals("entry_mode", P.HOME)
@@ -480,7 +487,7 @@ def cohorts(tables: Tables, first: int, last: int, rules: CohortRules = SURGICAL
 def _write_cohort(spark: SparkSession, df: DataFrame, name: str, output: str | None, first: int, last: int) -> DataFrame:
     path = result_path(spark, name, output)
     write_partitions(df, path, ["study_year"])
-    return read_partitions(spark, path).where(F.col("study_year").between(first, last))
+    return read_written(spark, path, df.schema).where(F.col("study_year").between(first, last))
 
 
 def surgical_readmission_cohort_job(
@@ -525,6 +532,26 @@ def readmission_rate_job(spark: SparkSession, source: str, year: int = DEFAULT_Y
     return _rate(rows, "facility_id").select("facility_id", "patients", "readmitted", "rate")
 
 
+def medical_readmission_rate_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Readmitted share of non-surgical index patients, per facility of the index stay and overall."""
+    rows = cohorts(Tables(spark, source), year, year, MEDICAL)
+    return _rate(rows, "facility_id").select("facility_id", "patients", "readmitted", "rate")
+
+
+def readmission_cohort_with_prior_year_job(
+    spark: SparkSession, source: str, year: int = DEFAULT_YEAR, output: str | None = None,
+) -> DataFrame:
+    """Surgical cohort of study year N whose timeline also holds year N-1 stays.
+
+    The earlier stays only inform gaps: a January stay discharged within 30
+    days of a December stay is no longer taken as an index stay.
+    """
+    rules = CohortRules(prior_year=True)
+    written = _write_cohort(spark, cohorts(Tables(spark, source), year, year, rules),
+                            "readmission_cohort_with_prior_year", output, year, year)
+    return written.select(*COHORT_COLUMNS)
+
+
 def readmission_rate_by_year_job(spark: SparkSession, source: str, first: int = 2017, last: int = 2023) -> DataFrame:
     rows = cohorts(Tables(spark, source), first, last)
     index_rows = rows.where(F.col("couple").isin(0, 1))

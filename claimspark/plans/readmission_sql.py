@@ -297,3 +297,10 @@ SELECT study_year, count(*) AS patients, count(*) FILTER (WHERE couple = 1) AS r
 FROM ({READMISSION_COHORTS_ALL_YEARS_SQL}) c
 WHERE couple IN (0, 1) GROUP BY study_year
 """
+
+MEDICAL_READMISSION_RATE_SQL = _with("""
+SELECT facility_id, count(*) AS patients, count(*) FILTER (WHERE couple = 1) AS readmitted,
+       CAST(count(*) FILTER (WHERE couple = 1) AS DOUBLE) / count(*) AS rate
+FROM coupled WHERE couple IN (0, 1)
+GROUP BY ROLLUP (facility_id)
+""", options=MEDICAL_OPTIONS)

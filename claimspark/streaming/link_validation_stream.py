@@ -15,9 +15,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators.storage import read_if_exists, result_path, write_partitions
+from pyspark.sql.types import StructType
+
+from claimspark.operators.storage import read_written, result_path, write_partitions
 from claimspark.plans.quality import check_links
-from claimspark.sources.schemas import STAY_KEY
+from claimspark.sources.schemas import SCHEMAS, STAY_KEY
 from claimspark.sources.tables import clean_columns, read_table
 from claimspark.streaming.occupancy_stream import file_stream
 
@@ -28,9 +30,12 @@ def run_link_validation_stream(
 ) -> DataFrame:
     """Validate every link file available in ``links_dir`` and return each row's outcome."""
     known = stays.select(*STAY_KEY).distinct()
+    checked_schema = check_links(spark.createDataFrame([], SCHEMAS["stay_links"]), known).withColumn(
+        "_batch", F.lit(0).cast("long")
+    ).schema
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = check_links(clean_columns(batch), known).withColumn("_batch", F.lit(batch_id))
+        checked = check_links(clean_columns(batch), known).withColumn("_batch", F.lit(batch_id).cast("long"))
         write_partitions(checked.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean", ["_batch"])
         write_partitions(checked.where(F.col("reason").isNotNull()), f"{root}/quarantine", ["_batch"])
 
@@ -42,23 +47,11 @@ def run_link_validation_stream(
         .start()
     )
     query.awaitTermination()
-    return routed(spark, root)
-
-
-def routed(spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    clean = read_if_exists(spark, f"{root}/clean")
-    if clean is not None:
-        parts.append(clean.select(*STAY_KEY, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")))
-    quarantine = read_if_exists(spark, f"{root}/quarantine")
-    if quarantine is not None:
-        parts.append(quarantine.select(*STAY_KEY, F.lit(False).alias("valid"), "reason"))
-    if not parts:
-        return spark.createDataFrame([], "year int, facility_id string, stay_id string, valid boolean, reason string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    clean = read_written(spark, f"{root}/clean", StructType([f for f in checked_schema if f.name != "reason"]))
+    quarantine = read_written(spark, f"{root}/quarantine", checked_schema)
+    return clean.select(*STAY_KEY, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).unionByName(
+        quarantine.select(*STAY_KEY, F.lit(False).alias("valid"), "reason")
+    )
 
 
 def streaming_link_validation_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

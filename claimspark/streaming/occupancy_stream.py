@@ -23,8 +23,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from claimspark.operators.storage import read_if_exists, result_path, write_partitions
+from claimspark.operators.storage import read_written, result_path, write_partitions
 from claimspark.plans.occupancy import DAILY_SCHEMA, FIRST_YEAR, LAST_YEAR, daily_occupancy_years
 from claimspark.sources.schemas import SCHEMAS
 from claimspark.sources.tables import clean_columns, read_table
@@ -54,20 +55,18 @@ class OccupancyStream:
         self.spark, self.beds, self.root, self.first, self.last = spark, beds, root, first, last
         self.result_path = f"{root}/daily_bed_occupancy"
 
-    def landed(self, name: str) -> DataFrame | None:
-        df = read_if_exists(self.spark, f"{self.root}/landed/{name}")
-        return None if df is None else df.drop("_batch")
+    def landed(self, name: str) -> DataFrame:
+        schema = StructType([*SCHEMAS[name].fields, StructField("_batch", LongType())])
+        return read_written(self.spark, f"{self.root}/landed/{name}", schema).drop("_batch")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         touched = []
         for name in ("stay_links", "unit_stays"):
             rows = batch.where(F.col("_table") == name).select(*SCHEMAS[name].fieldNames())
-            rows = clean_columns(rows).withColumn("_batch", F.lit(batch_id))
+            rows = clean_columns(rows).withColumn("_batch", F.lit(batch_id).cast("long"))
             write_partitions(rows, f"{self.root}/landed/{name}", ["_batch"])
             touched.append(rows.select("facility_id", "year"))
         links, units = self.landed("stay_links"), self.landed("unit_stays")
-        if links is None or units is None:
-            return
         pairs = touched[0].unionByName(touched[1])
         # A row of year Y feeds occupancy years Y (its own) and Y-1 (admitted the year before).
         affected = (
@@ -85,9 +84,7 @@ class OccupancyStream:
 
     def result(self) -> DataFrame:
         """The result table, read with its declared schema (partition values stay text)."""
-        if read_if_exists(self.spark, self.result_path) is None:
-            return self.spark.createDataFrame([], DAILY_SCHEMA).drop("year")
-        df = self.spark.read.schema(DAILY_SCHEMA).parquet(self.result_path)
+        df = read_written(self.spark, self.result_path, DAILY_SCHEMA)
         return df.where(F.col("year").between(self.first, self.last)).select(
             "day", "facility_id", "unit_type", "patients", "beds", "rate"
         )

@@ -85,6 +85,19 @@ def test_worked_cases(spark, cases):
     assert gaps == {"P01": 15, "P02": 30, "P05": 21, "P08": 6, "P09": 20}
 
 
+def test_prior_year_washout(spark):
+    # A made-up patient: surgery in December 2011, then surgery in January 2012 and a readmission.
+    patients = {"Q01": [(SURGICAL, "2011-12-20", "2011-12-22", {}), (SURGICAL, "2012-01-10", "2012-01-12", {}),
+                        (MEDICAL, "2012-01-20", "2012-01-21", {})]}
+    tables = _stays(patients)
+    tables["facility_registry"].append({"year": 2011, "facility_id": FACILITY, "reports_twice": False})
+    folder = write_tables(spark, tempfile.mkdtemp(prefix="prior-year-"), tables)
+    plain = R.surgical_readmission_cohort_job(spark, folder, 2012, output=f"{folder}/a").collect()
+    washed = R.readmission_cohort_with_prior_year_job(spark, folder, 2012, output=f"{folder}/b").collect()
+    assert sorted(r.couple for r in plain) == [1, 2]
+    assert washed == []
+
+
 def test_rate_is_five_sixths(spark, cases):
     overall = [r for r in R.readmission_rate_job(spark, cases, 2012).collect() if r.facility_id is None]
     assert (overall[0].patients, overall[0].readmitted) == (6, 5)
@@ -125,6 +138,7 @@ def test_all_years_equal_single_years(spark, sf001):
     ("medical_readmission_cohort_job", "MEDICAL_READMISSION_COHORT_SQL"),
     ("readmission_cohorts_all_years_job", "READMISSION_COHORTS_ALL_YEARS_SQL"),
     ("readmission_rate_by_year_job", "READMISSION_RATE_BY_YEAR_SQL"),
+    ("medical_readmission_rate_job", "MEDICAL_READMISSION_RATE_SQL"),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, job, sql, folder):
