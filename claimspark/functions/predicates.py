@@ -87,9 +87,24 @@ def starts_with_any(c: Column | str, prefixes: Iterable[str]) -> Column:
     return cond
 
 
-def is_surgical(ghm: Column | str) -> Column:
-    """Care type 'C' in character 3, or a listed surgical root; NULL is not surgical."""
+def contains_any(c: Column | str, needles: Iterable[str]) -> Column:
+    """Text contains one of ``needles``; NULL contains nothing."""
+    cond = F.lit(False)
+    for n in needles:
+        cond = cond | is_true(col(c).contains(n))
+    return cond
+
+
+def is_surgical(ghm: Column | str, as_written: bool = False) -> Column:
+    """Care type 'C' in character 3, or a listed surgical root; NULL is not surgical.
+
+    ``as_written`` reproduces the original test instead: the whole six-character
+    group compared with the five-character roots (which never matches) or
+    containing 'C' anywhere, so a severity letter 'C' also counts.
+    """
     g = col(ghm)
+    if as_written:
+        return contains_any(g, ["C"]) | in_values(g, SURGICAL_ROOTS)
     return is_true(F.substring(g, 3, 1) == "C") | in_values(F.substring(g, 1, 5), SURGICAL_ROOTS)
 
 

@@ -47,13 +47,17 @@ def _years(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
 
 def surgical_stays(
     stays: DataFrame, links: DataFrame, units: DataFrame, registry: DataFrame,
-    years: Sequence[int] | None = None,
+    years: Sequence[int] | None = None, surgical_as_written: bool = False,
 ) -> DataFrame:
-    """Surgical stays at registered facilities, with their reporting site and same-day flag."""
+    """Surgical stays at registered facilities, with their reporting site and same-day flag.
+
+    ``surgical_as_written`` applies the original surgical test (a 'C' anywhere
+    in the group) instead of care type 'C' in character 3.
+    """
     blocked = broadcast_bounded(registry.where(F.col("reports_twice")).select("facility_id").distinct())
     registered = broadcast_bounded(registry.select("year", "facility_id").distinct())
     st = (
-        _years(stays, years).where(P.is_surgical("ghm"))
+        _years(stays, years).where(P.is_surgical("ghm", surgical_as_written))
         .join(registered, ["year", "facility_id"], "left_semi")
         .select(*STAY_KEY)
     )

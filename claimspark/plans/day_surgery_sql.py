@@ -95,6 +95,7 @@ INNOVATIVE_VOLUME_SQL = _WITH + "SELECT year, facility, inno_f FROM inno"
 DAY_SURGERY_RANKS_SQL = _WITH + "SELECT year, facility, rank_ambu, rank_io, rank_inno FROM ranked"
 DAY_SURGERY_INDEX_SQL = _WITH + """
 SELECT year, facility, t_f AS volume_surgery, d_f AS volume_ambu, io_f AS io, inno_f AS volume_inno,
-       rank_ambu, rank_io, rank_inno, 0.5 * rank_ambu + 0.3 * rank_io + 0.2 * rank_inno AS score
+       rank_ambu, rank_io, rank_inno,
+       CAST(0.5 * rank_ambu + 0.3 * rank_io + 0.2 * rank_inno AS DOUBLE) AS score
 FROM ranked
 """

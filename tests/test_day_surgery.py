@@ -83,3 +83,13 @@ def test_same_day_never_exceeds_total(spark, sf001):
 def test_matches_reference_sql(spark, request, job, sql, folder):
     path = request.getfixturevalue(folder)
     assert_same(getattr(V, job)(spark, path), getattr(Q, sql), path)
+
+
+def test_surgical_test_as_written_counts_severity_letter(spark):
+    from claimspark.functions.predicates import is_surgical
+
+    df = spark.createDataFrame([("08C481",), ("05M09C",), ("05K141",), ("03K02Z",), (None,)], "ghm string")
+    got = {r.ghm: (r.a, r.b) for r in df.select("ghm", is_surgical("ghm").alias("a"),
+                                                  is_surgical("ghm", True).alias("b")).collect()}
+    assert got == {"08C481": (True, True), "05M09C": (False, True), "05K141": (False, False),
+                   "03K02Z": (True, False), None: (False, False)}
