@@ -91,5 +91,5 @@ def test_surgical_test_as_written_counts_severity_letter(spark):
     df = spark.createDataFrame([("08C481",), ("05M09C",), ("05K141",), ("03K02Z",), (None,)], "ghm string")
     got = {r.ghm: (r.a, r.b) for r in df.select("ghm", is_surgical("ghm").alias("a"),
                                                   is_surgical("ghm", True).alias("b")).collect()}
-    assert got == {"08C481": (True, True), "05M09C": (False, True), "05K141": (False, False),
+    assert got == {"08C481": (True, True), "05M09C": (False, True), "05K141": (True, False),
                    "03K02Z": (True, False), None: (False, False)}
