@@ -53,6 +53,7 @@ DEATH = "9"
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -109,6 +110,7 @@ def is_surgical(ghm: Column | str, as_written: bool = False) -> Column:
 
 
 def is_placeholder(patient: Column | str) -> Column:
+    """Pseudonym is one of the placeholders for unlinkable patients."""
     return in_values(patient, PLACEHOLDER_PATIENTS)
 
 
@@ -125,4 +127,5 @@ def is_minor(age: Column | str) -> Column:
 
 
 def is_palliative_ghm(ghm: Column | str) -> Column:
+    """Case-mix group of palliative care."""
     return in_values(ghm, PALLIATIVE_GHM)

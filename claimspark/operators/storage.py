@@ -67,6 +67,7 @@ def append_conformed(df: DataFrame, path: str, schema: StructType, partition_by:
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet table, optionally with a declared schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -47,6 +47,7 @@ def filter_facilities_job(spark: SparkSession, source: str, department: str = "3
 
 
 def stays_by_case_mix_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stays, distinct patients, total and longest nights per year, case-mix category and care kind."""
     df = _linked(Tables(spark, source))
     return (
         df.groupBy("year", F.substring("ghm", 1, 2).alias("category"), F.substring("ghm", 3, 1).alias("kind"))
@@ -60,6 +61,7 @@ def stays_by_case_mix_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def distinct_patients_by_facility_year_job(spark: SparkSession, source: str) -> DataFrame:
+    """Exact stays and distinct patients per facility and year."""
     return Tables(spark, source).stay_links.groupBy("year", "facility_id").agg(
         F.count(F.lit(1)).alias("stays"), F.count_distinct("patient_id").alias("patients"),
     )
@@ -81,6 +83,7 @@ def approx_distinct_patients_job(spark: SparkSession, source: str, lg_k: int = S
 
 
 def approx_nights_quantiles_job(spark: SparkSession, source: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median and 90th percentile of nights per year and care kind."""
     q = F.percentile_approx("nights", [0.5, 0.9], accuracy)
     return (
         Tables(spark, source).stays.where(F.col("nights").isNotNull())
@@ -91,6 +94,7 @@ def approx_nights_quantiles_job(spark: SparkSession, source: str, accuracy: int
 
 
 def patient_stay_totals_job(spark: SparkSession, source: str) -> DataFrame:
+    """Each linked stay with its patient's stay count, total nights and latest discharge over all years."""
     df = _linked(Tables(spark, source), "inner").where(F.col("patient_id").isNotNull())
     totals = df.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("patient_stays"),
@@ -103,6 +107,7 @@ def patient_stay_totals_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def diagnosis_code_frequencies_job(spark: SparkSession, source: str) -> DataFrame:
+    """Occurrences and distinct stays of each diagnosis code per year and diagnosis type."""
     t = Tables(spark, source)
     dx = diagnoses_long(t.stays, t.unit_stays, t.associated_dx, t.facility_registry)
     return dx.groupBy("year", "dx_type", "code").agg(
@@ -111,11 +116,13 @@ def diagnosis_code_frequencies_job(spark: SparkSession, source: str) -> DataFram
 
 
 def facility_volume_percentiles_job(spark: SparkSession, source: str) -> DataFrame:
+    """Percentile group 0-99 of each facility's yearly stay count, ties sharing a group."""
     volumes = Tables(spark, source).stays.groupBy("year", "facility_id").agg(F.count(F.lit(1)).alias("stays"))
     return volumes.select("year", "facility_id", "stays", percentile_group("stays", ["year"]).alias("pct_group"))
 
 
 def ghm_version_changes_job(spark: SparkSession, source: str) -> DataFrame:
+    """Per year and grouping version, stays whose case-mix group or category changes when regrouped."""
     t = Tables(spark, source)
     joined = t.ghm_versions.select(*STAY_KEY, "version", F.col("ghm").alias("new_ghm")).join(
         t.stays.select(*STAY_KEY, "ghm"), STAY_KEY
@@ -128,6 +135,7 @@ def ghm_version_changes_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def length_of_stay_summary_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stays with dates, mean and longest length of stay in days per year and care kind."""
     t = Tables(spark, source)
     links = t.stay_links.where(F.col("admitted").isNotNull() & F.col("discharged").isNotNull())
     df = links.select(*STAY_KEY, whole_days(F.col("admitted"), F.col("discharged")).alias("los")).join(
@@ -139,6 +147,7 @@ def length_of_stay_summary_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def facility_year_profile_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stays, patients, surgical and same-day surgical stays, deaths and mean nights per facility and year."""
     df = _linked(Tables(spark, source))
     surgical = P.is_surgical("ghm")
     same_day = surgical & P.is_true(F.col("admitted") == F.col("discharged"))

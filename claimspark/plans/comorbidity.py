@@ -64,6 +64,7 @@ HIERARCHY = ((13, 10), (16, 14), (15, 9))
 
 
 def weight_of(condition: Column) -> Column:
+    """Score weight of a condition class."""
     expr = F.lit(0)
     for c, w in sorted(CLASS_WEIGHTS.items(), reverse=True):
         expr = F.when(condition == c, F.lit(w)).otherwise(expr)
@@ -96,6 +97,7 @@ def load_condition_codes(codes: DataFrame) -> DataFrame:
 
 
 def distinct_codes(associated: DataFrame) -> DataFrame:
+    """Distinct non-missing codes of a frame with a ``code`` column."""
     return associated.select("code").where(F.col("code").isNotNull()).distinct()
 
 
@@ -154,14 +156,17 @@ def stay_classes(diagnoses: DataFrame, code_list: DataFrame, exact: bool = False
 
 
 def flags_from_classes(classes: Column) -> Column:
+    """Seventeen booleans, one per class, from a sorted array of classes."""
     return F.transform(F.sequence(F.lit(1), F.lit(N_CLASSES)), lambda c: F.array_contains(classes, c))
 
 
 def class_score(classes: Column) -> Column:
+    """Sum of the weights of the classes in an array."""
     return F.aggregate(classes, F.lit(0), lambda acc, c: acc + weight_of(c))
 
 
 def comorbidity_flags(scored: DataFrame) -> DataFrame:
+    """Per stay, the seventeen class flags and the number of classes present."""
     return scored.select(
         *STAY_KEY, flags_from_classes(F.col("classes")).alias("flags"), F.size("classes").alias("n_classes"),
     )
@@ -327,6 +332,7 @@ def patient_conditions(tables: Tables, year: int = PERSON_YEAR) -> DataFrame:
 
 
 def person_scores(conditions: DataFrame) -> DataFrame:
+    """Weighted score and number of classes per person."""
     return conditions.groupBy("person_id").agg(
         F.sum(weight_of(F.col("condition"))).cast("int").alias("score"),
         F.count(F.lit(1)).cast("int").alias("n_conditions"),
@@ -347,28 +353,34 @@ def _cohort_codes(t: Tables, year: int) -> DataFrame:
 
 
 def load_condition_codes_job(spark: SparkSession, source: str) -> DataFrame:
+    """The cleaned comorbidity code list of an extract folder."""
     return load_condition_codes(Tables(spark, source).condition_codes)
 
 
 def cohort_diagnoses_job(spark: SparkSession, source: str, year: int = STAY_YEAR) -> DataFrame:
+    """Distinct associated diagnoses of the study cohort's validly linked stays of year N."""
     return _cohort_dx(Tables(spark, source), year)
 
 
 def diagnoses_wide_job(spark: SparkSession, source: str, year: int = STAY_YEAR) -> DataFrame:
+    """One row per cohort stay of year N with all its distinct codes, sorted."""
     return diagnoses_wide(_cohort_dx(Tables(spark, source), year))
 
 
 def diagnosis_condition_match_job(spark: SparkSession, source: str) -> DataFrame:
+    """Classes each distinct associated diagnosis code starts with a listed code of."""
     t = Tables(spark, source)
     return match_code_prefixes(distinct_codes(t.associated_dx), load_condition_codes(t.condition_codes))
 
 
 def diagnosis_condition_exact_job(spark: SparkSession, source: str) -> DataFrame:
+    """Classes each distinct associated diagnosis code equals a listed code of."""
     t = Tables(spark, source)
     return match_code_exact(distinct_codes(t.associated_dx), load_condition_codes(t.condition_codes))
 
 
 def comorbidity_flags_job(spark: SparkSession, source: str, year: int = STAY_YEAR) -> DataFrame:
+    """Seventeen class flags per cohort stay of year N."""
     t = Tables(spark, source)
     return comorbidity_flags(stay_classes(_cohort_codes(t, year), t.condition_codes))
 
@@ -391,20 +403,24 @@ def stay_comorbidity_scores_job(
 
 
 def patient_crosswalk_job(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct (person, pseudonym) links of the beneficiary versions."""
     return patient_crosswalk(Tables(spark, source).beneficiary_versions)
 
 
 def long_term_evidence_job(spark: SparkSession, source: str) -> DataFrame:
+    """Registered long-term illnesses matching a class, by person."""
     t = Tables(spark, source)
     return long_term_evidence(t.evidence, patient_crosswalk(t.beneficiary_versions), t.condition_codes)
 
 
 def hospital_evidence_job(spark: SparkSession, source: str, year: int = PERSON_YEAR) -> DataFrame:
+    """Acute-care diagnoses of years N-1 and N matching a class, by person, with stay dates."""
     t = Tables(spark, source)
     return hospital_evidence(t, patient_crosswalk(t.beneficiary_versions), t.condition_codes, year)
 
 
 def lookback_evidence_job(spark: SparkSession, source: str, year: int = PERSON_YEAR) -> DataFrame:
+    """Hospital and long-term-illness evidence of the look-back year before 1 January N, tagged by source."""
     t = Tables(spark, source)
     crosswalk = patient_crosswalk(t.beneficiary_versions)
     return lookback_evidence(
@@ -414,6 +430,7 @@ def lookback_evidence_job(spark: SparkSession, source: str, year: int = PERSON_Y
 
 
 def drug_evidence_job(spark: SparkSession, source: str, year: int = PERSON_YEAR) -> DataFrame:
+    """Persons whose look-back dispensings qualify for dementia, pulmonary disease or diabetes."""
     t = Tables(spark, source)
     return drug_evidence(t.evidence, patient_crosswalk(t.beneficiary_versions), year)
 
@@ -432,6 +449,7 @@ def patient_conditions_job(
 
 
 def patient_comorbidity_score_job(spark: SparkSession, source: str, year: int = PERSON_YEAR) -> DataFrame:
+    """Weighted comorbidity score per person for year N from the multi-source classes."""
     return person_scores(patient_conditions(Tables(spark, source), year))
 
 
@@ -444,6 +462,7 @@ SCORE_BANDS = (("0", 0, 0), ("1-2", 1, 2), ("3-4", 3, 4), ("5+", 5, None))
 
 
 def score_band(score: Column) -> Column:
+    """Score band label: '0', '1-2', '3-4' or '5+'."""
     expr = F.lit(None).cast("string")
     for label, lo, hi in reversed(SCORE_BANDS):
         cond = score >= lo if hi is None else score.between(lo, hi)

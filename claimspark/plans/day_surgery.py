@@ -100,6 +100,7 @@ def facility_procedure_volumes(surgery: DataFrame, acts: DataFrame) -> DataFrame
 
 
 def national_procedure_volumes(fpv: DataFrame) -> DataFrame:
+    """National surgical and same-day rows per year and procedure."""
     return fpv.groupBy("year", "procedure").agg(
         F.sum("t_fa").alias("t_a"), F.sum("d_fa").alias("d_a"),
     )
@@ -165,6 +166,7 @@ def ranks(volumes: DataFrame, foi: DataFrame, inno: DataFrame) -> DataFrame:
 
 
 def score(ranked: DataFrame, weights: tuple[float, float, float] = SCORE_WEIGHTS) -> DataFrame:
+    """Day-surgery score per facility and year: weighted sum of the three percentile groups."""
     a, b, c = weights
     value = (F.lit(a) * F.col("rank_ambu") + F.lit(b) * F.col("rank_io") + F.lit(c) * F.col("rank_inno"))
     return ranked.select(
@@ -237,42 +239,52 @@ class DaySurgery:
 
 
 def surgical_stays_job(spark, source, years=None):
+    """Surgical stays of each year at registered facilities, with reporting site and same-day flag."""
     return DaySurgery(spark, source, years).surgery
 
 
 def facility_volumes_job(spark, source, years=None):
+    """Surgical and same-day surgical stays per year and facility."""
     return DaySurgery(spark, source, years).volumes
 
 
 def facility_procedure_volumes_job(spark, source, years=None):
+    """Surgical and same-day procedure rows per year, facility and procedure."""
     return DaySurgery(spark, source, years).fpv
 
 
 def national_procedure_volumes_job(spark, source, years=None):
+    """National surgical and same-day procedure rows per year and procedure."""
     return DaySurgery(spark, source, years).npv
 
 
 def national_day_rate_job(spark, source, years=None):
+    """National same-day share of each procedure per year."""
     return DaySurgery(spark, source, years).rates
 
 
 def procedure_organisation_index_job(spark, source, years=None):
+    """Observed over expected same-day rows per facility and procedure."""
     return DaySurgery(spark, source, years).poi
 
 
 def facility_organisation_index_job(spark, source, years=None):
+    """Organisation index per facility and year."""
     return DaySurgery(spark, source, years).foi
 
 
 def innovative_procedures_job(spark, source, years=None):
+    """Per year, procedures rarely done same-day nationally yet done more than ten times."""
     return DaySurgery(spark, source, years).flags
 
 
 def innovative_volume_job(spark, source, years=None):
+    """Same-day rows of innovative procedures per facility and year."""
     return DaySurgery(spark, source, years).inno
 
 
 def day_surgery_ranks_job(spark, source, years=None):
+    """Percentile groups of same-day volume, organisation index and innovative volume per year."""
     return DaySurgery(spark, source, years).ranked.select("year", "facility", "rank_ambu", "rank_io", "rank_inno")
 
 

@@ -21,6 +21,7 @@ MAX_GAP_DAYS = 1
 
 
 def care_episodes(links: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """One row per care episode: stays chained while each starts within a day of the earlier ones."""
     stays = links.where(
         F.col("patient_id").isNotNull() & F.col("admitted").isNotNull() & F.col("discharged").isNotNull()
         & ~P.is_placeholder("patient_id")
@@ -50,4 +51,5 @@ def care_episodes(links: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFra
 
 
 def care_episodes_job(spark: SparkSession, source: str) -> DataFrame:
+    """Care episodes of every patient of an extract folder."""
     return care_episodes(Tables(spark, source).stay_links)

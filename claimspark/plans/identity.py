@@ -23,6 +23,7 @@ MAX_ROUNDS = 200
 
 
 def edges(beneficiaries: DataFrame) -> DataFrame:
+    """Distinct (person, pseudonym) edges of the identity graph."""
     return (
         beneficiaries.select("person_id", "patient_id")
         .where(F.col("person_id").isNotNull() & F.col("patient_id").isNotNull())
@@ -53,6 +54,7 @@ def person_labels(graph: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 
 
 def identity_components(beneficiaries: DataFrame) -> DataFrame:
+    """Per pseudonym, its component's smallest person and the component's pseudonym and person counts."""
     graph = edges(beneficiaries)
     labels = person_labels(graph)
     patient_component = graph.join(labels, "person_id").groupBy("patient_id").agg(F.min("label").alias("component"))
@@ -66,4 +68,5 @@ def identity_components(beneficiaries: DataFrame) -> DataFrame:
 
 
 def identity_components_job(spark: SparkSession, source: str) -> DataFrame:
+    """Identity components of the beneficiary versions of an extract folder."""
     return identity_components(Tables(spark, source).beneficiary_versions)

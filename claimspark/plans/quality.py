@@ -31,6 +31,7 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
 
 
 def stay_checks() -> list[tuple[str, Column]]:
+    """Named failure conditions for a stay row, in the order they are reported."""
     ghm = F.col("ghm")
     return [
         ("exit_year", F.col("exit_year").isNull() | (F.col("exit_year") != F.col("year"))),
@@ -42,10 +43,12 @@ def stay_checks() -> list[tuple[str, Column]]:
 
 
 def check_stays(stays: DataFrame) -> DataFrame:
+    """Stays with ``reason``, the first failing check or NULL."""
     return stays.withColumn("reason", first_failure(stay_checks()))
 
 
 def link_checks(has_stay: Column) -> list[tuple[str, Column]]:
+    """Named failure conditions for a stay-link row, in the order they are reported."""
     admitted, discharged = F.col("admitted"), F.col("discharged")
     text = F.col("entry_text")
     entry_ok = P.is_true(
@@ -62,6 +65,7 @@ def link_checks(has_stay: Column) -> list[tuple[str, Column]]:
 
 
 def check_links(links: DataFrame, stays: DataFrame) -> DataFrame:
+    """Stay links with ``reason``, the first failing check or NULL."""
     known = stays.select(*STAY_KEY).distinct().withColumn("_has_stay", F.lit(True))
     joined = links.join(known, STAY_KEY, "left")
     return joined.withColumn("reason", first_failure(link_checks(F.coalesce("_has_stay", F.lit(False))))).drop(

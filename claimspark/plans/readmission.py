@@ -397,21 +397,25 @@ def _single(spark: SparkSession, source: str, year: int, rules: CohortRules = SU
 
 
 def linked_stays_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Linked, regrouped and filtered stays of study year N."""
     t = Tables(spark, source)
     return linked_stays(t.stays, t.stay_links, t.ghm_versions, t.facility_registry, year)
 
 
 def diagnoses_long_job(spark: SparkSession, source: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Every diagnosis of every stay, typed by where it was coded."""
     t = Tables(spark, source)
     return diagnoses_long(t.stays, t.unit_stays, t.associated_dx, t.facility_registry, years)
 
 
 def palliative_stays_job(spark: SparkSession, source: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Stays with a palliative-care code among unit and associated diagnoses."""
     t = Tables(spark, source)
     return palliative_stays(t.stays, t.unit_stays, t.associated_dx, t.facility_registry, years)
 
 
 def classify_stays_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Case-mix labels of the linked stays of study year N, after category and root exclusions."""
     t = Tables(spark, source)
     return classify(linked_stays(t.stays, t.stay_links, t.ghm_versions, t.facility_registry, year)).select(
         "year", "facility_id", "stay_id", "category", "root", "severity", "care_type", "death"
@@ -419,12 +423,14 @@ def classify_stays_job(spark: SparkSession, source: str, year: int = DEFAULT_YEA
 
 
 def stay_gaps_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Timeline position and gaps before and after each classified stay of study year N."""
     t = Tables(spark, source)
     linked = linked_stays_years(t.stays, t.stay_links, t.ghm_versions, t.facility_registry, year, year)
     return with_gaps(classify(linked)).select(*GAP_COLUMNS)
 
 
 def patient_exclusions_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per patient, the whole-patient exclusion rules raised by year-N stays."""
     tl = _single(spark, source, year).where(F.col("year") == F.col("study_year"))
     return tl.groupBy("patient_id").agg(
         F.bool_or("palliative_stay").alias("palliative"),
@@ -438,6 +444,7 @@ def patient_exclusions_job(spark: SparkSession, source: str, year: int = DEFAULT
 
 
 def year_end_spillover_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Early next-year stays kept as possible readmissions after a year-N stay."""
     return (
         _single(spark, source, year).where("spillover")
         .select("year", "facility_id", "stay_id", "patient_id", "gap_before")
@@ -445,10 +452,12 @@ def year_end_spillover_job(spark: SparkSession, source: str, year: int = DEFAULT
 
 
 def index_candidates_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Year-N surgical stays that can open a 30-day readmission window."""
     return _single(spark, source, year).where("is_index").select("year", "facility_id", "stay_id", "patient_id")
 
 
 def readmission_candidates_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Stays that may count as a readmission for an index candidate of the same patient."""
     return (
         _single(spark, source, year).where("is_readmission")
         .select("year", "facility_id", "stay_id", "patient_id")
@@ -456,6 +465,7 @@ def readmission_candidates_job(spark: SparkSession, source: str, year: int = DEF
 
 
 def candidate_membership_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each timeline stay marked as index and/or readmission candidate, index candidates numbered."""
     tl = _single(spark, source, year)
     w = Window.partitionBy(*PATIENT).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     number = F.when(F.col("is_index"), F.count_if("is_index").over(w)).otherwise(0).cast("int")
@@ -466,6 +476,7 @@ def candidate_membership_job(spark: SparkSession, source: str, year: int = DEFAU
 
 
 def readmission_pairs_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR, days: int = 30) -> DataFrame:
+    """Every index candidate directly followed, among candidates, by a readmission 1-30 days later."""
     paired = with_pairs(_single(spark, source, year, CohortRules(days=days)), days)
     return paired.where("pair_readmission").select(
         "patient_id",
@@ -553,6 +564,7 @@ def readmission_cohort_with_prior_year_job(
 
 
 def readmission_rate_by_year_job(spark: SparkSession, source: str, first: int = 2017, last: int = 2023) -> DataFrame:
+    """Readmitted share of surgical index patients for each study year, in one pass."""
     rows = cohorts(Tables(spark, source), first, last)
     index_rows = rows.where(F.col("couple").isin(0, 1))
     return index_rows.groupBy("study_year").agg(

@@ -64,6 +64,7 @@ def index_stay_features(tables: Tables, first: int, last: int) -> DataFrame:
 
 
 def risk_pipeline(categorical=CATEGORICAL, numeric=NUMERIC, reg: float = 0.01) -> Pipeline:
+    """Feature encoding and logistic regression as one Spark ML pipeline."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                             outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
@@ -73,15 +74,18 @@ def risk_pipeline(categorical=CATEGORICAL, numeric=NUMERIC, reg: float = 0.01) -
 
 
 def fit(train: DataFrame, **kwargs) -> PipelineModel:
+    """Fit the risk pipeline on labelled index stays."""
     return risk_pipeline(**kwargs).fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Index stays with their predicted readmission risk."""
     scored = model.transform(rows)
     return scored.withColumn("risk", vector_to_array("probability")[1])
 
 
 def held_out_auc(scored: DataFrame) -> float:
+    """Area under the ROC curve of scored rows with known labels."""
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
 
 

@@ -37,6 +37,7 @@ def with_unit_order(units: DataFrame) -> DataFrame:
 def load_annual_table(
     spark: SparkSession, source: str, name: str, first: int | None = None, last: int | None = None,
 ) -> DataFrame:
+    """One annual table of an extract folder, cleaned, for years first..last."""
     df = read_table(spark, source, name)
     if first is not None:
         df = df.where(F.col("year") >= first)
