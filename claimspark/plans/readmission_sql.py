@@ -19,7 +19,7 @@ s AS (
 l AS (
   SELECT year, facility_id, stay_id, NULLIF(TRIM(patient_id), '') AS patient_id, admitted, discharged
   FROM stay_links
-  WHERE year IN ({n}, {n} + 1)
+  WHERE {link_years}
     AND COALESCE(TRIM(nir_ret) = '0', FALSE) AND COALESCE(TRIM(nai_ret) = '0', FALSE)
     AND COALESCE(TRIM(sex_ret) = '0', FALSE) AND COALESCE(TRIM(sej_ret) = '0', FALSE)
     AND COALESCE(TRIM(fho_ret) = '0', FALSE) AND COALESCE(TRIM(pms_ret) = '0', FALSE)
@@ -55,7 +55,7 @@ classified AS (
 ),
 dx_stays AS (
   SELECT year, facility_id, stay_id, NULLIF(TRIM(principal_unit), '') AS principal_unit
-  FROM stays WHERE year IN ({n}, {n} + 1) AND facility_id NOT IN (SELECT facility_id FROM blocked)
+  FROM stays WHERE {link_years} AND facility_id NOT IN (SELECT facility_id FROM blocked)
 ),
 dx345 AS (
   SELECT u.year, u.facility_id, u.stay_id, NULLIF(TRIM(u.principal_dx), '') AS code
@@ -158,6 +158,7 @@ coupled AS (
 # Options of the surgical cohort and of its non-surgical variant.
 SURGICAL_OPTIONS = {
     "stay_years": "year = {n} OR (year = {n} + 1 AND exit_month IN (1, 2))",
+    "link_years": "year IN ({n}, {n} + 1)",
     "stay_rule": "TRUE",
     "patient_rules": "",
     "index_kind": "surgical",
@@ -165,12 +166,20 @@ SURGICAL_OPTIONS = {
 }
 MEDICAL_OPTIONS = {
     "stay_years": "year = {n}",
+    "link_years": "year IN ({n}, {n} + 1)",
     "stay_rule": "NOT (pal_stay OR abroad_stay OR minor_stay)",
     "patient_rules": "FALSE AND ",
     "index_kind": "NOT surgical",
     "gap_transfer": "FALSE",
 }
 
+# The surgical cohort with year N-1 stays in the timeline, for the washout only.
+PRIOR_YEAR_OPTIONS = {
+    **SURGICAL_OPTIONS,
+    "stay_years": "year = {n} - 1 OR year = {n} OR (year = {n} + 1 AND exit_month IN (1, 2))",
+    "link_years": "year IN ({n} - 1, {n}, {n} + 1)",
+}
+
 
 def cohort_ctes(n: int = 2019, options: dict[str, str] = SURGICAL_OPTIONS) -> str:
     """The common table expressions of the cohort of study year ``n``."""
@@ -304,3 +313,5 @@ SELECT facility_id, count(*) AS patients, count(*) FILTER (WHERE couple = 1) AS
 FROM coupled WHERE couple IN (0, 1)
 GROUP BY ROLLUP (facility_id)
 """, options=MEDICAL_OPTIONS)
+
+READMISSION_COHORT_WITH_PRIOR_YEAR_SQL = _with(_COHORT_SELECT, options=PRIOR_YEAR_OPTIONS)

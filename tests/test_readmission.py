@@ -139,6 +139,7 @@ def test_all_years_equal_single_years(spark, sf001):
     ("readmission_cohorts_all_years_job", "READMISSION_COHORTS_ALL_YEARS_SQL"),
     ("readmission_rate_by_year_job", "READMISSION_RATE_BY_YEAR_SQL"),
     ("medical_readmission_rate_job", "MEDICAL_READMISSION_RATE_SQL"),
+    ("readmission_cohort_with_prior_year_job", "READMISSION_COHORT_WITH_PRIOR_YEAR_SQL"),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, job, sql, folder):
