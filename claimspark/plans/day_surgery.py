@@ -177,19 +177,16 @@ def score(ranked: DataFrame, weights: tuple[float, float, float] = SCORE_WEIGHTS
     )
 
 
-def fused_ranks(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE_MAX_RATE,
-                min_volume: int = INNOVATIVE_MIN_VOLUME, volume_of: str = "t_a",
-                innovation_descending: bool = True) -> DataFrame:
-    """The ranked facilities of ``ranks``, computed without joining national tables back.
+def facility_indices(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE_MAX_RATE,
+                     min_volume: int = INNOVATIVE_MIN_VOLUME, volume_of: str = "t_a") -> DataFrame:
+    """Per facility and year: ``t_f``, ``d_f``, organisation index ``io_f`` and innovative volume ``inno_f``.
 
     National totals per procedure are window sums over the facility-procedure
     rows, so each row carries its procedure's rate; the organisation index and
     innovative volume of a facility are then one aggregation of those rows.
     Equal to chaining the step functions above, with fewer shuffles.
-
     ``volume_of="d_a"`` tests the same-day count instead of the total against
-    ``min_volume``; ``innovation_descending=False`` ranks larger innovative
-    volumes higher instead of lower.
+    ``min_volume``.
     """
     national = Window.partitionBy("year", "procedure")
     rows = fpv.withColumns({"t_a": F.sum("t_fa").over(national), "d_a": F.sum("d_fa").over(national)})
@@ -206,8 +203,23 @@ def fused_ranks(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE
         )
     )
     base = join_facility(per_facility, volumes.select("year", "facility", "t_f", "d_f"), "left")
-    base = base.withColumn("io_f", F.when(F.col("t_f") != 0, F.col("_w") / F.col("t_f")).cast("double"))
-    base = base.withColumn("inno_f", F.col("inno_f").cast("long")).withColumn("io_rounded", F.round("io_f", IO_DECIMALS))
+    return base.select(
+        "year", "facility", "t_f", "d_f",
+        F.when(F.col("t_f") != 0, F.col("_w") / F.col("t_f")).cast("double").alias("io_f"),
+        F.col("inno_f").cast("long").alias("inno_f"),
+    )
+
+
+def fused_ranks(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE_MAX_RATE,
+                min_volume: int = INNOVATIVE_MIN_VOLUME, volume_of: str = "t_a",
+                innovation_descending: bool = True) -> DataFrame:
+    """The ranked facilities of ``ranks``, from ``facility_indices``.
+
+    ``innovation_descending=False`` ranks larger innovative volumes higher
+    instead of lower.
+    """
+    base = facility_indices(volumes, fpv, max_rate, min_volume, volume_of)
+    base = base.withColumn("io_rounded", F.round("io_f", IO_DECIMALS))
     return base.select(
         "year", "facility", "t_f", "d_f", "io_f", "inno_f",
         percentile_group("d_f", ["year"]).alias("rank_ambu"),
@@ -270,7 +282,8 @@ def procedure_organisation_index_job(spark, source, years=None):
 
 def facility_organisation_index_job(spark, source, years=None):
     """Organisation index per facility and year."""
-    return DaySurgery(spark, source, years).foi
+    chain = DaySurgery(spark, source, years)
+    return facility_indices(chain.volumes, chain.fpv).select("year", "facility", "io_f")
 
 
 def innovative_procedures_job(spark, source, years=None):
@@ -280,12 +293,14 @@ def innovative_procedures_job(spark, source, years=None):
 
 def innovative_volume_job(spark, source, years=None):
     """Same-day rows of innovative procedures per facility and year."""
-    return DaySurgery(spark, source, years).inno
+    chain = DaySurgery(spark, source, years)
+    return facility_indices(chain.volumes, chain.fpv).select("year", "facility", "inno_f")
 
 
 def day_surgery_ranks_job(spark, source, years=None):
     """Percentile groups of same-day volume, organisation index and innovative volume per year."""
-    return DaySurgery(spark, source, years).ranked.select("year", "facility", "rank_ambu", "rank_io", "rank_inno")
+    chain = DaySurgery(spark, source, years)
+    return fused_ranks(chain.volumes, chain.fpv).select("year", "facility", "rank_ambu", "rank_io", "rank_inno")
 
 
 def day_surgery_index_job(
