@@ -20,8 +20,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.plans.comorbidity import load_condition_codes, weight_of
 from claimspark.operators.joins import match_prefixes
+from claimspark.operators.storage import cut_lineage
+from claimspark.plans.comorbidity import load_condition_codes, weight_of
 from claimspark.plans.readmission import SURGICAL, timeline, with_pairs
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
@@ -92,8 +93,13 @@ def held_out_auc(scored: DataFrame) -> float:
 def readmission_risk_model_job(
     spark: SparkSession, source: str, first: int = 2017, last: int = 2023,
 ) -> DataFrame:
-    """Fit on the index stays of ``first..last-1`` and score the index stays of ``last``."""
-    rows = index_stay_features(Tables(spark, source), first, last)
+    """Fit on the index stays of ``first..last-1`` and score the index stays of ``last``.
+
+    The feature rows are checkpointed in the shared folder first: the encoders
+    and the optimiser pass over them many times, and each pass would otherwise
+    recompute the cohorts.
+    """
+    rows = cut_lineage(index_stay_features(Tables(spark, source), first, last))
     model = fit(rows.where(F.col("study_year") < last))
     return score(model, rows.where(F.col("study_year") == last)).select(
         "study_year", *STAY_KEY, "patient_id", (F.col("label") == 1.0).alias("readmitted"), "risk",
