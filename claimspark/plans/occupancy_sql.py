@@ -135,3 +135,21 @@ ranked AS (
 )
 SELECT facility_id, unit_type, peak_rank, day, rate, patients, beds FROM ranked WHERE peak_rank <= 5
 """
+
+OCCUPANCY_ZERO_FILLED_SQL = _daily_with(2018, 2023) + """,
+declared AS (
+  SELECT b.year, b.facility_id, b.unit_type, b.beds, c.day
+  FROM beds b JOIN calendar c ON year(c.day) = b.year
+  WHERE b.year BETWEEN 2018 AND 2023
+),
+filled AS (
+  SELECT COALESCE(d.day, c.day) AS day, COALESCE(d.facility_id, c.facility_id) AS facility_id,
+         COALESCE(d.unit_type, c.unit_type) AS unit_type, CAST(COALESCE(c.patients, 0) AS BIGINT) AS patients,
+         d.beds
+  FROM declared d FULL JOIN census c
+    ON d.day = c.day AND d.facility_id = c.facility_id AND d.unit_type = c.unit_type
+)
+SELECT day, facility_id, unit_type, patients, beds,
+       CASE WHEN beds <> 0 THEN CAST(patients AS DOUBLE) / beds END AS rate
+FROM filled
+"""
