@@ -120,3 +120,28 @@ def test_validation_rerun_gives_same_tables(spark, sf001):
 def test_matches_reference_sql(spark, request, module, job, sql_module, sql, folder):
     path = request.getfixturevalue(folder)
     assert_same(getattr(module, job)(spark, path), getattr(sql_module, sql), path)
+
+
+def test_split_episodes_equal_one_window_per_patient(spark, odd):
+    links = E.Tables(spark, odd).stay_links
+    a = sorted(map(tuple, E.care_episodes(links, split=True, chunks=7).collect()), key=str)
+    b = sorted(map(tuple, E.care_episodes(links, split=False).collect()), key=str)
+    assert a == b
+
+
+def test_split_episodes_with_one_hot_patient(spark):
+    # Made-up links: one patient holds most stays, in chains and gaps that cross chunk boundaries.
+    import datetime as dt
+
+    rows = []
+    for i in range(3000):
+        start = dt.datetime(2020, 1, 1) + dt.timedelta(days=(i // 3) * 5 + (i % 3))
+        rows.append((2020, "350000001", f"{i:010d}", "HOT", start, start + dt.timedelta(days=i % 4)))
+    for i in range(300):
+        start = dt.datetime(2021, 1, 1) + dt.timedelta(days=i * 2)
+        rows.append((2021, "350000002", f"{i:010d}", f"P{i % 7}", start, start + dt.timedelta(days=1)))
+    links = spark.createDataFrame(rows, "year int, facility_id string, stay_id string, patient_id string, "
+                                        "admitted timestamp_ntz, discharged timestamp_ntz")
+    a = sorted(map(tuple, E.care_episodes(links, split=True, chunks=16).collect()), key=str)
+    b = sorted(map(tuple, E.care_episodes(links, split=False).collect()), key=str)
+    assert a == b and sum(r[-1] for r in a) == len(rows)
