@@ -31,6 +31,7 @@ from claimspark.functions import predicates as P
 from claimspark.functions.dates import whole_days
 from claimspark.operators.joins import broadcast_bounded
 from claimspark.operators.storage import read_written, result_path, write_partitions
+from claimspark.operators.timeline import ordered_neighbors
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -214,6 +215,7 @@ class CohortRules:
     transfer_gap_test: bool = True       # a gap after of 0 or less also means a transfer
     days: int = 30                       # longest gap counted as a readmission
     prior_year: bool = False             # also load year N-1, so the washout sees December stays
+    split_patients: bool = False         # cut long patient timelines into range chunks (see below)
 
 
 SURGICAL = CohortRules()
@@ -249,6 +251,33 @@ def with_gaps(df: DataFrame) -> DataFrame:
     )
 
 
+def _per_patient(df: DataFrame, values: dict[str, Column], split: bool) -> DataFrame:
+    """Add per-patient aggregates: a window per patient, or with ``split`` an aggregate joined back.
+
+    The joined-back aggregate can be split by adaptive skew-join handling when
+    one patient holds many rows; a window cannot.
+    """
+    if not split:
+        pw = _patient_window()
+        return df.withColumns({name: expr.over(pw) for name, expr in values.items()})
+    totals = df.groupBy(*PATIENT).agg(*[expr.alias(name) for name, expr in values.items()])
+    return df.join(totals, PATIENT)
+
+
+def _gaps(staged: DataFrame, split: bool) -> DataFrame:
+    """``seq``, ``gap_before``, ``gap_after`` and ``_prev_stay_year`` along each patient's timeline."""
+    if not split:
+        return with_gaps(staged).withColumn("_prev_stay_year", F.lag("year").over(_timeline_window()))
+    df = ordered_neighbors(staged, PATIENT, timeline_order(), lag_cols=["discharged", "year"],
+                           lead_cols=["admitted"])
+    return df.select(
+        *staged.columns, "seq",
+        whole_days(F.col("prev_discharged"), F.col("admitted")).alias("gap_before"),
+        whole_days(F.col("discharged"), F.col("next_admitted")).alias("gap_after"),
+        F.col("prev_year").alias("_prev_stay_year"),
+    )
+
+
 def stay_rule_flags(df: DataFrame) -> DataFrame:
     """Per-stay exclusion rules: palliative, abroad or unknown residence, minor or missing age."""
     return df.withColumns({
@@ -283,32 +312,35 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
     if not rules.exclude_patient:
         staged = staged.where(~rule_hit)
 
-    df = with_gaps(staged)
-    pw, tw = _patient_window(), _timeline_window()
+    split = rules.split_patients
+    df = _gaps(staged, split)
     in_year = F.col("year") == F.col("study_year")
     next_year = F.col("year") == F.col("study_year") + 1
 
+    values = {"_first_next": F.min(F.when(next_year, F.col("seq")))}
     if rules.exclude_patient:
-        df = df.withColumns({
-            "palliative": F.coalesce(F.bool_or(in_year & F.col("palliative_stay")).over(pw), F.lit(False)),
-            "abroad": F.coalesce(F.bool_or(in_year & F.col("abroad_stay")).over(pw), F.lit(False)),
-            "minor": F.coalesce(F.bool_or(in_year & F.col("minor_stay")).over(pw), F.lit(False)),
+        values.update({
+            "palliative": F.bool_or(in_year & F.col("palliative_stay")),
+            "abroad": F.bool_or(in_year & F.col("abroad_stay")),
+            "minor": F.bool_or(in_year & F.col("minor_stay")),
         })
+    df = _per_patient(df, values, split)
+    if rules.exclude_patient:
+        df = df.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("palliative", "abroad", "minor")})
         df = df.withColumn("excluded", F.col("palliative") | F.col("abroad") | F.col("minor"))
     else:
         df = df.withColumns({c: F.lit(False) for c in ("palliative", "abroad", "minor", "excluded")})
 
     # First next-year stay of the patient, kept as a possible readmission after a year-N stay.
-    first_next = F.min(F.when(next_year, F.col("seq"))).over(pw)
     df = df.withColumn(
         "spillover",
         next_year
-        & (F.col("seq") == first_next)
+        & (F.col("seq") == F.col("_first_next"))
         & P.is_true(F.col("gap_before").between(1, rules.days))
         & P.equals("entry_mode", P.HOME)
-        & P.is_true(F.lag("year").over(tw) == F.col("study_year"))
+        & P.is_true(F.col("_prev_stay_year") == F.col("study_year"))
         & ~rule_hit,
-    )
+    ).drop("_first_next", "_prev_stay_year")
 
     kind_ok = P.is_surgical("ghm") if rules.surgical_index else ~P.is_surgical("ghm")
     transfer = P.in_values("exit_mode", P.TRANSFER_EXIT_MODES)
@@ -324,18 +356,19 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
         & ~P.is_true(F.col("gap_before") <= rules.days)
         & ~transfer,
     )
+    df = _per_patient(df, {"_has_index": F.bool_or("is_index")}, split)
     df = df.withColumn(
         "is_readmission",
         (in_year | F.col("spillover"))
-        & P.is_true(F.bool_or("is_index").over(pw))
+        & P.is_true(F.col("_has_index"))
         & ~F.col("excluded")
         & (F.col("seq") > 1)
         & P.equals("entry_mode", P.HOME),
-    )
+    ).drop("_has_index")
     return df
 
 
-def with_pairs(tl: DataFrame, days: int = 30) -> DataFrame:
+def with_pairs(tl: DataFrame, days: int = 30, split: bool = False) -> DataFrame:
     """Keep index and readmission candidates, recompute gaps, and mark pairs and the cohort.
 
     Adds ``gap`` (days since the previous kept stay), ``pair_readmission``
@@ -345,23 +378,29 @@ def with_pairs(tl: DataFrame, days: int = 30) -> DataFrame:
     pair, NULL otherwise.
     """
     kept = tl.where(F.col("is_index") | F.col("is_readmission"))
-    w = Window.partitionBy(*PATIENT).orderBy("seq")
-    pw = Window.partitionBy(*PATIENT)
-    df = kept.withColumns({
-        "gap": whole_days(F.lag("discharged").over(w), F.col("admitted")),
-        "prev_index": F.lag("is_index").over(w),
-        "prev_seq": F.lag("seq").over(w),
-        "prev_year": F.lag("year").over(w),
-        "prev_facility_id": F.lag("facility_id").over(w),
-        "prev_stay_id": F.lag("stay_id").over(w),
-    })
+    if split:
+        lagged = ordered_neighbors(kept, PATIENT, [F.col("seq")], seq="_kept_seq",
+                                   lag_cols=["discharged", "is_index", "seq", "year", "facility_id", "stay_id"])
+        df = lagged.withColumnRenamed("prev_is_index", "prev_index").drop("_kept_seq")
+        df = df.withColumn("gap", whole_days(F.col("prev_discharged"), F.col("admitted"))).drop("prev_discharged")
+    else:
+        w = Window.partitionBy(*PATIENT).orderBy("seq")
+        df = kept.withColumns({
+            "gap": whole_days(F.lag("discharged").over(w), F.col("admitted")),
+            "prev_index": F.lag("is_index").over(w),
+            "prev_seq": F.lag("seq").over(w),
+            "prev_year": F.lag("year").over(w),
+            "prev_facility_id": F.lag("facility_id").over(w),
+            "prev_stay_id": F.lag("stay_id").over(w),
+        })
     df = df.withColumn(
         "pair_readmission",
         F.col("is_readmission") & P.is_true(F.col("prev_index")) & P.is_true(F.col("gap").between(1, days)),
     )
-    first_pair = F.min(F.when(F.col("pair_readmission"), F.col("prev_seq"))).over(pw)
-    first_index = F.min(F.when(F.col("is_index"), F.col("seq"))).over(pw)
-    df = df.withColumns({"_first_pair": first_pair, "_first_index": first_index})
+    df = _per_patient(df, {
+        "_first_pair": F.min(F.when(F.col("pair_readmission"), F.col("prev_seq"))),
+        "_first_index": F.min(F.when(F.col("is_index"), F.col("seq"))),
+    }, split)
     couple = (
         F.when(F.col("_first_pair").isNotNull() & F.col("is_index") & (F.col("seq") == F.col("_first_pair")), 1)
         .when(F.col("_first_pair").isNotNull() & F.col("pair_readmission")
@@ -492,7 +531,7 @@ def readmission_pairs_job(spark: SparkSession, source: str, year: int = DEFAULT_
 
 def cohorts(tables: Tables, first: int, last: int, rules: CohortRules = SURGICAL) -> DataFrame:
     """Cohort rows for study years ``first..last``, with ``study_year``."""
-    return cohort(with_pairs(timeline(tables, first, last, rules), rules.days))
+    return cohort(with_pairs(timeline(tables, first, last, rules), rules.days, rules.split_patients))
 
 
 def _write_cohort(spark: SparkSession, df: DataFrame, name: str, output: str | None, first: int, last: int) -> DataFrame:

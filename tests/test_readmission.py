@@ -145,3 +145,35 @@ def test_all_years_equal_single_years(spark, sf001):
 def test_matches_reference_sql(spark, request, job, sql, folder):
     path = request.getfixturevalue(folder)
     assert_same(getattr(R, job)(spark, path), getattr(Q, sql), path)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_split_patients_equal_one_window(spark, request, folder):
+    from dataclasses import replace
+
+    from claimspark.sources.tables import Tables
+
+    tables = Tables(spark, request.getfixturevalue(folder))
+    for rules in (R.SURGICAL, R.MEDICAL):
+        plain = R.cohorts(tables, 2017, 2023, rules)
+        split = R.cohorts(tables, 2017, 2023, replace(rules, split_patients=True))
+        assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_split_patients_with_one_hot_patient(spark):
+    # A made-up patient with a long run of surgery and readmissions, beside the worked cases.
+    from dataclasses import replace
+
+    from claimspark.sources.tables import Tables
+
+    many = {"HOT": []}
+    for i in range(400):
+        day_of_year = 1 + (i * 9) % 360
+        start = f"2012-{1 + (day_of_year - 1) // 30:02d}-{1 + (day_of_year - 1) % 28:02d}"
+        ghm = SURGICAL if i % 3 else MEDICAL
+        many["HOT"].append((ghm, start, start, {}))
+    folder = write_tables(spark, tempfile.mkdtemp(prefix="hot-patient-"), _stays({**CASES, **many}))
+    tables = Tables(spark, folder)
+    plain = R.cohorts(tables, 2012, 2012)
+    split = R.cohorts(tables, 2012, 2012, replace(R.SURGICAL, split_patients=True))
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
