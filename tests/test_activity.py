@@ -7,7 +7,7 @@ import tempfile
 import duckdb
 import pytest
 from builders import ts, write_tables
-from oracle import assert_same
+from sql_check import assert_same
 
 from claimspark.plans import activity as A
 from claimspark.plans import activity_sql as AQ

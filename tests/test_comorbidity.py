@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 from builders import day, write_tables
-from oracle import assert_same
+from sql_check import assert_same
 from pyspark.sql import functions as F
 
 from claimspark.plans import comorbidity as K

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 from builders import ts, write_tables
-from oracle import assert_same
+from sql_check import assert_same
 
 from claimspark.plans import readmission as R
 from claimspark.plans import readmission_sql as Q

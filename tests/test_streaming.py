@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from oracle import assert_same
+from sql_check import assert_same
 from pyspark.sql import functions as F
 
 from claimspark.plans import occupancy_sql, quality_sql
