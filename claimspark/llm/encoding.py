@@ -3,7 +3,8 @@
 The tokenizers treated here never join what a lone space separates. Texts are
 therefore cut at spaces, and the ids of a piece are remembered: natural text
 repeats most of its words, so looking pieces up is many times faster than
-encoding texts whole, with the same ids.
+encoding texts whole, with the same ids. In simple texts punctuation is cut off
+as well, so that a word is one piece wherever it stands.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ import regex
 from tokenizers import Tokenizer
 
 # Pieces remembered by one worker; beyond it the memory starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 600_000
 # Pieces in which normalisation is lower-casing at most, and no special token can hide.
 _PLAIN = re.compile(r"[ ]?[!-;=-~\xc0-\xff]+")
 # White space that Python splits at, but tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
+# Texts of Latin letters, digits and punctuation, without the apostrophes that make parts of their own.
+_SIMPLE = re.compile(r"[\t-\r !-&(-^`-~\xc0-\xd6\xd8-\xf6\xf8-\xff]*")
+_PUNCTUATION = re.compile(r"[!-&(-/:-@\[-^`{-~]+")
+_AFTER_WORD = re.compile(r"(?<=[0-9A-Za-z\xc0-\xff])[!-&(-/:-@\[-^`{-~]+")
+_NO_SPACE = "\ue000"  # stands before a piece that no space precedes
 _DOUBLE_WHITE = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -48,6 +54,7 @@ def byte_characters() -> list[str]:
 
 
 _BYTE_CHARACTERS = dict(enumerate(byte_characters()))
+_SHOWN_SPACE = _BYTE_CHARACTERS[0x20]
 
 
 def shown(text: str) -> str:
@@ -83,18 +90,27 @@ class Pieces:
         tokenize = self.tokenizer.model.tokenize
         return [[t.id for t in tokenize(part)] for part in parts]
 
+    def _parts(self, piece: str) -> list[str] | None:
+        """What the tokenizer encodes of a piece, in byte-level characters; None if that takes the whole tokenizer."""
+        if piece.isascii() and piece.isalpha():
+            return [piece.lower()] if self.drops_space else [_SHOWN_SPACE + piece]
+        text = self._text(piece)
+        if not _PLAIN.fullmatch(text):
+            return None
+        return [shown(part) for part in self.pattern.findall(text.lower() if self.drops_space else text)]
+
+    def _text(self, piece: str) -> str:
+        """The text that a piece stands for."""
+        return piece if self.drops_space else piece[1:] if piece[:1] == _NO_SPACE else " " + piece
+
     def _learn(self, pieces: list[str]) -> None:
-        parts, counts, odd = [], [], {}
-        for i, piece in enumerate(pieces):
-            if _PLAIN.fullmatch(piece):
-                found = self.pattern.findall(piece.lower() if self.drops_space else piece)
-                parts += found
-                counts.append(len(found))
-            else:
-                odd[i] = self.tokenizer.encode(piece, add_special_tokens=False).ids
-                counts.append(0)
-        encoded = iter(self.encode_parts([shown(part) for part in parts]))
-        ids = [odd[i] if i in odd else [t for part in itertools.islice(encoded, n) for t in part] for i, n in enumerate(counts)]
+        cut = [self._parts(piece) for piece in pieces]
+        encoded = iter(self.encode_parts([part for parts in cut if parts for part in parts]))
+        ids = [
+            self.tokenizer.encode(self._text(piece), add_special_tokens=False).ids if parts is None
+            else next(encoded) if len(parts) == 1 else [t for _ in parts for t in next(encoded)]
+            for piece, parts in zip(pieces, cut)
+        ]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.slots.update(zip(pieces, itertools.count(len(self.slots))))
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
@@ -102,12 +118,19 @@ class Pieces:
         self.ids = np.r_[self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths.sum()))]
 
     def _cut(self, text: str) -> list[str]:
+        """The pieces of a text. Where space counts, each follows a space unless it begins with a mark."""
+        simple = _SIMPLE.fullmatch(text) and "<|" not in text
         if self.drops_space:
+            if simple:
+                return _PUNCTUATION.sub(r" \g<0> ", text.lower()).split()
             return text.split() if not _SEPARATORS.search(text) else [p for p in _WHITE.split(text) if p]
         if not text:
             return []
-        first, *rest = text.split(" ") if not _DOUBLE_WHITE.search(text) else _LONE_SPACE.split(text)
-        return [*([first] if first else []), *(" " + piece for piece in rest)]
+        if _DOUBLE_WHITE.search(text):
+            first, *rest = _LONE_SPACE.split(text)
+        else:
+            first, *rest = (_AFTER_WORD.sub(rf" {_NO_SPACE}\g<0>", text) if simple else text).split(" ")
+        return [_NO_SPACE + first, *rest] if first else rest
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of each."""
