@@ -14,9 +14,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type, in either direction; rows
     with a null end are ignored. Each round, every node looks at its
     neighbours' labels, each group of nodes with one label takes the smallest
-    label that any of its members saw, and labels then jump to their label's
-    label. Groups at least pair up, so long chains need a number of rounds that
-    grows with the logarithm of their length. Labels are checkpointed every
+    label that any of its members saw, and a move to a label that itself moves
+    is followed to its end. Groups at least pair up, so long chains need a
+    number of rounds that grows with the logarithm of their length. Labels are checkpointed every
     round; the loop ends when no label changes.
     """
     a, b = links.columns
@@ -39,7 +39,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         moves = cut_lineage(moves)
         if moves.where(F.col("next") != F.col("component")).isEmpty():
             return labels
-        # A label moves to a label that may itself have moved.
-        further = moves.select(F.col("component").alias("next"), F.col("next").alias("further"))
-        jumps = moves.join(further, "next", "left").select("component", F.coalesce("further", "next").alias("next"))
-        labels = cut_lineage(labels.join(jumps, "component").select("node", F.col("next").alias("component")))
+        # A label moves to a label that may itself move: follow all moves to their end, twice as far each time.
+        while True:
+            further = moves.select(F.col("component").alias("next"), F.col("next").alias("further"))
+            jumps = moves.join(further, "next", "left").select(
+                "component", F.coalesce("further", "next").alias("next"), (F.col("further") != F.col("next")).alias("moved")
+            )
+            jumps = cut_lineage(jumps)
+            moves = jumps.drop("moved")
+            if jumps.where("moved").isEmpty():
+                break
+        labels = cut_lineage(labels.join(moves, "component").select("node", F.col("next").alias("component")))

@@ -47,8 +47,9 @@ def prefix_free(code_list: DataFrame) -> DataFrame:
     """
     listed = code_list.select("condition", "code").distinct()
     proper = (
-        listed.withColumn("_len", F.explode(F.sequence(F.lit(1), F.length("code") - 1)))
-        .where(F.col("_len") >= 1)
+        # A code of one character has no shorter one; a sequence down from 1 to 0 would list it as its own.
+        listed.where(F.length("code") > 1)
+        .withColumn("_len", F.explode(F.sequence(F.lit(1), F.length("code") - 1)))
         .select("condition", "code", F.substring("code", 1, F.col("_len")).alias("_prefix"))
     )
     shadowed = proper.join(

@@ -1,51 +1,76 @@
 """Result tables: where they live and how they are written.
 
-Results are Parquet tables under a shared folder. Yearly results are written
-with dynamic partition overwrite, so a rerun (or a resumed run after a stop)
-replaces exactly the partitions it computes and never duplicates rows; a job
-killed mid-write leaves the previous partitions in place because files are
-committed only when the write job commits.
+Results are Parquet tables under a shared folder, one set per extract they were
+computed from. Yearly results are written with dynamic partition overwrite, so a
+rerun (or a resumed run after a stop) replaces exactly the years it computes,
+those that have become empty included, and never duplicates rows; a job killed
+mid-write leaves the previous partitions in place because files are committed
+only when the write job commits.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediates and results.
 
-    This is the folder named by ``spark.checkpoint.dir``; when the session sets
-    none, the session's warehouse folder (where managed tables live) is used.
-    A machine-local temporary folder is never used.
+    This is the folder named by ``spark.checkpoint.dir``. When the session sets
+    none, it is a folder on the cluster's default file system; only where that
+    is the local one, as in local mode, the session's warehouse folder is used.
     """
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        if default.startswith("file:"):
+            folder = spark.conf.get("spark.sql.warehouse.dir")
+        else:
+            folder = f"{default.rstrip('/')}/user/{spark.sparkContext.sparkUser()}/claimspark"
     return folder.rstrip("/")
 
 
-def result_path(spark: SparkSession, name: str, output: str | None = None) -> str:
-    """``output`` when given, else ``<shared folder>/tables/<name>``."""
-    return output.rstrip("/") if output else f"{shared_dir(spark)}/tables/{name}"
+def result_path(spark: SparkSession, name: str, source: str, output: str | None = None) -> str:
+    """``output`` when given, else a folder for results ``name`` of the extract ``source`` in the shared folder."""
+    if output:
+        return output.rstrip("/")
+    extract = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tables/{extract}/{name}"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present."""
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present.
+
+    Rows are first brought together by partition, in evenly sized tasks, so a
+    partition gets few files.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
+def write_years(df: DataFrame, path: str, column: str, years: Sequence[int]) -> None:
+    """Write ``df`` partitioned by ``column`` and replace every one of ``years``, also those without rows now."""
+    run = uuid.uuid4().hex
+    write_partitions(df.withColumn("_run", F.lit(run)), path, [column])
+    stamp = StructType([StructField("_run", StringType()), StructField(column, IntegerType())])
+    old = read_written(df.sparkSession, path, stamp).where(
+        F.col(column).isin(list(years)) & ~F.col("_run").eqNullSafe(run)
+    )
+    for row in old.select(column).distinct().collect():
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the whole table at ``path`` with ``df``, partitioned by ``partition_by``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
@@ -61,9 +86,9 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.to(schema)
 
 
-def append_conformed(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-    """Add ``df`` to a declared-schema table; the partitions it carries are replaced."""
-    write_partitions(conform(df, schema), path, partition_by)
+def append_conformed(df: DataFrame, path: str, schema: StructType, column: str, years: Sequence[int]) -> None:
+    """Add ``df`` to a declared-schema table partitioned by ``column``, replacing ``years``."""
+    write_years(conform(df, schema), path, column, years)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -88,16 +113,6 @@ def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFram
         raise
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and continue from it.
 

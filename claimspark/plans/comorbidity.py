@@ -32,7 +32,7 @@ from claimspark.operators.joins import (
     match_exact,
     match_prefixes,
 )
-from claimspark.operators.storage import read_written, result_path, write_partitions
+from claimspark.operators.storage import read_written, result_path, write_years
 from claimspark.plans.readmission import diagnoses_long
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
@@ -396,9 +396,9 @@ def stay_comorbidity_scores_job(
     """
     t = Tables(spark, source)
     scores = stay_scores(stay_classes(_cohort_codes(t, year), t.condition_codes, exact), age_as_written)
-    path = result_path(spark, "stay_comorbidity_scores", output)
+    path = result_path(spark, "stay_comorbidity_scores", source, output)
     stamped = scores.withColumn("score_year", F.lit(year))
-    write_partitions(stamped, path, ["score_year"])
+    write_years(stamped, path, "score_year", [year])
     return read_written(spark, path, stamped.schema).where(F.col("score_year") == year).select(*scores.columns)
 
 
@@ -440,9 +440,9 @@ def patient_conditions_job(
 ) -> DataFrame:
     """Each person's classes for year N, written as that year's partition."""
     conditions = patient_conditions(Tables(spark, source), year)
-    path = result_path(spark, "patient_conditions", output)
+    path = result_path(spark, "patient_conditions", source, output)
     stamped = conditions.withColumn("condition_year", F.lit(year))
-    write_partitions(stamped, path, ["condition_year"])
+    write_years(stamped, path, "condition_year", [year])
     return read_written(spark, path, stamped.schema).where(F.col("condition_year") == year).select(
         "person_id", "condition"
     )

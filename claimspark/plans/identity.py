@@ -1,14 +1,9 @@
 """Identity components: pseudonyms linked through any chain of shared person identifiers.
 
 Persons and pseudonyms form a bipartite graph, one edge per beneficiary
-version. Components are found by iterated minimum-label propagation: every
-pseudonym takes the smallest label among its persons, every person the
-smallest label among its pseudonyms, and each person's label then jumps to its
-label's label, which halves the remaining distance along long chains. Each
-round is two aggregations and two joins over the distinct edges; the labels
-are checkpointed every round, so lineage stays short and a lost executor
-recomputes one round only. The loop stops when no label changes. Labels are
-person identifiers, so a component's final label is its smallest person.
+version. Its components come from :mod:`claimspark.operators.components`, in a
+number of rounds that grows with the logarithm of the longest chain. A
+component is named by its smallest person identifier.
 """
 
 from __future__ import annotations
@@ -16,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.operators.storage import cut_lineage
+from claimspark.operators.components import smallest_reachable
 from claimspark.sources.tables import Tables
 
-MAX_ROUNDS = 200
-
 
 def edges(beneficiaries: DataFrame) -> DataFrame:
     """Distinct (person, pseudonym) edges of the identity graph."""
@@ -31,26 +24,14 @@ def edges(beneficiaries: DataFrame) -> DataFrame:
     )
 
 
-def person_labels(graph: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def person_labels(graph: DataFrame) -> DataFrame:
     """``(person_id, label)`` where ``label`` is the smallest person of the person's component."""
-    graph = cut_lineage(graph)
-    labels = cut_lineage(graph.select("person_id").distinct().withColumn("label", F.col("person_id")))
-    for _ in range(max_rounds):
-        patient_label = graph.join(labels, "person_id").groupBy("patient_id").agg(F.min("label").alias("label"))
-        spread = graph.join(patient_label, "patient_id").groupBy("person_id").agg(F.min("label").alias("label"))
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.person_id"), "left")
-            .select(F.col("a.person_id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                    .alias("label"))
-        )
-        new = cut_lineage(jumped)
-        previous = labels.withColumnRenamed("label", "_previous")
-        changed = new.join(previous, "person_id").where(F.col("label") != F.col("_previous")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
+    # Persons sort before pseudonyms, so a component's smallest node is a person.
+    person, patient = F.concat(F.lit("0"), "person_id"), F.concat(F.lit("1"), "patient_id")
+    found = smallest_reachable(graph.select(person.alias("a"), patient.alias("b")))
+    return found.where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("person_id"), F.expr("substring(component, 2)").alias("label")
+    )
 
 
 def identity_components(beneficiaries: DataFrame) -> DataFrame:

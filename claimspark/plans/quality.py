@@ -95,7 +95,7 @@ def routed_result(spark: SparkSession, root: str, checked: DataFrame) -> DataFra
 def validate_stays_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check every stay, write the clean and quarantine tables, and return each row's outcome."""
     stays = Tables(spark, source).stays
-    root = result_path(spark, "validated_stays", output)
+    root = result_path(spark, "validated_stays", source, output)
     checked = check_stays(stays)
     route(checked, root)
     return routed_result(spark, root, checked)
@@ -104,7 +104,7 @@ def validate_stays_job(spark: SparkSession, source: str, output: str | None = No
 def validate_stay_links_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check every stay link, write the clean and quarantine tables, and return each row's outcome."""
     t = Tables(spark, source)
-    root = result_path(spark, "validated_stay_links", output)
+    root = result_path(spark, "validated_stay_links", source, output)
     checked = check_links(t.stay_links, t.stays)
     route(checked, root)
     return routed_result(spark, root, checked)

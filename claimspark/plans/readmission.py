@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from claimspark.functions import predicates as P
 from claimspark.functions.dates import whole_days
 from claimspark.operators.joins import broadcast_bounded
-from claimspark.operators.storage import read_written, result_path, write_partitions
+from claimspark.operators.storage import read_written, result_path, write_years
 from claimspark.operators.timeline import ordered_neighbors
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
@@ -515,8 +515,11 @@ def candidate_membership_job(spark: SparkSession, source: str, year: int = DEFAU
 
 
 def readmission_pairs_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR, days: int = 30) -> DataFrame:
-    """Every index candidate directly followed, among candidates, by a readmission 1-30 days later."""
-    paired = with_pairs(_single(spark, source, year, CohortRules(days=days)), days)
+    """Every index candidate directly followed, among candidates, by a readmission 1 to ``days`` days later.
+
+    Only this bound changes with ``days``; who is a candidate doesn't.
+    """
+    paired = with_pairs(_single(spark, source, year), days)
     return paired.where("pair_readmission").select(
         "patient_id",
         F.col("prev_year").alias("index_year"),
@@ -534,27 +537,31 @@ def cohorts(tables: Tables, first: int, last: int, rules: CohortRules = SURGICAL
     return cohort(with_pairs(timeline(tables, first, last, rules), rules.days, rules.split_patients))
 
 
-def _write_cohort(spark: SparkSession, df: DataFrame, name: str, output: str | None, first: int, last: int) -> DataFrame:
-    path = result_path(spark, name, output)
-    write_partitions(df, path, ["study_year"])
+def _write_cohort(
+    spark: SparkSession, df: DataFrame, name: str, source: str, output: str | None, first: int, last: int,
+) -> DataFrame:
+    path = result_path(spark, name, source, output)
+    write_years(df, path, "study_year", range(first, last + 1))
     return read_written(spark, path, df.schema).where(F.col("study_year").between(first, last))
 
 
 def surgical_readmission_cohort_job(
     spark: SparkSession, source: str, year: int = DEFAULT_YEAR, output: str | None = None,
+    rules: CohortRules = SURGICAL,
 ) -> DataFrame:
     """Write and return the surgical cohort of study year N (partition ``study_year=N``)."""
-    written = _write_cohort(spark, cohorts(Tables(spark, source), year, year), "surgical_readmission_cohort",
-                            output, year, year)
+    written = _write_cohort(spark, cohorts(Tables(spark, source), year, year, rules), "surgical_readmission_cohort",
+                            source, output, year, year)
     return written.select(*COHORT_COLUMNS)
 
 
 def medical_readmission_cohort_job(
     spark: SparkSession, source: str, year: int = DEFAULT_YEAR, output: str | None = None,
+    rules: CohortRules = MEDICAL,
 ) -> DataFrame:
     """Write and return the non-surgical variant cohort of study year N."""
-    written = _write_cohort(spark, cohorts(Tables(spark, source), year, year, MEDICAL),
-                            "medical_readmission_cohort", output, year, year)
+    written = _write_cohort(spark, cohorts(Tables(spark, source), year, year, rules),
+                            "medical_readmission_cohort", source, output, year, year)
     return written.select(*COHORT_COLUMNS)
 
 
@@ -563,7 +570,7 @@ def readmission_cohorts_all_years_job(
 ) -> DataFrame:
     """Surgical cohorts of every study year in one pass, one partition per study year."""
     written = _write_cohort(spark, cohorts(Tables(spark, source), first, last), "surgical_readmission_cohort",
-                            output, first, last)
+                            source, output, first, last)
     return written.select("study_year", "year", "facility_id", "stay_id", "patient_id", "couple", "gap")
 
 
@@ -598,7 +605,7 @@ def readmission_cohort_with_prior_year_job(
     """
     rules = CohortRules(prior_year=True)
     written = _write_cohort(spark, cohorts(Tables(spark, source), year, year, rules),
-                            "readmission_cohort_with_prior_year", output, year, year)
+                            "readmission_cohort_with_prior_year", source, output, year, year)
     return written.select(*COHORT_COLUMNS)
 
 
@@ -610,3 +617,21 @@ def readmission_rate_by_year_job(spark: SparkSession, source: str, first: int =
         F.count(F.lit(1)).alias("patients"),
         F.count_if(F.col("couple") == 1).alias("readmitted"),
     ).withColumn("rate", (F.col("readmitted") / F.col("patients")).cast("double"))
+
+
+def readmission_rates_by_window_job(
+    spark: SparkSession, source: str, first: int = 2017, last: int = 2023, windows: Sequence[int] = (7, 14, 30),
+) -> DataFrame:
+    """Share of surgical index patients readmitted within each window of days, per study year, from one timeline.
+
+    Only the bound on the gap changes with the window: who is an index patient doesn't.
+    """
+    paired = with_pairs(timeline(Tables(spark, source), first, last, SURGICAL), max(windows))
+    patients = paired.groupBy("study_year", "patient_id").agg(
+        F.bool_or(F.coalesce(F.col("couple").isin(0, 1), F.lit(False))).alias("counted"),
+        F.min(F.when(F.col("pair_readmission"), F.col("gap"))).alias("soonest"),
+    ).where("counted")
+    days = patients.withColumn("days", F.explode(F.array(*(F.lit(d) for d in windows))))
+    return days.groupBy("study_year", "days").agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if(F.col("soonest") <= F.col("days")).alias("readmitted")
+    ).withColumn("rate", (F.col("readmitted") / F.col("patients")).cast("double"))

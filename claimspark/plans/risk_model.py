@@ -1,8 +1,8 @@
 """Readmission risk: learn which surgical index stays are followed by a 30-day readmission.
 
-Training rows are the index stays (couple 0 or 1) of the surgical cohorts of
-earlier study years, all computed in one pass; the label is whether the stay
-opened the patient's first pair. Features come from the stay (age, nights,
+Training rows are all surgical index stays of earlier study years, computed in
+one pass; the label is whether a readmission directly followed the stay.
+Features use only what is known at discharge: they come from the stay (age, nights,
 case-mix category, severity and care type, exit mode), the timeline (stays
 before it, days since the previous discharge) and the index stay's comorbidity
 score and class count. A logistic regression (distributed L-BFGS in Spark ML)
@@ -35,7 +35,10 @@ NUMERIC = ["age_value", "age_missing", "nights_value", "prior_stays", "gap_value
 def index_stay_features(tables: Tables, first: int, last: int) -> DataFrame:
     """One row per surgical index stay of study years ``first..last`` with features and label."""
     paired = with_pairs(timeline(tables, first, last, SURGICAL), SURGICAL.days)
-    index_rows = paired.where(F.col("couple").isin(0, 1))
+    followed = paired.where("pair_readmission").select(
+        "study_year", *(F.col(f"prev_{c}").alias(c) for c in STAY_KEY), F.lit(True).alias("followed")
+    )
+    index_rows = paired.where("is_index").join(followed, ["study_year", *STAY_KEY], "left")
     codes = tables.associated_dx.where(F.col("year").between(first, last)).select(*STAY_KEY, "code")
     codes = codes.join(index_rows.select(*STAY_KEY).distinct(), STAY_KEY, "left_semi")
     classes = match_prefixes(codes, load_condition_codes(tables.condition_codes)).select(*STAY_KEY, "condition")
@@ -47,7 +50,7 @@ def index_stay_features(tables: Tables, first: int, last: int) -> DataFrame:
         index_rows.join(comorbidity, STAY_KEY, "left")
         .select(
             "study_year", *STAY_KEY, "patient_id",
-            (F.col("couple") == 1).cast("double").alias("label"),
+            F.col("followed").isNotNull().cast("double").alias("label"),
             F.coalesce(F.col("category"), F.lit("none")).alias("category"),
             F.coalesce(F.col("severity"), F.lit("none")).alias("severity"),
             F.coalesce(F.col("care_type"), F.lit("none")).alias("care_type"),

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from claimspark.operators.storage import result_path, write_partitions
+from claimspark.operators.storage import read_written, result_path, write_years
 from claimspark.sources.schemas import ANNUAL_TABLES
 from claimspark.sources.tables import read_table, table_path
 
@@ -50,13 +51,17 @@ def annual_tables_ingest_job(
     spark: SparkSession, source: str, first: int | None = None, last: int | None = None, output: str | None = None,
 ) -> DataFrame:
     """Write the six annual tables for years ``first..last`` (default all) and report rows per table and year."""
-    root = result_path(spark, "annual_tables", output)
+    root = result_path(spark, "annual_tables", source, output)
     reports = []
     for name in ANNUAL_TABLES:
         df = load_annual_table(spark, source, name, first, last)
-        write_partitions(df, table_path(root, name), ["year"])
         loaded = df.select("year").distinct()
-        written = spark.read.parquet(table_path(root, name)).join(F.broadcast(loaded), "year", "left_semi")
+        # A year asked for is replaced even if the extract no longer has it: without bounds, every year.
+        stored = read_written(spark, table_path(root, name), StructType([StructField("year", IntegerType())]))
+        years = {r.year for r in stored.select("year").distinct().collect()}
+        asked = [y for y in years if (first is None or y >= first) and (last is None or y <= last)]
+        write_years(df, table_path(root, name), "year", asked)
+        written = read_written(spark, table_path(root, name), df.schema).join(F.broadcast(loaded), "year", "left_semi")
         reports.append(
             written.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "year", "rows")

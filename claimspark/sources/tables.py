@@ -21,6 +21,13 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, source: str, name: str) -> str:
+    """Where a file stream finds table ``name``: its folder, or a pattern matching it if it is a single file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source, name))
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return table_path(source, name) + ("" if system.getFileStatus(path).isDirectory() else "*")
+
+
 def read_table(spark: SparkSession, source: str, name: str, *, clean_text: bool = True) -> DataFrame:
     """Read one table of ``source`` with its declared schema.
 

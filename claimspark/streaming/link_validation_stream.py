@@ -10,8 +10,6 @@ replaces its own rows: every row lands exactly once.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +18,12 @@ from pyspark.sql.types import StructType
 from claimspark.operators.storage import read_written, result_path, write_partitions
 from claimspark.plans.quality import check_links
 from claimspark.sources.schemas import SCHEMAS, STAY_KEY
-from claimspark.sources.tables import clean_columns, read_table
+from claimspark.sources.tables import clean_columns, read_table, stream_path
 from claimspark.streaming.occupancy_stream import file_stream
 
 
 def run_link_validation_stream(
     spark: SparkSession, links_dir: str, stays: DataFrame, root: str, max_files_per_trigger: int | None = None,
-    links_glob: str | None = None,
 ) -> DataFrame:
     """Validate every link file available in ``links_dir`` and return each row's outcome."""
     known = stays.select(*STAY_KEY).distinct()
@@ -40,7 +37,7 @@ def run_link_validation_stream(
         write_partitions(checked.where(F.col("reason").isNotNull()), f"{root}/quarantine", ["_batch"])
 
     query = (
-        file_stream(spark, links_dir, "stay_links", links_glob, max_files_per_trigger)
+        file_stream(spark, links_dir, "stay_links", max_files_per_trigger)
         .writeStream.foreachBatch(route)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
@@ -56,7 +53,6 @@ def run_link_validation_stream(
 
 def streaming_link_validation_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stream the stay links of an extract folder through validation into clean and quarantine tables."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    root = result_path(spark, f"streaming_link_validation/{digest}", output)
+    root = result_path(spark, "streaming_link_validation", source, output)
     stays = read_table(spark, source, "stays")
-    return run_link_validation_stream(spark, source, stays, root, links_glob="stay_links.parquet")
+    return run_link_validation_stream(spark, stream_path(spark, source, "stay_links"), stays, root)

@@ -19,8 +19,6 @@ folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -28,23 +26,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 from claimspark.operators.storage import read_written, result_path, write_partitions
 from claimspark.plans.occupancy import DAILY_SCHEMA, FIRST_YEAR, LAST_YEAR, daily_occupancy_years
 from claimspark.sources.schemas import SCHEMAS
-from claimspark.sources.tables import clean_columns, read_table
+from claimspark.sources.tables import clean_columns, read_table, stream_path
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder`` (optionally only those matching ``glob``)."""
+def file_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` arriving in ``folder``."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 
-def _tagged_stream(spark: SparkSession, links: tuple, units: tuple, max_files: int | None) -> DataFrame:
-    first = file_stream(spark, links[0], "stay_links", links[1], max_files).withColumn("_table", F.lit("stay_links"))
-    second = file_stream(spark, units[0], "unit_stays", units[1], max_files).withColumn("_table", F.lit("unit_stays"))
+def _tagged_stream(spark: SparkSession, links: str, units: str, max_files: int | None) -> DataFrame:
+    first = file_stream(spark, links, "stay_links", max_files).withColumn("_table", F.lit("stay_links"))
+    second = file_stream(spark, units, "unit_stays", max_files).withColumn("_table", F.lit("unit_stays"))
     return first.unionByName(second, allowMissingColumns=True)
 
 
@@ -74,12 +69,12 @@ class OccupancyStream:
             .where(F.col("year").between(self.first, self.last))
             .distinct()
         )
-        facilities = F.broadcast(affected.select("facility_id").distinct())
+        facilities = affected.select("facility_id").distinct()
         daily = daily_occupancy_years(
             links.join(facilities, "facility_id", "left_semi"),
             units.join(facilities, "facility_id", "left_semi"),
             self.beds, self.first, self.last,
-        ).join(F.broadcast(affected), ["year", "facility_id"], "left_semi")
+        ).join(affected, ["year", "facility_id"], "left_semi")
         write_partitions(daily.to(DAILY_SCHEMA), self.result_path, ["year", "facility_id"])
 
     def result(self) -> DataFrame:
@@ -93,7 +88,6 @@ class OccupancyStream:
 def run_occupancy_stream(
     spark: SparkSession, links_dir: str, units_dir: str, beds: DataFrame, root: str,
     first: int = FIRST_YEAR, last: int = LAST_YEAR, max_files_per_trigger: int | None = None,
-    links_glob: str | None = None, units_glob: str | None = None,
 ) -> DataFrame:
     """Process every file available in the two folders, then return the result table.
 
@@ -104,7 +98,7 @@ def run_occupancy_stream(
     """
     job = OccupancyStream(spark, beds, root, first, last)
     query = (
-        _tagged_stream(spark, (links_dir, links_glob), (units_dir, units_glob), max_files_per_trigger)
+        _tagged_stream(spark, links_dir, units_dir, max_files_per_trigger)
         .writeStream.foreachBatch(job.update)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
@@ -118,10 +112,8 @@ def streaming_bed_occupancy_job(
     spark: SparkSession, source: str, first: int = FIRST_YEAR, last: int = LAST_YEAR, output: str | None = None,
 ) -> DataFrame:
     """Stream the links and passages of an extract folder into the daily occupancy table."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    root = result_path(spark, f"streaming_bed_occupancy/{digest}", output)
+    root = result_path(spark, "streaming_bed_occupancy", source, output)
     beds = read_table(spark, source, "bed_counts")
     return run_occupancy_stream(
-        spark, source, source, beds, root, first, last,
-        links_glob="stay_links.parquet", units_glob="unit_stays.parquet",
+        spark, stream_path(spark, source, "stay_links"), stream_path(spark, source, "unit_stays"), beds, root, first, last,
     )
