@@ -5,7 +5,8 @@ Equal windows look alike inside, so each window instead names an *anchor*: of
 the marks in a fixed zone of the window, the one with the smallest fingerprint.
 Equal windows name equal anchors at equal places, and neighbouring windows
 mostly share theirs, so a document is cut into *blocks* of consecutive windows
-with one anchor. The steps are
+with one anchor. An anchor is known by the tokens around it that all windows
+naming it hold, so texts that share no more than a phrase never meet. The steps are
 
 1. each task sends, per block, the fingerprints of its anchor and of all its
    tokens, after settling copies inside the task;
@@ -115,10 +116,12 @@ def blocks_of(ids: np.ndarray, tokens: Tokens, window: Window) -> dict[str, np.n
     last = np.r_[first[1:], len(starts)] - 1
     anchor, begin, final, doc = anchor[first], starts[first], starts[last], doc[first]
     assert n == bounds[-1]
-    content = Spans(tokens.values).of(begin, final + window.length)
+    spans = Spans(tokens.values)
+    content = spans.of(begin, final + window.length)
+    around = spans.of(anchor - window.zone_start, anchor + window.length - window.zone_start - window.zone + 1)
     place = (anchor - begin).astype(np.uint64) * np.uint64(1 << 20) + (final - begin).astype(np.uint64)
     return {
-        "anchor": mix(tokens.marks[anchor]),
+        "anchor": around,
         "content": mix(content ^ mix(place)),
         "doc": ids[doc],
         "start": (begin - bounds[doc]).astype(np.int32),
