@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.llm.blocks import LOWER, Spans, Texts, byte_values, documents, mix, slices, string_bytes, words
+from claimspark.llm.blocks import LOWER, Spans, Texts, byte_values, documents, mix, ranges, slices, string_bytes, words
 
 # The fit reads about this many texts of each language, and of each text this many characters.
 SAMPLE_TEXTS = 600
@@ -30,8 +30,10 @@ HASH_BITS = 16
 SEQUENCE = 48  # words of a training sequence
 BATCH = 64
 ROUNDS = 3
-# Bytes of text whose words are labelled side by side.
-LABEL_BYTES = 4 << 20
+# Bytes of text whose words are labelled side by side, and the words of a long text that advance together.
+LABEL_BYTES = 1 << 20
+STRETCH = 64
+LISTED_WORDS = 2048
 UNKNOWN = "und"
 FOLDS = 5
 
@@ -63,39 +65,113 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return whole, (spans.every(3) >> np.uint64(64 - HASH_BITS)).astype(np.int64), inside, bounds
 
 
+def sums_before(rows: np.ndarray) -> np.ndarray:
+    """The sum of all rows before each one, and of all rows at the end. Column by column, which is much faster."""
+    out = np.zeros((rows.shape[1], len(rows) + 1))
+    for column, sums in zip(rows.T.astype(np.float64), out):
+        np.cumsum(column, out=sums[1:])
+    return out.T
+
+
 def emissions(texts: Texts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How much each word speaks for each label, and the documents' bounds in words."""
     whole, strings, inside, bounds = features(texts)
-    sums = np.zeros((len(texts.data) + 1, weights.shape[1]))
-    np.cumsum(weights[strings], axis=0, out=sums[1 : len(strings) + 1])
+    sums = sums_before(weights[strings])
+    inside = np.minimum(inside, len(strings))
     return weights[whole].sum(1) + sums[inside[:, 1]] - sums[inside[:, 0]], bounds
 
 
-def marginals(scores: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Every word's probability of each label."""
-    return forward_backward(scores, bounds, moves)[1]
+def word_emissions(parts: list[Texts], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`emissions`, for several sets of texts. Each distinct word is looked at once."""
+    found, names, before = [], [], 0
+    for part in parts:
+        data = LOWER[part.data]
+        starts, ends, bounds = words(part)
+        names.append(Spans(byte_values(data)).of(starts, ends))
+        found.append((data, starts + before, ends - starts, np.diff(bounds)))
+        before += len(data)
+    data, starts, lengths, sizes = (np.concatenate(column) for column in zip(*found))
+    _, first, place = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+    starts, lengths = starts[first], lengths[first]
+    scores = np.empty((len(starts), weights.shape[1]))
+    # The distinct words as short texts, a space after each word: small arrays stay in the processor's cache.
+    for low in range(0, len(starts), LISTED_WORDS):
+        start, length = starts[low : low + LISTED_WORDS], lengths[low : low + LISTED_WORDS]
+        listed = np.full(int(length.sum()) + len(length), 0x20, np.uint8)
+        listed[ranges(np.cumsum(length + 1) - length - 1, length)] = data[ranges(start, length)]
+        scores[low : low + LISTED_WORDS], _ = emissions(Texts(np.zeros(1, np.int64), listed, np.array([0, len(listed)])), weights)
+    return scores[place], np.r_[0, np.cumsum(sizes)]
+
+
+def _side_by_side(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Sequences ordered from the longest on, where each starts, and how many still run at every step."""
+    lengths = np.diff(bounds)
+    order = np.argsort(-lengths, kind="stable")
+    steps = np.arange(1, int(lengths.max(initial=0)) + 1)
+    return order, bounds[:-1][order], np.searchsorted(-lengths[order], -steps, "right").tolist()
+
+
+def _likely(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores - scores.max(1, keepdims=True)) if len(scores) else scores
 
 
-def forward_backward(scores: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's probability of each label, given the words up to it, and given its whole document.
+def _passages(scores: np.ndarray, bounds: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """For each stretch of words, how the labels before its first word carry over to its last word."""
+    likely, (order, start, running) = _likely(scores), _side_by_side(bounds)
+    kinds = len(step)
+    carried = np.tile(np.eye(kinds), (len(start), 1, 1))
+    for t, n in enumerate(running):
+        now = (carried[:n].reshape(-1, kinds) @ step).reshape(-1, kinds, kinds) if t else carried[:n]
+        now = now * likely[start[:n] + t][:, None, :]
+        carried[:n] = now / now.max((1, 2), keepdims=True)
+    out = np.empty_like(carried)
+    out[order] = carried
+    return out
 
-    Documents advance side by side, the longest first, so that those still
-    running are always the first ones.
+
+def marginals(scores: np.ndarray, bounds: np.ndarray, moves: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
+    """Every word's probability of each label, given its whole document.
+
+    Long documents are cut into stretches that advance side by side. What a
+    stretch makes of the labels before it is one small matrix; these link the
+    stretches of a document, so the result is that of the uncut document.
     """
-    likely = np.exp(scores - scores.max(1, keepdims=True)) if len(scores) else scores
-    lengths = np.diff(bounds)
-    order = np.argsort(-lengths, kind="stable")
-    start, lengths = bounds[:-1][order], lengths[order]
-    running = np.searchsorted(-lengths, -np.arange(1, int(lengths.max(initial=0)) + 1), "right")
+    parts = -(-np.diff(bounds) // stretch)
+    cuts = np.r_[np.repeat(bounds[:-1], parts) + ranges(np.zeros_like(parts), parts) * stretch, bounds[-1]]
+    enter, leave = np.ones((len(cuts) - 1, len(moves))), np.ones((len(cuts) - 1, len(moves)))
+    if parts.max(initial=0) > 1:
+        step = np.exp(moves)
+        across = _passages(scores, cuts, step)
+        _, lead, running = _side_by_side(np.r_[0, np.cumsum(parts)])
+        for i in range(1, len(running)):
+            at = lead[: running[i]] + i
+            ahead = np.einsum("nj,njk->nk", enter[at - 1], across[at - 1]) @ step
+            enter[at] = ahead / ahead.sum(1, keepdims=True)
+        for i in range(len(running) - 1, 0, -1):
+            at = lead[: running[i]] + i
+            back = np.einsum("njk,nk->nj", across[at], leave[at]) @ step.T
+            leave[at - 1] = back / back.sum(1, keepdims=True)
+    return forward_backward(scores, cuts, moves, enter, leave)[1]
+
+
+def forward_backward(
+    scores: np.ndarray, bounds: np.ndarray, moves: np.ndarray, enter: np.ndarray | None = None, leave: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's probability of each label, given the words up to it, and given its whole sequence.
+
+    Sequences advance side by side. ``enter`` and ``leave`` tell how much the
+    words before and after each sequence speak for the labels at its ends.
+    """
+    likely, (order, start, running) = _likely(scores), _side_by_side(bounds)
     step, past = np.exp(moves), np.empty_like(likely)
-    forward = np.ones((len(start), len(moves)))
-    for t, n in enumerate(running.tolist()):
+    forward = np.ones((len(start), len(moves))) if enter is None else enter[order]
+    for t, n in enumerate(running):
         at = start[:n] + t
         forward = (forward[:n] @ step if t else forward[:n]) * likely[at]
         forward /= forward.sum(1, keepdims=True)
         past[at] = forward
     out = np.empty_like(past)
-    ahead = np.ones((len(start), len(moves)))
+    ahead = np.ones((len(start), len(moves))) if leave is None else leave[order]
     for t in range(len(running) - 1, -1, -1):
         n = running[t]
         at = start[:n] + t
@@ -156,15 +232,16 @@ def fit_field(texts: list[str], labels: list[str], seed: int = 7) -> Field:
 
 def labelled_sample(docs: DataFrame) -> list[tuple[str, str]]:
     """About ``SAMPLE_TEXTS`` texts of each language, chosen by a hash of their ids, outside the held-out fold."""
-    usable = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text").where(
-        F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}")
+    labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text").where(
+        F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
     )
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
+    # Counting leaves the texts unread.
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("lang") == row["lang"], SAMPLE_TEXTS / row["count"]).otherwise(share)
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    picked = usable.where(chance < share).orderBy("doc_id").limit(2 * SAMPLE_TEXTS * max(1, len(counts)))
+    picked = labelled.where((chance < share) & F.col("text").rlike(r"\p{L}")).orderBy("doc_id").limit(2 * SAMPLE_TEXTS * max(1, len(counts)))
     return [tuple(r) for r in picked.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS)).collect()]
 
 
@@ -181,12 +258,9 @@ def languages(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def label(parts: list[Texts], field: Field) -> pa.RecordBatch:
-        found = [emissions(part, field.weights) for part in parts]
-        scores = np.concatenate([s for s, _ in found])
-        sizes = np.concatenate([np.diff(b) for _, b in found])
-        bounds = np.r_[0, np.cumsum(sizes)]
-        sums = np.zeros((len(scores) + 1, len(field.labels)))
-        np.cumsum(marginals(scores, bounds, field.moves), axis=0, out=sums[1:])
+        scores, bounds = word_emissions(parts, field.weights)
+        sizes = np.diff(bounds)
+        sums = sums_before(marginals(scores, bounds, field.moves))
         mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(sizes, 1)[:, None]
         best = mean.argmax(1)
         letter = np.array([bool(_LETTER.search(p.text(i).decode("utf-8", "replace"))) for p in parts for i in range(len(p.ids))])

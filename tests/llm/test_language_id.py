@@ -23,6 +23,8 @@ def test_probabilities_equal_a_sum_over_all_labellings():
             expected[np.arange(a, b), path] += weight
     expected /= expected.sum(1, keepdims=True)
     assert np.allclose(marginals(scores, bounds, moves), expected)
+    for stretch in (1, 2, 3):
+        assert np.allclose(marginals(scores, bounds, moves, stretch), expected)
 
 
 def test_held_out_texts_are_labelled_well(spark, sf001):
