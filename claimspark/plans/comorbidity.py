@@ -470,6 +470,16 @@ def score_band(score: Column) -> Column:
     return expr
 
 
+def with_score_band(index_rows: DataFrame, t: Tables, year: int) -> DataFrame:
+    """Add ``band``, the score band of each stay's associated diagnoses, without age points or hierarchy."""
+    codes = t.associated_dx.where(F.col("year") == year).select(*STAY_KEY, "code").join(
+        index_rows.select(*STAY_KEY), STAY_KEY, "left_semi"
+    )
+    classes = match_prefixes(codes, load_condition_codes(t.condition_codes)).select(*STAY_KEY, "condition").distinct()
+    scores = classes.groupBy(*STAY_KEY).agg(F.sum(weight_of(F.col("condition"))).alias("score"))
+    return index_rows.join(scores, STAY_KEY, "left").withColumn("band", score_band(F.coalesce("score", F.lit(0)))).drop("score")
+
+
 def readmission_by_comorbidity_job(spark: SparkSession, source: str, year: int = 2019) -> DataFrame:
     """Readmitted share of surgical index patients by comorbidity score band of their index stay.
 
@@ -480,12 +490,7 @@ def readmission_by_comorbidity_job(spark: SparkSession, source: str, year: int =
 
     t = Tables(spark, source)
     index_rows = cohorts(t, year, year).where(F.col("couple").isin(0, 1)).select(*STAY_KEY, "couple")
-    codes = t.associated_dx.where(F.col("year") == year).select(*STAY_KEY, "code").join(
-        index_rows.select(*STAY_KEY), STAY_KEY, "left_semi"
-    )
-    classes = match_prefixes(codes, load_condition_codes(t.condition_codes)).select(*STAY_KEY, "condition").distinct()
-    scores = classes.groupBy(*STAY_KEY).agg(F.sum(weight_of(F.col("condition"))).alias("score"))
-    banded = index_rows.join(scores, STAY_KEY, "left").withColumn("band", score_band(F.coalesce("score", F.lit(0))))
+    banded = with_score_band(index_rows, t, year)
     return banded.groupBy("band").agg(
         F.count(F.lit(1)).alias("patients"), F.count_if(F.col("couple") == 1).alias("readmitted"),
     ).withColumn("rate", (F.col("readmitted") / F.col("patients")).cast("double"))

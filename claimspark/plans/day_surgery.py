@@ -47,10 +47,12 @@ def _years(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
 
 def surgical_stays(
     stays: DataFrame, links: DataFrame, units: DataFrame, registry: DataFrame,
-    years: Sequence[int] | None = None, surgical_as_written: bool = False,
+    years: Sequence[int] | None = None, surgical_as_written: bool = False, carry: Sequence[str] = (),
 ) -> DataFrame:
     """Surgical stays at registered facilities, with their reporting site and same-day flag.
 
+    ``carry`` names further columns of the stays and their links to keep.
+
     ``surgical_as_written`` applies the original surgical test (a 'C' anywhere
     in the group) instead of care type 'C' in character 3.
     """
@@ -59,9 +61,10 @@ def surgical_stays(
     st = (
         _years(stays, years).where(P.is_surgical("ghm", surgical_as_written))
         .join(registered, ["year", "facility_id"], "left_semi")
-        .select(*STAY_KEY)
+        .select(*STAY_KEY, *(c for c in carry if c in stays.columns))
     )
-    ln = _years(links, years).select(*STAY_KEY, "admitted", "discharged")
+    linked = [c for c in carry if c not in stays.columns and c not in ("admitted", "discharged")]
+    ln = _years(links, years).select(*STAY_KEY, "admitted", "discharged", *linked)
     order = F.coalesce("um_order", "rum_order")
     first_site = (
         _years(units, years)
@@ -78,7 +81,7 @@ def surgical_stays(
         .select(
             *STAY_KEY, "site_id",
             F.when(F.col("_blocked"), F.col("site_id")).otherwise(F.col("facility_id")).alias("facility"),
-            P.is_true(F.col("admitted") == F.col("discharged")).alias("same_day"),
+            P.is_true(F.col("admitted") == F.col("discharged")).alias("same_day"), *carry,
         )
     )
 

@@ -101,14 +101,47 @@ def _typed_codes(df: DataFrame, columns: dict[int, str], types: Sequence[int]) -
     return df.select(*STAY_KEY, F.explode(pairs).alias("_d")).select(*STAY_KEY, "_d.dx_type", "_d.code")
 
 
+def palliative_marks(units: DataFrame, associated: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """Per stay with a palliative-care code, where it was coded: the few rows left by filters on the scans.
+
+    ``_palliative_other`` marks an associated diagnosis; ``_palliative_units``
+    holds the lowest and highest order number of the units coding it, and
+    whether one has no number.
+    """
+    order = F.coalesce("um_order", "rum_order")
+    coded = F.col("principal_dx").startswith(P.PALLIATIVE_CODE_PREFIX) | F.col("related_dx").startswith(P.PALLIATIVE_CODE_PREFIX)
+    found = _year_filter(units, years).where(coded).select(*STAY_KEY, F.lit(False).alias("_other"), order.alias("_order"))
+    other = _year_filter(associated, years).where(F.col("code").startswith(P.PALLIATIVE_CODE_PREFIX)).select(
+        *STAY_KEY, F.lit(True).alias("_other"), F.lit(None).cast("int").alias("_order")
+    )
+    return found.unionByName(other).groupBy(*STAY_KEY).agg(
+        F.bool_or("_other").alias("_palliative_other"),
+        F.struct(
+            F.min("_order").alias("low"), F.max("_order").alias("high"),
+            F.bool_or(~F.col("_other") & F.col("_order").isNull()).alias("unnumbered"),
+        ).alias("_palliative_units"),
+    )
+
+
+def has_palliative_code() -> Column:
+    """An associated diagnosis, or one of a unit other than that of ``principal_unit``, is palliative care."""
+    principal = F.substring("principal_unit", 1, 2).try_cast("int")
+    units = F.col("_palliative_units")
+    elsewhere = F.when(principal.isNull(), units.low.isNotNull()).otherwise(
+        P.is_true(units.unnumbered) | P.is_true(units.low != principal) | P.is_true(units.high != principal)
+    )
+    return P.is_true(F.col("_palliative_other")) | P.is_true(elsewhere)
+
+
 def palliative_stays(
     stays: DataFrame, units: DataFrame, associated: DataFrame, registry: DataFrame,
     years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Stays with a palliative-care code among unit and associated diagnoses (types 3-5)."""
+    """Stays with a palliative-care code among unit and associated diagnoses."""
     return (
-        diagnoses_long(stays, units, associated, registry, years, types=(3, 4, 5))
-        .where(F.col("code").startswith(P.PALLIATIVE_CODE_PREFIX))
+        _year_filter(stays, years).join(blocked_facilities(registry), "facility_id", "left_anti")
+        .join(palliative_marks(units, associated, years), STAY_KEY)
+        .where(has_palliative_code())
         .select(*STAY_KEY)
         .distinct()
     )
@@ -143,8 +176,12 @@ def _study_year_rows(stays: DataFrame, first: int, last: int, prior_year: bool =
 def linked_stays_years(
     stays: DataFrame, links: DataFrame, versions: DataFrame, registry: DataFrame,
     first: int, last: int, link_flags: Sequence[str] = P.READMISSION_LINK_FLAGS, prior_year: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Linked, regrouped and filtered stays for study years ``first..last``, stamped ``study_year``."""
+    """Linked, regrouped and filtered stays for study years ``first..last``, stamped ``study_year``.
+
+    ``carry`` names further columns of the stays to keep.
+    """
     lowest = first - 1 if prior_year else first
     st = _study_year_rows(stays, first, last, prior_year).where(~F.col("stay_type").eqNullSafe("B"))
     ln = (
@@ -165,7 +202,7 @@ def linked_stays_years(
         .join(blocked_facilities(registry), "facility_id", "left_anti")
         .where(~P.starts_with_any("ghm", P.ERROR_CATEGORIES))
     )
-    return joined.select("study_year", *LINKED_COLUMNS)
+    return joined.select("study_year", *LINKED_COLUMNS, *carry)
 
 
 def linked_stays(
@@ -295,17 +332,17 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
     ``spillover``, ``is_index`` and ``is_readmission``.
     """
     linked = linked_stays_years(tables.stays, tables.stay_links, tables.ghm_versions,
-                                tables.facility_registry, first, last, prior_year=rules.prior_year)
+                                tables.facility_registry, first, last, prior_year=rules.prior_year,
+                                carry=["principal_unit"])
     if not rules.spillover:
         linked = linked.where(F.col("year") <= F.col("study_year"))
     staged = classify(linked)
-    palliative = palliative_stays(
-        tables.stays, tables.unit_stays, tables.associated_dx, tables.facility_registry,
-        years=list(range(first - 1 if rules.prior_year else first, last + 2)),
-    ).withColumn("palliative_code", F.lit(True))
+    marks = palliative_marks(tables.unit_stays, tables.associated_dx,
+                             years=list(range(first - 1 if rules.prior_year else first, last + 2)))
     staged = (
-        staged.join(palliative, STAY_KEY, "left")
-        .withColumn("palliative_code", F.coalesce("palliative_code", F.lit(False)))
+        staged.join(marks, STAY_KEY, "left")
+        .withColumn("palliative_code", has_palliative_code())
+        .drop("_palliative_other", "_palliative_units", "principal_unit")
     )
     staged = stay_rule_flags(staged)
     rule_hit = F.col("palliative_stay") | F.col("abroad_stay") | F.col("minor_stay")
