@@ -31,7 +31,8 @@ _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SIMPLE = re.compile(r"[\t-\r !-&(-^`-~\xc0-\xd6\xd8-\xf6\xf8-\xff]*")
 _PUNCTUATION = re.compile(r"[!-&(-/:-@\[-^`{-~]+")
 _AFTER_WORD = re.compile(r"(?<=[0-9A-Za-z\xc0-\xff])[!-&(-/:-@\[-^`{-~]+")
-_NO_SPACE = "\ue000"  # stands before a piece that no space precedes
+# Stands before a piece that no space precedes; what follows a lone space never begins with white space.
+_NO_SPACE = "\n"
 _DOUBLE_WHITE = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -17,6 +17,8 @@ from claimspark.llm.packing import pack, packing_plan
 from claimspark.llm.token_store import read_tokens, token_positions, write_tokens
 
 SCHEMA = "doc_id long, text string, ids string, part int"
+# Made-up texts with private-use characters, as icon fonts leave them.
+ICON_TEXTS = ["call \ue000 now", "a \ue000b, \ue000\ue000 c", "\ue000 a  b \ue000c", " \ue000", "\n\ue000 \uf8ff d"]
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,7 +33,7 @@ def made_up_texts(n: int) -> list[str | None]:
     texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(n)]
     words = ["thing", "Thinging", "unbelievable", "don't", "1234", "the,", "xqzt", "naïve"]
     texts += [" ".join(rng.choice(words) for _ in range(rng.randrange(900))) for _ in range(20)]
-    return [*texts, None, "", " ", "a<|endoftext|>b c <|startoftext|>", "  a   b\n\n c \n d  ", "x" * 3000]
+    return [*texts, None, "", " ", "a<|endoftext|>b c <|startoftext|>", "  a   b\n\n c \n d  ", "x" * 3000, *ICON_TEXTS]
 
 
 @pytest.mark.parametrize(
