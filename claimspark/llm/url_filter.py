@@ -5,7 +5,8 @@ characters. A character is predicted from up to four before it: the longest
 context counts as much as it has been seen, and the rest of the weight falls
 to the next shorter one (Witten-Bell smoothing). A URL without a rule is judged
 by the difference of its two log-likelihoods per character, against a
-threshold set on a fold of decided URLs that the models have not seen.
+threshold set on a fold of decided URLs that the models have not seen. The
+rules look at host and path, the models read the whole URL.
 
 Everything is DataFrame operations: strings of five characters are counted
 once, shorter contexts are sums over those counts, and scoring is a join.
@@ -74,8 +75,8 @@ def with_rule(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def strings(pages: DataFrame, *keep: str) -> DataFrame:
-    """Every string of ``ORDER`` characters of host and path, framed by start and end marks."""
-    framed = F.concat(F.lit(START * (ORDER - 1)), "host", "path", F.lit(END))
+    """Every string of ``ORDER`` characters of each ``url``, framed by start and end marks."""
+    framed = F.concat(F.lit(START * (ORDER - 1)), "url", F.lit(END))
     return pages.select(*keep, framed.alias("_framed")).select(
         *keep, F.explode(F.sequence(F.lit(1), F.length("_framed") - (ORDER - 1))).alias("_at"), "_framed"
     ).select(*keep, F.substring("_framed", F.col("_at"), F.lit(ORDER)).alias("gram"))
@@ -124,16 +125,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Each page's ``host``, ``path``, ``rule`` and ``verdict``, with the ``score`` of URLs that no rule decides.
 
     A rule's verdict stands. Otherwise URLs scoring at least the threshold are
-    allowed. URLs without host and path (null, empty, or without ``://``) hold
-    nothing to judge and are blocked; if the rules decide no URL of one kind,
-    there is nothing to compare with and the rest is allowed. Every row is
-    judged by its URL alone, so repeated rows and rows without a ``page_id``
-    are returned like any other.
+    allowed, also those without ``://``, which have no host for the rules. Null
+    and empty URLs hold nothing to judge and are blocked; if the rules decide
+    no URL of one kind, there is nothing to compare with and the rest is
+    allowed. Every row is judged by its URL alone, so repeated rows and rows
+    without a ``page_id`` are returned like any other.
     """
-    ruled = with_rule(with_parts(pages.select("page_id", "url")), rules).drop("url")
-    # Equal host and path get equal scores, so each is scored once.
-    urls = materialize(ruled.groupBy("host", "path", "rule", "verdict").agg(F.count("*").alias("rows")), "urls")
-    fold = F.pmod(F.xxhash64("host", "path"), F.lit(CALIBRATION_FOLDS))
+    ruled = with_rule(with_parts(pages.select("page_id", "url")), rules)
+    # Equal URLs get equal scores, so each is scored once.
+    urls = materialize(ruled.where("url != ''").groupBy("url", "verdict").agg(F.count("*").alias("rows")), "urls")
+    fold = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS))
     trains = F.col("verdict").isNotNull() & (fold != 0)
     counts = (
         strings(urls.withColumn("trains", F.when(trains, F.col("verdict"))), "rows", "trains")
@@ -141,10 +142,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         .agg(*(F.sum(F.when(F.col("trains") == name, F.col("rows")).otherwise(0)).alias(name) for name in CLASSES))
     )
     model = materialize(character_model(materialize(counts, "url-strings")), "url-model")
-    judged = urls.where((F.col("verdict").isNull() | (fold == 0)) & (F.concat("host", "path") != ""))
+    judged = urls.where(F.col("verdict").isNull() | (fold == 0))
     scored = materialize(
-        strings(judged, "host", "path", "verdict", "rows").join(model, "gram")
-        .groupBy("host", "path", "verdict", "rows").agg(F.avg("ratio").alias("score")),
+        strings(judged, "url", "verdict", "rows").join(model, "gram")
+        .groupBy("url", "verdict", "rows").agg(F.avg("ratio").alias("score")),
         "url-scores",
     )
     mean = scored.where(F.col("verdict").isNotNull()).groupBy().agg(
@@ -156,9 +157,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         # Where a normal curve through either class errs equally often.
         a, b = (spread + 1e-9 for spread in (mean.spread_allow, mean.spread_block))
         threshold = (mean.mean_allow * b + mean.mean_block * a) / (a + b)
-    open_urls = scored.where(F.col("verdict").isNull()).select("host", "path", "score")
+    open_urls = scored.where(F.col("verdict").isNull()).select("url", "score")
     verdict = F.when(F.col("verdict").isNotNull(), F.col("verdict")).when(F.col("score") >= threshold, "allow").otherwise("block")
-    return ruled.join(open_urls, ["host", "path"], "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+    return ruled.join(open_urls, "url", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
 def judge_urls_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ def test_rules_match_hosts_subdomains_and_paths(spark):
         "http://x.com/de/": ("x.com", "/de/", "com/de/", "block"),
         "http://x.org": ("x.org", "", None, None),
         "http://x.org?/a": ("x.org", "", None, None),
-        "x.org/a": ("", "", None, "block"),
+        "x.org/a": ("", "", None, None),
         "": ("", "", None, "block"),
         None: ("", "", None, "block"),
         "a\nb://c.org/d": ("c.org", "/d", "org/", "allow"),
@@ -65,6 +65,20 @@ def test_models_tell_unseen_urls_apart(spark):
     assert (found[120], found[121]) == ("allow", "block")
 
 
+def test_models_read_the_whole_url(spark):
+    good = [f"http://library{i}.good/books/{i}" for i in range(60)]
+    bad = [f"http://casino{i}.bad/win/{i}" for i in range(60)]
+    new = {
+        "www.library900.net/books/77": "allow", "www.casino900.net/win/77": "block", "": "block", None: "block",
+        "http://a.net/?to=library9/books/7": "allow", "http://a.net/?to=casino9/win/7": "block",
+        "http://a.net/#library9/books/7": "allow", "http://a.net/#casino9/win/7": "block",
+    }
+    urls = [(i, u, "", "") for i, u in enumerate([*new, *good, *bad])]
+    rules = [Rule("allow", "good/"), Rule("block", "bad/")]
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(urls, SCHEMA), rules).collect()}
+    assert [found[i] for i in range(len(new))] == list(new.values())
+
+
 def test_empty_table_and_one_sided_rules(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "http://a.net/x", "", ""), (1, "http://a.net/x", "", ""), (None, "http://b.org/x", "", "")]
