@@ -245,14 +245,8 @@ def labelled_sample(docs: DataFrame) -> list[tuple[str, str]]:
     return [tuple(r) for r in picked.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS)).collect()]
 
 
-def languages(docs: DataFrame) -> DataFrame:
-    """Each document's ``held_out``, ``lang_pred`` and ``score``, the mean probability of that language over its words.
-
-    The field learns from ``lang`` where it is given and the document isn't
-    held out; a prediction uses the text alone. Texts that are null or have no
-    letter are ``und`` with score 0, as are all if nothing is labelled. Rows
-    without a ``doc_id`` are left out.
-    """
+def _labelled(docs: DataFrame) -> DataFrame:
+    """Each document's ``lang_pred``, ``score`` and ``certainty``, see :func:`languages` and :func:`certainties`."""
     sample = labelled_sample(docs)
     field = fit_field([text for _, text in sample], [lang for lang, _ in sample]) if sample else None
     shared = docs.sparkSession.sparkContext.broadcast(field)
@@ -260,14 +254,19 @@ def languages(docs: DataFrame) -> DataFrame:
     def label(parts: list[Texts], field: Field) -> pa.RecordBatch:
         scores, bounds = word_emissions(parts, field.weights)
         sizes = np.diff(bounds)
-        sums = sums_before(marginals(scores, bounds, field.moves))
+        known = marginals(scores, bounds, field.moves)
+        sums = sums_before(np.c_[known, known.max(1)])
         mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(sizes, 1)[:, None]
+        mean, certainty = mean[:, :-1], mean[:, -1]
         best = mean.argmax(1)
+        # "Unknown" can be a label among others; alone it says nothing about a text.
+        named = np.array([name != UNKNOWN or len(field.labels) == 1 for name in field.labels])
         letter = np.array([bool(_LETTER.search(p.text(i).decode("utf-8", "replace"))) for p in parts for i in range(len(p.ids))])
         return pa.RecordBatch.from_pydict({
             "doc_id": np.concatenate([p.ids for p in parts]),
             "lang_pred": [field.labels[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), letter.tolist())],
             "score": np.where(letter, np.clip(mean[np.arange(len(best)), best], 0, 1), 0.0),
+            "certainty": np.where(letter & named[best], np.clip(certainty, 0, 1), 0.0),
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,11 +281,32 @@ def languages(docs: DataFrame) -> DataFrame:
         if parts:
             yield label(parts, field)
 
-    found = documents(docs).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return documents(docs).mapInArrow(run, "doc_id long, lang_pred string, score double, certainty double")
+
+
+def languages(docs: DataFrame) -> DataFrame:
+    """Each document's ``held_out``, ``lang_pred`` and ``score``, the mean probability of that language over its words.
+
+    The field learns from ``lang`` where it is given and the document isn't
+    held out; a prediction uses the text alone. Texts that are null or have no
+    letter are ``und`` with score 0, as are all if nothing is labelled. Rows
+    without a ``doc_id`` are left out.
+    """
+    found = _labelled(docs)
     score = F.when(F.col("lang_pred") == UNKNOWN, 0.0).otherwise(F.col("score"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", score.alias("score"))
 
 
+def certainties(docs: DataFrame) -> DataFrame:
+    """Each document's ``certainty``: how probable each word's own best language is, as a mean over its words.
+
+    A clean text that mixes languages is as certain as one in a single
+    language. Texts that are null, have no letter or are most probably ``und``
+    have 0. If nothing is labelled, all texts with letters have 1.
+    """
+    return _labelled(docs).select("doc_id", "certainty")
+
+
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every text of ``documents``."""
     return languages(spark.read.parquet(f"{folder}/documents.parquet"))

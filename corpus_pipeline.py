@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimspark.llm import exact_dedup, language_id, packing, shingle_join, word_repeats
 from claimspark.operators.storage import shared_dir
 
-LEAST_SCORE = 0.5  # of a text's language; below it no language prevails
+LEAST_CERTAINTY = 0.5  # of a text's words; below it they belong to no known language
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -25,9 +25,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no recognisable language: without letters, or without one language that prevails."""
-    found = language_id.languages(docs)
-    return _without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_SCORE)))
+    """Drop texts in no recognisable language: without letters, or of uncertain words. Texts may mix languages."""
+    return _without(docs, language_id.certainties(docs).where(F.col("certainty") < LEAST_CERTAINTY))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -31,6 +32,16 @@ def test_each_stage_drops_what_it_should(spark):
     assert texts[7] == (text("gamma"), len(text("gamma")))
 
 
+def test_texts_that_mix_languages_stay(spark):
+    words = {"en": "the thing with a", "de": "der und mit ein", "fr": "le chose avec une"}
+    rows = [(i, f"{words[lang]} {words[lang]}", lang, "a", 9) for i, lang in enumerate(list(words) * 60)]
+    rows += [(900, " ".join(f"{w} {w} {w}" for w in words.values()), None, "a", 9), (901, "12 !?", None, "a", 9)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for some in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, some, "").collect()}
+        assert kept == {r[0] for r in rows} - {901}
+
+
 def test_pipeline_runs_over_a_folder(spark, sf0001):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
