@@ -6,8 +6,8 @@ bytes in it; learned transitions make neighbouring words likely to agree. The
 forward-backward algorithm gives every word's probabilities, and a text's
 language is the one that most of its words most probably have.
 
-The field is fitted on a bounded sample of labelled texts. Its training
-sequences join stretches of different texts, so it also sees changes of
+The field is fitted on a sample of labelled texts, bounded for each language;
+every language that occurs is learned. Its training sequences join stretches of different texts, so it also sees changes of
 language.
 """
 
@@ -32,6 +32,7 @@ BATCH = 64
 ROUNDS = 3
 # Bytes of text whose words are labelled side by side, and the words of a long text that advance together.
 LABEL_BYTES = 1 << 20
+FEW_LABELS = 16  # with more, fewer bytes are labelled side by side
 STRETCH = 64
 LISTED_WORDS = 2048
 UNKNOWN = "und"
@@ -214,8 +215,8 @@ def fit_field(texts: list[str], labels: list[str], seed: int = 7) -> Field:
             past, known = forward_backward(score, ends, moves)
             joined = np.setdiff1d(np.arange(1, len(word)), ends)
             # How probable each transition is: the label before, given the one after and the words up to there.
-            pair = past[joined - 1][:, :, None] * np.exp(moves)
-            expected = (pair / pair.sum(1, keepdims=True) * known[joined][:, None, :]).sum(0)
+            before, across = past[joined - 1], np.exp(moves)
+            expected = across * (before.T @ (known[joined] / (before @ across)))
             actual = np.zeros_like(moves)
             np.add.at(actual, (truth[word][joined - 1], truth[word][joined]), 1)
             off = -known
@@ -236,12 +237,11 @@ def labelled_sample(docs: DataFrame) -> list[tuple[str, str]]:
         F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
     )
     # Counting leaves the texts unread.
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
-    share = F.lit(0.0)
-    for row in counts:
-        share = F.when(F.col("lang") == row["lang"], SAMPLE_TEXTS / row["count"]).otherwise(share)
+    counts = labelled.groupBy("lang").count().collect()
+    shares = docs.sparkSession.createDataFrame([(r["lang"], SAMPLE_TEXTS / r["count"]) for r in counts], "lang string, share double")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    picked = labelled.where((chance < share) & F.col("text").rlike(r"\p{L}")).orderBy("doc_id").limit(2 * SAMPLE_TEXTS * max(1, len(counts)))
+    picked = labelled.join(F.broadcast(shares), "lang").where((chance < F.col("share")) & F.col("text").rlike(r"\p{L}"))
+    picked = picked.orderBy("doc_id").limit(2 * SAMPLE_TEXTS * max(1, len(counts)))
     return [tuple(r) for r in picked.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS)).collect()]
 
 
@@ -254,7 +254,8 @@ def _labelled(docs: DataFrame) -> DataFrame:
     def label(parts: list[Texts], field: Field) -> pa.RecordBatch:
         scores, bounds = word_emissions(parts, field.weights)
         sizes = np.diff(bounds)
-        known = marginals(scores, bounds, field.moves)
+        # With many labels, longer stretches keep the matrices that link them as small as the scores.
+        known = marginals(scores, bounds, field.moves, max(STRETCH, len(field.labels)))
         sums = sums_before(np.c_[known, known.max(1)])
         mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(sizes, 1)[:, None]
         mean, certainty = mean[:, :-1], mean[:, -1]
@@ -275,7 +276,7 @@ def _labelled(docs: DataFrame) -> DataFrame:
         for texts in slices(batches):
             parts.append(texts)
             size += len(texts.data)
-            if size >= LABEL_BYTES:
+            if size * len(field.labels) >= LABEL_BYTES * FEW_LABELS or size >= LABEL_BYTES:
                 yield label(parts, field)
                 parts, size = [], 0
         if parts:

@@ -48,6 +48,15 @@ def test_mixed_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned_among_many(spark):
+    rng = np.random.default_rng(4)
+    words = {f"l{i:03}": ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(4)] for i in range(230)}
+    rows = [(i, " ".join(words[lang] * 2), lang, "x") for i, lang in enumerate(list(words) * 6)]
+    found = languages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.lang_pred for r in found} == set(words)
+    assert np.mean([r.lang_pred == rows[r.doc_id][2] for r in found]) > 0.97
+
+
 def test_nothing_labelled_and_empty_tables(spark):
     assert languages(spark.createDataFrame([], SCHEMA)).count() == 0
     assert languages(spark.createDataFrame([(1, "the thing", None, "x")], SCHEMA).repartition(1)).first().lang_pred == "und"
