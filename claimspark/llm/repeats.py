@@ -20,7 +20,10 @@ naming it hold, so texts that share no more than a phrase never meet. The steps
 4. the repeated stretches meet the documents again.
 
 No task holds more than a bucket of blocks, and a text with very many copies
-sends one block per task and place.
+sends one block per task and place. A common line with different text around it
+gives very many different blocks with one anchor. Such a *crowded* anchor's
+windows are dealt by the fingerprint of the whole window instead, each task
+sending equal ones once, so that only equal windows meet.
 """
 
 from __future__ import annotations
@@ -55,9 +58,16 @@ from claimspark.llm.blocks import (
 NO_MARK = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
 
-BLOCKS = {"anchor": np.uint64, "content": np.uint64, "doc": np.int64, "start": np.int32, "count": np.int32, "at": np.int32}
+BLOCKS = {"anchor": np.uint64, "content": np.uint64, "doc": np.int64, "start": np.int32, "count": np.int32, "at": np.int32, "fate": np.int8}
 SPANS = {"span_doc": np.int64, "span_start": np.int32, "span_end": np.int32}
 
+# What becomes of a block: it is compared with others of its anchor; it only tells them that the anchor is
+# crowded; or its windows are dealt one by one.
+COMPARE, NOTICE, SPREAD = range(3)
+# Blocks of one anchor that a task sends to be compared, and edges of one anchor that are sorted together.
+SENT_TOGETHER = 64
+SORTED_TOGETHER = 4096
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -127,6 +137,7 @@ def blocks_of(ids: np.ndarray, tokens: Tokens, window: Window) -> dict[str, np.n
         "start": (begin - bounds[doc]).astype(np.int32),
         "count": (final - begin + 1).astype(np.int32),
         "at": (anchor - begin).astype(np.int32),
+        "fate": np.full(len(begin), COMPARE, np.int8),
     }
 
 
@@ -154,6 +165,16 @@ def repeated_only(rows: dict[str, np.ndarray], key: str) -> dict[str, np.ndarray
     return take(rows, order[~alone])
 
 
+def crowded(anchor: np.ndarray, most: int) -> np.ndarray:
+    """Which of some sorted anchors occur more than ``most`` times."""
+    sizes = np.diff(np.r_[np.flatnonzero(group_starts(anchor)), len(anchor)])
+    return np.repeat(sizes > most, sizes)
+
+
+def with_fate(rows: dict[str, np.ndarray], fate: int) -> dict[str, np.ndarray]:
+    return rows | {"fate": np.full(len(rows["doc"]), fate, np.int8)}
+
+
 def merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
     """Overlapping or touching spans of a document joined into one, in order of place."""
     if len(doc):
@@ -179,7 +200,12 @@ def send_blocks(window: Window, buckets: int) -> Callable[[Iterator[pa.RecordBat
     def flush(parts: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         rows, repeat = settle(joined(parts, BLOCKS), ("anchor", "content"), window.inside)
         left = take(rows, ~repeat)
-        yield packed(left["anchor"] % np.uint64(buckets), left, names)
+        many = crowded(left["anchor"], SENT_TOGETHER)
+        notices = with_fate(take(left, many & group_starts(left["anchor"])), NOTICE)
+        compared = joined([take(left, ~many), notices], BLOCKS)
+        yield packed(compared["anchor"] % np.uint64(buckets), compared, names)
+        if many.any():
+            yield packed(left["doc"][many] % buckets, with_fate(take(left, many), SPREAD), names)
         if repeat.any():
             spans = covered(take(rows, repeat), window)
             yield packed(spans["span_doc"] % buckets, spans, names)
@@ -203,7 +229,11 @@ def compare_blocks(window: Window, buckets: int) -> Callable[[pa.Table], pa.Tabl
     names = [*BLOCKS, *SPANS]
 
     def run(table: pa.Table) -> pa.Table:
-        rows, repeat = settle(repeated_only(unpacked(table, BLOCKS), "anchor"), ("anchor", "content"), window.inside)
+        rows = unpacked(table, BLOCKS)
+        spread = take(rows, rows["fate"] == SPREAD)
+        rows = repeated_only(take(rows, rows["fate"] != SPREAD), "anchor")
+        noticed = np.unique(rows["anchor"][rows["fate"] == NOTICE])
+        rows, repeat = settle(rows, ("anchor", "content"), window.inside)
         spans = covered(take(rows, repeat), window)
         known = unpacked(table, SPANS)
         spans = {k: np.concatenate([known[k], spans[k]]) for k in SPANS}
@@ -211,7 +241,11 @@ def compare_blocks(window: Window, buckets: int) -> Callable[[pa.Table], pa.Tabl
         rows = take(rows, ~repeat)
         first = group_starts(rows["anchor"])
         kinds = np.bincount(np.cumsum(first) - 1, group_starts(rows["anchor"], rows["content"])) if len(first) else first
-        edges = take(rows, kinds[np.cumsum(first) - 1] > 1) if len(first) else rows
+        edges = take(rows, (kinds[np.cumsum(first) - 1] > 1) | np.isin(rows["anchor"], noticed)) if len(first) else rows
+        many = crowded(edges["anchor"], SORTED_TOGETHER) | np.isin(edges["anchor"], noticed)
+        # The block of a notice is among those to spread already.
+        own = edges["fate"] != NOTICE
+        edges = joined([spread, with_fate(take(edges, many & own), SPREAD), take(edges, ~many)], BLOCKS)
         return pa.Table.from_batches(
             [packed(spans["span_doc"] % buckets, spans, names), packed(edges["doc"] % buckets, edges, names)]
         )
@@ -219,15 +253,32 @@ def compare_blocks(window: Window, buckets: int) -> Callable[[pa.Table], pa.Tabl
     return run
 
 
+def single_windows(rows: dict[str, np.ndarray], begin: np.ndarray, spans: Spans, length: int) -> dict[str, np.ndarray]:
+    """Each window of some blocks as a block of its own, known by its place around the anchor and by all its tokens."""
+    count = rows["count"].astype(np.int64)
+    row, step = np.repeat(np.arange(len(count)), count), ranges(np.zeros_like(count), count)
+    return {
+        "anchor": mix(rows["anchor"][row] + (rows["at"][row] - step).astype(np.uint64)),
+        "content": spans.of(begin[row] + step, begin[row] + step + length),
+        "doc": rows["doc"][row],
+        "start": (rows["start"][row] + step).astype(np.int32),
+        "count": np.ones(len(row), np.int32),
+        "at": np.zeros(len(row), np.int32),
+        "fate": rows["fate"][row],
+    }
+
+
 def fetch_edges(window: Window, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The tokens under each edge, dealt by anchor again."""
+    """The tokens under each edge, dealt by anchor again; of crowded anchors the windows, dealt by content."""
+    names = [*BLOCKS, *SPANS]
 
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
         rows = unpacked(found, BLOCKS)
         docs = docs.filter(pa.compute.is_in(docs.column("doc_id"), pa.array(np.unique(rows["doc"]))))
-        out = []
+        out, single = [], []
         for texts in slices(iter(docs.combine_chunks().to_batches())):
-            content, bounds = window.content(texts), window.tokens(texts).bounds
+            content, known = window.content(texts), window.tokens(texts)
+            bounds = known.bounds
             order = np.argsort(texts.ids)
             at = np.minimum(np.searchsorted(texts.ids[order], rows["doc"]), len(order) - 1)
             here = np.flatnonzero(texts.ids[order][at] == rows["doc"])
@@ -236,16 +287,25 @@ def fetch_edges(window: Window, buckets: int) -> Callable[[pa.Table, pa.Table],
             begin = bounds[doc] + mine["start"]
             fits = begin + size <= bounds[doc + 1]
             mine, size, begin = take(mine, fits), size[fits], begin[fits]
+            spread = mine["fate"] == SPREAD
+            if spread.any():
+                single.append(single_windows(take(mine, spread), begin[spread], Spans(known.values), window.length))
+                mine, size, begin = take(mine, ~spread), size[~spread], begin[~spread]
             bucket = (mine["anchor"] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             mine, bucket, size, begin = take(mine, order), bucket[order], size[order], begin[order]
             tokens = content[ranges(begin, size)]
-            cells = packed(bucket, mine, list(BLOCKS))
+            cells = packed(bucket, mine, names)
             ends = np.cumsum(size)[np.r_[np.flatnonzero(group_starts(bucket))[1:], len(bucket)] - 1] if len(bucket) else []
             starts = [0, *ends[:-1]] if len(bucket) else []
             cell = pa.array([tokens[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
             out.append(cells.append_column("tokens", cell))
-        schema = pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in [*BLOCKS, "tokens"])])
+        if single:
+            rows, repeat = settle(joined(single, BLOCKS), ("anchor", "content"), window.inside)
+            left, spans = take(rows, ~repeat), covered(take(rows, repeat), window)
+            out.append(packed(left["content"] % np.uint64(buckets), left, [*names, "tokens"]))
+            out.append(packed(spans["span_doc"] % buckets, spans, [*names, "tokens"]))
+        schema = pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in [*names, "tokens"])])
         return pa.Table.from_batches(out, schema)
 
     return run
@@ -255,6 +315,7 @@ def sort_windows(window: Window, kind: type, buckets: int) -> Callable[[pa.Table
     """Sort the windows of edges digit by digit; a window alone in its group leaves, those left at the end repeat.
 
     A digit is eight bytes of tokens. The last one may overlap the one before.
+    Windows that were dealt by content are compared by it.
     """
     width = np.dtype(kind).itemsize
     depth = window.length * width
@@ -262,7 +323,10 @@ def sort_windows(window: Window, kind: type, buckets: int) -> Callable[[pa.Table
 
     def run(table: pa.Table) -> pa.Table:
         rows = unpacked(table, BLOCKS)
-        data = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint8)
+        single, again = settle(take(rows, rows["fate"] == SPREAD), ("anchor", "content"), window.inside)
+        known = [unpacked(table, SPANS), covered(take(single, again), window)]
+        rows = take(rows, rows["fate"] != SPREAD)
+        data = np.frombuffer(b"".join(x for x in table.column("tokens").to_pylist() if x), np.uint8)
         count = rows["count"].astype(np.int64)
         size = count + (window.length - 1)
         step = ranges(np.zeros(len(count), np.int64), count)
@@ -288,7 +352,7 @@ def sort_windows(window: Window, kind: type, buckets: int) -> Callable[[pa.Table
             windows = take(windows, ~(new & np.r_[new[1:], True]))
         windows, repeat = settle(windows, ("group",), window.inside)
         doc, start = windows["doc"][repeat], windows["start"][repeat]
-        spans = merged(doc, start, start + window.length)
+        spans = joined([*known, merged(doc, start, start + window.length)], SPANS)
         return pa.Table.from_batches([packed(spans["span_doc"] % buckets, spans, list(SPANS))])
 
     return run
@@ -311,7 +375,7 @@ def remove_repeats(docs: DataFrame, window: Window, kind: type, report: Callable
     tokens = (
         by_doc.groupBy("bucket")
         .cogroup(edges.groupBy("bucket"))
-        .applyInArrow(fetch_edges(window, buckets), packed_schema([*BLOCKS, "tokens"]))
+        .applyInArrow(fetch_edges(window, buckets), packed_schema([*names, "tokens"]))
     )
     close = tokens.groupBy("bucket").applyInArrow(sort_windows(window, kind, buckets), packed_schema(list(SPANS)))
     spans = found.where(F.col("span_doc").isNotNull()).select("bucket", *SPANS).unionByName(close)

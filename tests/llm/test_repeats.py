@@ -5,9 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from claimspark.llm import byte_repeats, word_repeats
+from claimspark.llm.blocks import unpacked
+from claimspark.llm.repeats import BLOCKS, compare_blocks, fetch_edges, send_blocks
 
 SCHEMA = "doc_id long, text string, bucket string, start int"
 
@@ -83,6 +87,44 @@ def test_word_repeats_equal_a_plain_search(spark, seed):
     assert found == plain_word_repeats(rows, 50)
 
 
+def texts_around_a_line(n: int) -> list[tuple]:
+    """Made-up texts that share a run of 45 words, 89 bytes long, amid different words; a few texts share more."""
+    rng = random.Random(8)
+    line = " ".join("abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHI")
+
+    def some() -> str:
+        return " ".join(f"{rng.randrange(10 ** 6)}" for _ in range(30))
+
+    ends = [(some(), some()) for _ in range(5)]
+    parts = [rng.choice(ends) if i % 7 == 0 else (some(), some()) for i in range(n)]
+    return [(i, f"{a} {line} {b}", "other", 7) for i, (a, b) in enumerate(parts)]
+
+
+def test_repeats_around_a_common_line_equal_a_plain_search(spark):
+    rows = texts_around_a_line(900)
+    # The line is common in one partition and rarer in the other.
+    many, few = (spark.createDataFrame(part, SCHEMA).coalesce(1) for part in (rows[40:], rows[:40]))
+    docs = many.union(few)
+    assert {r[0]: tuple(r)[1:] for r in byte_repeats.repeated_bytes(docs).collect()} == plain_byte_repeats(rows, 100)
+    assert {r[0]: tuple(r)[1:] for r in word_repeats.repeated_words(docs).collect()} == plain_word_repeats(rows, 50)
+
+
+@pytest.mark.parametrize("window", [byte_repeats._window(100), word_repeats._window(50)])
+def test_windows_around_a_common_line_are_spread(window):
+    rows, buckets = texts_around_a_line(2000), 9
+    docs = pa.table({"doc_id": [r[0] for r in rows], "text": [r[1] for r in rows]})
+
+    def part(table: pa.Table, bucket: int) -> pa.Table:
+        return table.filter(pc.equal(table["bucket"], bucket))
+
+    sent = pa.Table.from_batches(send_blocks(window, buckets)(iter(docs.to_batches())))
+    edges = pa.concat_tables(compare_blocks(window, buckets)(part(sent, b)) for b in range(buckets))
+    texts = [docs.filter(pa.array([r[0] % buckets == b for r in rows])) for b in range(buckets)]
+    found = pa.concat_tables(fetch_edges(window, buckets)(texts[b], part(edges, b)) for b in range(buckets))
+    sizes = [int(unpacked(part(found, b), BLOCKS)["count"].sum()) for b in range(buckets)]
+    assert 0 < max(sizes) < 1.5 * sum(sizes) / buckets
+
+
 def test_empty_tables_and_missing_ids(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert byte_repeats.repeated_bytes(none).count() == 0
