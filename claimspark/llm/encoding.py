@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 # Pieces remembered by one worker; beyond it the memory starts afresh.
 REMEMBERED = 600_000
-# Pieces in which normalisation is lower-casing at most, and no special token can hide.
+# Pieces in which normalisation is lower-casing at most, and no special token can hide: cut without the library.
 _PLAIN = re.compile(r"[ ]?[!-;=-~\xc0-\xff]+")
 # White space that Python splits at, but tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -79,6 +79,7 @@ class Pieces:
         steps = parsed["pre_tokenizer"].get("pretokenizers", [parsed["pre_tokenizer"]])
         found = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
         self.pattern = regex.compile(found[0] if found else _WORDS)
+        self.special = [token["content"] for token in parsed.get("added_tokens", [])]
         self.encode_parts = encode_parts or self._library
         self._forget()
 
@@ -97,7 +98,11 @@ class Pieces:
             return [piece.lower()] if self.drops_space else [_SHOWN_SPACE + piece]
         text = self._text(piece)
         if not _PLAIN.fullmatch(text):
-            return None
+            normalizer = self.tokenizer.normalizer
+            plain = normalizer.normalize_str(text) if normalizer else text
+            if any(token in text or token in plain for token in self.special):
+                return None
+            return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
         return [shown(part) for part in self.pattern.findall(text.lower() if self.drops_space else text)]
 
     def _text(self, piece: str) -> str:

@@ -47,6 +47,13 @@ def test_ids_equal_the_library(name, make):
     assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [e.ids for e in expected]
 
 
+def test_words_of_every_script_reach_the_given_method():
+    definition = read_tokenizer(tokenizer_file("word_bpe_49k.json"))
+    pieces = Pieces(definition, lambda parts: [[7] for _ in parts])
+    ids, _ = pieces.encode(["Ελλάς слово 中文 “quoted” €5 a<b e\u0301"])
+    assert set(ids.tolist()) == {7}
+
+
 def test_a_wrong_guess_is_noticed():
     merges = Merges(read_tokenizer(tokenizer_file("word_bpe_49k.json")))
     rng = random.Random(1)
