@@ -88,8 +88,9 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, see
     links[:, : degree // 2] = rng.integers(0, n, (n, degree // 2))
     for points in np.array_split(rng.permutation(n), -(-n // BATCH)):
         found, _ = beam_search(vectors, links, vectors[points], entry, beam)
+        kept = prune(vectors, points, np.concatenate([found, links[points]], 1), degree)
         links[points] = -1
-        links[points, :degree] = kept = prune(vectors, points, np.concatenate([found, links[points]], 1), degree)
+        links[points, :degree] = kept
         # Each neighbour also points back; those with too many are pruned again.
         source, target = np.repeat(points, degree), kept.ravel()
         source, target = source[target >= 0], target[target >= 0]

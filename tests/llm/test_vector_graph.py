@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 
+from claimspark.llm import vector_graph
 from claimspark.llm.vector_graph import nearest, nearest_job
 
 SCHEMA = "vec_id long, embedding array<float>, label int, rank string"
@@ -43,3 +44,14 @@ def test_odd_vectors_copies_and_small_tables(spark):
     few = vectors.where("vec_id in (5, 101)")
     assert [(r.query_id, r.vec_id) for r in nearest(few, few).orderBy("query_id").collect()] == [(5, 101), (101, 5)]
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_tight_clusters_larger_than_the_beam_are_searched_well():
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.normal(size=(10, 32)), 400, 0) + 0.05 * rng.normal(size=(4000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    links, entry = vector_graph.build_graph(vectors)
+    queries = vectors[rng.choice(len(vectors), 400, replace=False)]
+    found, _ = vector_graph.beam_search(vectors, links, queries, entry, vector_graph.BEAM)
+    nearest = np.argsort(-(queries @ vectors.T), 1)[:, :10]
+    assert np.mean([len({*a[:10]} & {*b}) / 10 for a, b in zip(found.tolist(), nearest.tolist())]) > 0.85
