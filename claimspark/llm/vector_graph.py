@@ -36,6 +36,7 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, points: np.ndarray, entr
     """The ``beam`` nearest vectors found for each point, nearest first, and their distances.
 
     ``vectors`` and ``points`` have length one. Places without a vector hold -1.
+    No row of ``links`` may name a vector twice.
     """
     rows = np.arange(len(points))
     ids = np.full((len(points), beam), -1)
@@ -61,6 +62,13 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, points: np.ndarray, entr
     return np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
 
 
+def _without_repeats(ids: np.ndarray) -> np.ndarray:
+    """Each row's ids once, the largest first, then -1."""
+    ids = -np.sort(-ids, 1)
+    ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
+    return -np.sort(-ids, 1)
+
+
 def prune(vectors: np.ndarray, points: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
     """Up to ``degree`` diverse neighbours of each point (by number) from its candidates, -1 where there are none."""
     candidates = np.sort(candidates, 1)
@@ -85,7 +93,7 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, see
     n, rng = len(vectors), np.random.default_rng(seed)
     entry = np.unique(np.r_[(vectors @ vectors.mean(0)).argmax(), rng.integers(0, n, 7)])
     links = np.full((n, 2 * degree), -1)
-    links[:, : degree // 2] = rng.integers(0, n, (n, degree // 2))
+    links[:, : degree // 2] = _without_repeats(rng.integers(0, n, (n, degree // 2)))
     for points in np.array_split(rng.permutation(n), -(-n // BATCH)):
         found, _ = beam_search(vectors, links, vectors[points], entry, beam)
         kept = prune(vectors, points, np.concatenate([found, links[points]], 1), degree)
@@ -102,9 +110,11 @@ def build_graph(vectors: np.ndarray, degree: int = DEGREE, beam: int = BEAM, see
         back = np.full((len(owners), min(int(place.max(initial=0)) + 1, 4 * degree)), -1)
         fits = place < back.shape[1]
         back[np.searchsorted(owners, target[fits]), place[fits]] = source[fits]
-        both = np.concatenate([links[owners], back], 1)
+        both = _without_repeats(np.concatenate([links[owners], back], 1))
         room = (both >= 0).sum(1) <= links.shape[1]
-        links[owners[room]] = -np.sort(-both[room], 1)[:, : links.shape[1]]
+        width = min(links.shape[1], both.shape[1])
+        links[owners[room]] = -1
+        links[owners[room], :width] = both[room, :width]
         if not room.all():
             links[owners[~room]] = -1
             links[owners[~room], :degree] = prune(vectors, owners[~room], both[~room], degree)
@@ -126,13 +136,19 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.sqrt((scaled * scaled).sum(1, keepdims=True))).astype(np.float32)
 
 
+def _one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id once, in order, with the smallest of its vectors."""
+    order = np.lexsort((*vectors.T[::-1], ids))
+    order = order[group_starts(ids[order])]
+    return ids[order], vectors[order]
+
+
 def index_shard(copies: int):
     """Build one shard's graph. Equal vectors share a place, which remembers their ``copies`` smallest ids."""
 
     def run(table: pa.Table) -> pa.Table:
         size = table["size"][0].as_py()
-        table = table.sort_by("vec_id")
-        ids, vectors = table["vec_id"].to_numpy(), _matrix(table["vector"], size)
+        ids, vectors = _one_per_id(table["vec_id"].to_numpy(), _matrix(table["vector"], size))
         kinds, place = np.unique(vectors, axis=0, return_inverse=True)
         order = np.argsort(place.ravel(), kind="stable")
         new = group_starts(place.ravel()[order])
@@ -164,7 +180,7 @@ def search_shard(count: int, beam: int):
         vectors, ids = cell("vectors", np.float64).reshape(-1, size), cell("ids", np.int64).reshape(-1, copies)
         links, entry = cell("links", np.int32).reshape(len(vectors), -1), cell("entry", np.int32)
         directions, out = _directions(vectors), []
-        asked, points = queries["query_id"].to_numpy(), _matrix(queries["vector"], size)
+        asked, points = _one_per_id(queries["query_id"].to_numpy(), _matrix(queries["vector"], size))
         for low in range(0, len(asked), BATCH):
             query, point = asked[low : low + BATCH], points[low : low + BATCH]
             found, _ = beam_search(directions, links, _directions(point), entry, beam)
@@ -192,7 +208,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, beam: int =
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own
     id. Equal scores go to the smaller id. The search is approximate; scores
     are exact, in double precision. Vectors without a direction or an id take
-    no part, and vectors of different length never meet.
+    no part, and vectors of different length never meet. Rows that share an id
+    are one vector, the smallest of theirs.
     """
 
     def prepared(df: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def test_most_true_neighbours_are_found(spark, sf001):
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
     ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], np.float64)
     expected = plain(ids, vectors, np.flatnonzero(ids % 50 == 0))
+    assert len({(r.query_id, r.vec_id) for r in found}) == len(found) == 5 * len(expected)
     hits = sum(r.vec_id in expected[r.query_id] for r in found)
-    assert len(found) == 5 * len(expected)
     assert hits >= 0.95 * len(found)
 
 
@@ -46,6 +46,31 @@ def test_odd_vectors_copies_and_small_tables(spark):
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_one_vector(spark):
+    rows = [(i, [float(i), 1.0], 0, "") for i in range(1, 9)]
+    rows += [(3, [3.0, 1.0], 0, ""), (4, [400.0, 1.0], 0, "")]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = nearest(vectors, vectors.where("vec_id = 3")).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 4), (2, 5), (3, 2), (4, 6), (5, 7)]
+
+
+def test_several_full_shards_are_searched_well(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.round(rng.normal(size=(20_000, 16)), 3)
+    table = spark.createDataFrame([(i, v, 0, "") for i, v in enumerate(vectors.tolist())], SCHEMA).repartition(4)
+    found = nearest(table, table.where("vec_id % 200 = 0")).collect()
+    expected = plain(np.arange(len(vectors)), np.asarray(vectors, np.float32).astype(np.float64), np.arange(0, len(vectors), 200))
+    assert len({(r.query_id, r.vec_id) for r in found}) == len(found) == 500
+    assert sum(r.vec_id in expected[r.query_id] for r in found) >= 0.95 * len(found)
+
+
+def test_no_vector_is_linked_twice():
+    vectors = np.random.default_rng(2).normal(size=(3000, 8)).astype(np.float32)
+    links, _ = vector_graph.build_graph(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    ordered = np.sort(links, 1)
+    assert not ((ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] >= 0)).any()
+
+
 def test_tight_clusters_larger_than_the_beam_are_searched_well():
     rng = np.random.default_rng(3)
     vectors = np.repeat(rng.normal(size=(10, 32)), 400, 0) + 0.05 * rng.normal(size=(4000, 32))
