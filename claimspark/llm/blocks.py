@@ -160,8 +160,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum()), dtype=np.int64) + np.repeat(np.asarray(starts, np.int64) - before, lengths)
 
 
-def packed(bucket: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row per distinct ``bucket``, each column's numbers as the bytes of one cell.
+def packed(bucket: np.ndarray, columns: dict[str, np.ndarray | list[bytes]], names: list[str]) -> pa.RecordBatch:
+    """One row per distinct ``bucket``, each column's numbers, or its bytes, in one cell.
 
     The rows of a bucket keep their order. ``names`` are the columns of the
     result; those not given are null.
@@ -172,7 +172,10 @@ def packed(bucket: np.ndarray, columns: dict[str, np.ndarray], names: list[str])
     ends = np.r_[cuts[1:], len(bucket)]
     cells = [pa.array(bucket[cuts].astype(np.int64))]
     for name in names:
-        if name in columns:
+        if isinstance(columns.get(name), list):
+            parts = [columns[name][i] for i in order.tolist()]
+            cells.append(pa.array([b"".join(parts[a:b]) for a, b in zip(cuts, ends)], pa.binary()))
+        elif name in columns:
             values = np.ascontiguousarray(columns[name][order])
             cells.append(pa.array([values[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()))
         else:

@@ -3,10 +3,14 @@
 Documents that similar share one of their rarest shingles: of a set of ``n``
 at most a fifth can be missing from the other, so one of any fifth plus one is
 shared. Each document is listed under those shingles only, and lists are cut
-where sizes differ too much. All documents of a list meet at its smallest id,
-where their whole sets are searched for partners with the required overlap:
-short lists of an inverted index are merged, and the documents found there are
-looked up in the long ones (DivideSkip).
+where sizes differ too much. All documents of a list meet at its smallest id.
+Most meet in vain, for a passage they share, so each first brings a bitmap of
+about a bit a shingle. The bits in which two bitmaps differ are at most as many
+as the shingles that only one of the sets has, which tells most pairs apart and
+loses none. Whoever may still have a partner brings its whole set, which is
+searched for partners with the required overlap: short lists of an inverted
+index are merged, and the documents found there are looked up in the long ones
+(DivideSkip).
 
 Results are exact. The counts that decide which shingles are rare only affect
 how many documents meet in vain. A meeting too large for one task is dealt over
@@ -58,6 +62,7 @@ COUNTS = {"shingle": np.uint64, "count": np.int64}
 LISTED = {"token": np.uint64, "doc": np.int64, "size": np.int32}
 SIZES = {"own_doc": np.int64, "own_size": np.int32, "own_twin": np.int64}
 MEETS = {"meet_doc": np.int64, "meet_at": np.int64, "meet_size": np.int32}
+BITS = "own_bits"
 
 
 def needed(size: np.ndarray | int) -> np.ndarray | int:
@@ -82,6 +87,42 @@ def shingle_sets(texts: Texts) -> Iterator[tuple[int, np.ndarray]]:
         yield doc, found[group_starts(found)]
 
 
+def bitmap_bytes(size: int) -> int:
+    """The length of the bitmap of a set: a bit a shingle or up to twice that, and a power of two."""
+    return (1 << max(6, (size - 1).bit_length())) // 8 if size else 0
+
+
+def bitmap(found: np.ndarray) -> bytes:
+    """Whether an odd number of a set's shingles fall on each bit.
+
+    Where two sets' bits differ, one has a shingle that the other lacks. The
+    two halves of a bitmap make the half as long one, by exclusive or.
+    """
+    bits = 8 * bitmap_bytes(len(found))
+    return np.packbits(np.bincount((found & np.uint64(max(bits, 1) - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def may_be_similar(sizes: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
+    """Whether each set may be similar to another one, by their bitmaps. A set without a bitmap may be."""
+    kept = np.array([not b for b in bitmaps], bool)
+    if kept.any():
+        return np.ones(len(sizes), bool)
+    lengths = np.array([len(b) for b in bitmaps])
+    for length in np.unique(lengths).tolist():
+        # Similar sets have bitmaps of one length, or one twice as long as the other.
+        same, double = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        rows = [np.frombuffer(b"".join([bitmaps[i] for i in some.tolist()]), np.uint64) for some in (same, double)]
+        halves = rows[1].reshape(len(double), 2, length // 8)
+        index, bits = np.r_[same, double], np.concatenate([rows[0].reshape(len(same), length // 8), halves[:, 0] ^ halves[:, 1]])
+        for i, at in enumerate(same.tolist()):
+            differ = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(1, dtype=np.int64)
+            # Of sets with four fifths of all in common, at most a ninth of the sum of their sizes is not shared.
+            near = index[i + 1 :][9 * differ <= sizes[at] + sizes[index[i + 1 :]]]
+            kept[near] = True
+            kept[at] |= len(near) > 0
+    return kept
+
+
 def _signature(found: np.ndarray) -> bytes:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest()
 
@@ -155,7 +196,7 @@ def frequent_shingles(docs: DataFrame, buckets: int) -> tuple[np.ndarray, np.nda
 
 def list_rarest(frequent, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each document under its rarest shingles. Of documents with one set in a task only the smallest id is listed."""
-    names = [*LISTED, *SIZES]
+    names = [*LISTED, *SIZES, BITS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, kind = frequent.value
@@ -172,8 +213,9 @@ def list_rarest(frequent, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
             doc = np.array([d for d, _, _ in own], np.int64)
             sizes = np.array([n for _, n, _ in own], np.int32)
             twin = np.array([sets[s][0] if n else d for d, n, s in own], np.int64)
-            yield packed(doc % buckets, {"own_doc": doc, "own_size": sizes, "own_twin": twin}, names)
-            parts = [(d, n, t) for d, n, t in sets.values() if n]
+            bits = [sets[s][3] for _, _, s in own]
+            yield packed(doc % buckets, {"own_doc": doc, "own_size": sizes, "own_twin": twin, BITS: bits}, names)
+            parts = [(d, n, t) for d, n, t, _ in sets.values() if n]
             if parts:
                 count = [len(t) for _, _, t in parts]
                 rows = {
@@ -188,7 +230,7 @@ def list_rarest(frequent, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
             for doc, found in shingle_sets(texts):
                 key = _signature(found)
                 if key not in sets:
-                    sets[key] = [doc, len(found), tokens(found) if len(found) else found]
+                    sets[key] = [doc, len(found), tokens(found) if len(found) else found, bitmap(found)]
                 sets[key][0] = min(doc, sets[key][0])
                 own.append((doc, len(found), key))
             size += len(texts.data)
@@ -209,7 +251,7 @@ def distinct_rows(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 def plan_meetings(buckets: int) -> Callable[[pa.Table], pa.Table]:
     """For each list of documents of comparable size: all meet at its smallest id."""
-    names = [*MEETS, *SIZES]
+    names = [*MEETS, *SIZES, BITS]
 
     def run(table: pa.Table) -> pa.Table:
         rows = unpacked(table, LISTED)
@@ -225,20 +267,43 @@ def plan_meetings(buckets: int) -> Callable[[pa.Table], pa.Table]:
         at = np.minimum.reduceat(rows["doc"], lead)[np.cumsum(new) - 1] if len(lead) else rows["doc"]
         meets = distinct_rows({"meet_doc": rows["doc"], "meet_at": at, "meet_size": rows["size"]})
         own = unpacked(table, SIZES)
+        bits = _cut_bitmaps(table, own["own_size"])
         return pa.Table.from_batches(
-            [packed(own["own_doc"] % buckets, own, names), packed(meets["meet_doc"] % buckets, meets, names)]
+            [packed(own["own_doc"] % buckets, own | {BITS: bits}, names), packed(meets["meet_doc"] % buckets, meets, names)]
         )
 
     return run
 
 
-def as_rows(kinds: dict[str, type]) -> Callable[[pa.Table], pa.Table]:
-    """Packed numbers of a bucket as plain rows, each once."""
+def _cut_bitmaps(table: pa.Table, sizes: np.ndarray) -> list[bytes]:
+    """The bitmaps of sets of these ``sizes``, from the cells that hold them one after the other."""
+    data = memoryview(b"".join(x for x in table[BITS].to_pylist() if x))
+    lengths = {size: bitmap_bytes(size) for size in np.unique(sizes).tolist()}
+    ends = np.cumsum([lengths[size] for size in sizes.tolist()], dtype=np.int64).tolist()
+    return [bytes(data[low:high]) for low, high in zip([0, *ends], ends)]
 
-    def run(table: pa.Table) -> pa.Table:
-        return pa.table(distinct_rows(unpacked(table, kinds)))
 
-    return run
+def attend(table: pa.Table) -> pa.Table:
+    """Each document of a bucket with its bitmap, once for every meeting. An id with several texts has none."""
+    meets, own = distinct_rows(unpacked(table, MEETS)), unpacked(table, SIZES)
+    held: dict[int, bytes] = {}
+    for doc, bits in zip(own["own_doc"].tolist(), _cut_bitmaps(table, own["own_size"])):
+        held[doc] = bits if held.get(doc, bits) == bits else b""
+    docs = meets["meet_doc"]
+    return pa.table({"doc": docs, "at": meets["meet_at"], "size": meets["meet_size"], "bits": [held[doc] for doc in docs.tolist()]})
+
+
+def screen_meetings(table: pa.Table) -> pa.Table:
+    """Who may have a partner in the meetings of one task. The smallest id of each meeting ``asks``."""
+    at, doc, size = (table[c].to_numpy() for c in ("at", "doc", "size"))
+    bits, order = table["bits"].to_pylist(), np.lexsort((doc, at))
+    kept, asks = [], []
+    for rows in np.split(order, np.flatnonzero(group_starts(at[order]))[1:]):
+        rows = rows[may_be_similar(size[rows].astype(np.int64), [bits[i] for i in rows.tolist()])]
+        kept.append(rows)
+        asks += [doc[i] == doc[rows[0]] for i in rows.tolist()]
+    index = np.concatenate([np.empty(0, np.int64), *kept])
+    return pa.table({"at": at[index], "doc": doc[index], "part": np.zeros(len(index), np.int32), "asks": pa.array(asks, pa.bool_())})
 
 
 def fetch_sets(docs: pa.Table, meets: pa.Table) -> pa.Table:
@@ -354,23 +419,24 @@ def near_copies(docs: DataFrame) -> DataFrame:
     docs = documents(docs)
     buckets = bucket_count(docs)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, buckets))
-    lists = docs.mapInArrow(list_rarest(frequent, buckets), packed_schema([*LISTED, *SIZES]))
+    lists = docs.mapInArrow(list_rarest(frequent, buckets), packed_schema([*LISTED, *SIZES, BITS]))
     found = materialize(
-        lists.groupBy("bucket").applyInArrow(plan_meetings(buckets), packed_schema([*MEETS, *SIZES])), "shingle-lists"
+        lists.groupBy("bucket").applyInArrow(plan_meetings(buckets), packed_schema([*MEETS, *SIZES, BITS])), "shingle-lists"
     )
-    meets = (
-        found.where(F.col("meet_doc").isNotNull()).select("bucket", *MEETS).groupBy("bucket")
-        .applyInArrow(as_rows(MEETS), "meet_doc long, meet_at long, meet_size int")
-        .select(F.col("meet_doc").alias("doc"), F.col("meet_at").alias("at"), F.col("meet_size").alias("size"))
-    )
-    meets = materialize(meets, "shingle-meetings")
+    meets = materialize(found.groupBy("bucket").applyInArrow(attend, "doc long, at long, size int, bits binary"), "shingle-meetings")
     sizes = meets.groupBy("at").agg(F.sum("size").alias("all"))
-    parts = materialize(sizes.select("at", F.ceil(F.col("all") / MEETING_SHINGLES).cast("int").alias("parts")), "shingle-parts")
-    everyone = meets.join(parts, "at")
+    # Meetings that are dealt over several tasks.
+    parts = materialize(
+        sizes.select("at", F.ceil(F.col("all") / MEETING_SHINGLES).cast("int").alias("parts")).where("parts > 1"), "shingle-parts"
+    )
     home = F.when(F.col("doc") == F.col("at"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
     )
-    places = everyone.select("at", "doc", F.explode(home).alias("part"), (F.col("doc") == F.col("at")).alias("asks"))
+    dealt = meets.join(parts, "at").select("at", "doc", F.explode(home).alias("part"), (F.col("doc") == F.col("at")).alias("asks"))
+    whole = meets.join(parts, "at", "left_anti").groupBy(F.pmod(F.xxhash64("at"), F.lit(buckets)))
+    places = materialize(
+        whole.applyInArrow(screen_meetings, "at long, doc long, part int, asks boolean").unionByName(dealt), "shingle-places"
+    )
 
     def held(places: DataFrame, name: str) -> DataFrame:
         places = places.withColumn("task", F.pmod(F.xxhash64("at", "part"), F.lit(buckets)))
@@ -383,7 +449,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     links = held(places, "shingle-links")
     # In a meeting dealt over several tasks, whoever the centre doesn't reach asks every part.
-    left = links.where(F.col("left").isNotNull()).select("at", F.col("left").alias("doc")).join(parts.where("parts > 1"), "at")
+    left = links.where(F.col("left").isNotNull()).select("at", F.col("left").alias("doc")).join(parts, "at")
     if not left.isEmpty():
         asking = left.select("at", "doc", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("asks"))
         others = places.join(left.select("at").distinct(), "at", "left_semi").withColumn("asks", F.lit(False))

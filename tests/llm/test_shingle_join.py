@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from claimspark.llm import shingle_join
@@ -58,3 +59,23 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     rows = [(5, "a b c d e f", 1, "x")] * 2 + [(None, "a b c d e f", 1, "x")]
     found = shingle_join.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r.doc_id, r.component_id) for r in found] == [(5, 5)] * 2
+
+
+def test_bitmaps_never_part_similar_sets():
+    rng = np.random.default_rng(4)
+    for size in [1, 2, 5, 63, 64, 65, 128, 129, 1000, 3000] * 5:
+        first = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        shared = first[: shingle_join.needed(len(first))]
+        second = np.unique(np.r_[shared, rng.integers(0, 1 << 63, rng.integers(0, size), np.uint64)])
+        similar = 100 * len(shared) >= 80 * (len(first) + len(second) - len(shared))
+        sets = [first, second, rng.integers(0, 1 << 63, size, np.uint64)]
+        kept = shingle_join.may_be_similar(np.array([len(s) for s in sets]), [shingle_join.bitmap(s) for s in sets])
+        assert kept[:2].all() or not similar
+        assert size < 500 or not kept[2]
+
+
+def test_an_id_with_several_texts_keeps_its_links(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words), 1, "x"), (1, " ".join(f"v{i}" for i in range(100)), 1, "x"), (2, " ".join([*words[:99], "z"]), 1, "x")]
+    found = shingle_join.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1)}
