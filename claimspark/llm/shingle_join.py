@@ -290,7 +290,8 @@ def attend(table: pa.Table) -> pa.Table:
     for doc, bits in zip(own["own_doc"].tolist(), _cut_bitmaps(table, own["own_size"])):
         held[doc] = bits if held.get(doc, bits) == bits else b""
     docs = meets["meet_doc"]
-    return pa.table({"doc": docs, "at": meets["meet_at"], "size": meets["meet_size"], "bits": [held[doc] for doc in docs.tolist()]})
+    bits = pa.array([held[doc] for doc in docs.tolist()], pa.binary())
+    return pa.table({"doc": docs, "at": meets["meet_at"], "size": meets["meet_size"], "bits": bits})
 
 
 def screen_meetings(table: pa.Table) -> pa.Table:
