@@ -2,7 +2,9 @@
 
 Each stage works on what the one before kept, written as Parquet and read
 again. All but the last return the columns of ``documents``; the last returns
-packed windows of token ids.
+packed windows of token ids. Rows may lack an id or share it with others: each
+is judged by its own text. Repeated rows are copies of each other, and an empty
+table passes through.
 """
 
 from __future__ import annotations
@@ -14,29 +16,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm import exact_dedup, language_id, packing, shingle_join, word_repeats
+from claimspark.llm.blocks import materialize
 from claimspark.operators.storage import shared_dir
 
 LEAST_CERTAINTY = 0.5  # of a text's words; below it they belong to no known language
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not among ``dropped``; those without an id stay."""
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col("doc_id") == F.col("_dropped"), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a ``_row`` to tell rows apart, ascending with ``doc_id``: that id itself, if no row lacks or shares one.
+
+    Otherwise rows are numbered in order of id, those without one last, and
+    written, as numbers may fall differently another time.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 or doc_id is null")
+    if ids.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    rows = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "pipeline-rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The documents as operators take them, with ``_row`` in place of the id."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows whose ``_row`` is not among the ids ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts in no recognisable language: without letters, or of uncertain words. Texts may mix languages."""
-    return _without(docs, language_id.certainties(docs).where(F.col("certainty") < LEAST_CERTAINTY))
+    rows = _keyed(docs)
+    return _without(rows, language_id.certainties(_by_row(rows)).where(F.col("certainty") < LEAST_CERTAINTY)).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of equal texts."""
-    return _without(docs, exact_dedup.exact_copies(docs).where(~F.col("kept")))
+    """Keep one row of equal texts, that with the smallest id."""
+    rows = _keyed(docs)
+    return _without(rows, exact_dedup.exact_copies(_by_row(rows)).where(~F.col("kept"))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies."""
-    return _without(docs, shingle_join.near_copies(docs).where(F.col("doc_id") != F.col("component_id")))
+    """Keep one row of each group of near copies, that with the smallest id."""
+    rows = _keyed(docs)
+    return _without(rows, shingle_join.near_copies(_by_row(rows)).where(F.col("doc_id") != F.col("component_id"))).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,13 +69,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     ``n_chars`` follows the text.
     """
-    found = word_repeats.without_repeated_passages(docs).where("n_removed > 0")
-    cut = found.select(F.col("doc_id").alias("_cut"), F.col("text").alias("_text"))
-    text = F.when(F.col("_cut").isNotNull(), F.col("_text")).otherwise(F.col("text"))
+    rows = _keyed(docs)
+    found = word_repeats.without_repeated_passages(_by_row(rows)).where("n_removed > 0")
+    cut = found.select(F.col("doc_id").alias("_row"), F.col("text").alias("_text"))
+    text = F.when(F.col("_text").isNotNull(), F.col("_text")).otherwise(F.col("text"))
     changed = {"text": text}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_cut").isNotNull(), F.length("_text")).otherwise(F.col("n_chars"))
-    joined = docs.join(cut, F.col("doc_id") == F.col("_cut"), "left").where(F.col("_cut").isNull() | (F.col("_text") != ""))
+        changed["n_chars"] = F.when(F.col("_text").isNotNull(), F.length("_text")).otherwise(F.col("n_chars"))
+    joined = rows.join(cut, "_row", "left").where(F.col("_text").isNull() | (F.col("_text") != ""))
     return joined.select(*(changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(c) for c in docs.columns))
 
 
