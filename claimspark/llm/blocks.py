@@ -27,6 +27,9 @@ SLICE_BYTES = 32 << 10
 # Bytes of text whose numbers are sent together.
 SEND_BYTES = 24 << 20
 
+# Values of a span whose fingerprint is one sum.
+STRETCH = 64
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
@@ -93,6 +96,22 @@ class Spans:
         self.inverse = powers(_INVERSE, len(values) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The fingerprint of each span.
+
+        Long spans are taken in stretches, each mixed into the result before the
+        next: plain sums of powers are equal for some long sequences of two values.
+        """
+        found = self._sum(start, np.minimum(end, start + STRETCH))
+        rest = np.flatnonzero(end - start > STRETCH)
+        at = start[rest] + STRETCH
+        while len(rest):
+            upto = np.minimum(end[rest], at + STRETCH)
+            found[rest] = mix(found[rest] * np.uint64(_BASE) + self._sum(at, upto))
+            more = upto < end[rest]
+            rest, at = rest[more], upto[more]
+        return found
+
+    def _sum(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
     def every(self, length: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from claimspark.llm import shingle_join
+from claimspark.llm import shingle_join, word_repeats
 
 SCHEMA = "doc_id long, text string, size int, component string"
 
@@ -79,3 +79,14 @@ def test_an_id_with_several_texts_keeps_its_links(spark):
     rows = [(1, " ".join(words), 1, "x"), (1, " ".join(f"v{i}" for i in range(100)), 1, "x"), (2, " ".join([*words[:99], "z"]), 1, "x")]
     found = shingle_join.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1)}
+
+
+def test_long_words_of_two_letters_are_told_apart(spark):
+    # Two words of 1,024 letters whose sums of powers of any odd number are equal modulo 2**64.
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    first, second = ("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+    rows = [(1, " ".join([first] * 5), 1, "x"), (2, " ".join([second] * 5), 1, "x"), (3, " ".join([first] * 6), 1, "x")]
+    found = shingle_join.near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1}
+    kept = word_repeats.repeated_words(spark.createDataFrame([(1, "w " * 49 + first, 1, "x"), (2, "w " * 49 + second, 1, "x")], SCHEMA))
+    assert [r.n_removed for r in kept.collect()] == [0, 0]
