@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from claimspark.llm.blocks import LOWER, Spans, Texts, byte_values, documents, mix, ranges, slices, string_bytes, words
 
-# The fit reads about this many texts of each language, and of each text this many characters.
+# The fit reads about this many texts of each language: whole, or of long ones stretches spread evenly from start to end.
 SAMPLE_TEXTS = 600
-SAMPLE_CHARACTERS = 1500
+SAMPLE_STRETCHES = 6
+STRETCH_CHARACTERS = 250
 HASH_BITS = 16
 SEQUENCE = 48  # words of a training sequence
 BATCH = 64
@@ -231,6 +232,14 @@ def fit_field(texts: list[str], labels: list[str], seed: int = 7) -> Field:
     return Field(kinds, weights.astype(np.float32), moves)
 
 
+def spread_stretches(text: Column) -> Column:
+    """A text, or ``SAMPLE_STRETCHES`` stretches from all over it if it is longer than these."""
+    gap = (F.length(text) - STRETCH_CHARACTERS) / (SAMPLE_STRETCHES - 1)
+    places = F.array(*(F.lit(i) for i in range(SAMPLE_STRETCHES)))
+    parts = F.transform(places, lambda i: F.substring(text, (i * gap).cast("int") + 1, F.lit(STRETCH_CHARACTERS)))
+    return F.when(F.length(text) <= SAMPLE_STRETCHES * STRETCH_CHARACTERS, text).otherwise(F.array_join(parts, " "))
+
+
 def labelled_sample(docs: DataFrame) -> list[tuple[str, str]]:
     """About ``SAMPLE_TEXTS`` texts of each language, chosen by a hash of their ids, outside the held-out fold."""
     labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text").where(
@@ -242,7 +251,7 @@ def labelled_sample(docs: DataFrame) -> list[tuple[str, str]]:
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     picked = labelled.join(F.broadcast(shares), "lang").where((chance < F.col("share")) & F.col("text").rlike(r"\p{L}"))
     picked = picked.orderBy("doc_id").limit(2 * SAMPLE_TEXTS * max(1, len(counts)))
-    return [tuple(r) for r in picked.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS)).collect()]
+    return [tuple(r) for r in picked.select("lang", spread_stretches(F.col("text"))).collect()]
 
 
 def _labelled(docs: DataFrame) -> DataFrame:

@@ -60,3 +60,12 @@ def test_rare_languages_are_learned_among_many(spark):
 def test_nothing_labelled_and_empty_tables(spark):
     assert languages(spark.createDataFrame([], SCHEMA)).count() == 0
     assert languages(spark.createDataFrame([(1, "the thing", None, "x")], SCHEMA).repartition(1)).first().lang_pred == "und"
+
+
+def test_a_language_that_shows_late_in_long_texts_is_learned(spark):
+    # Made-up texts that all begin with the same 3,000 characters of numbers.
+    words = {"en": "the thing with a house", "de": "der Baum und mit ein"}
+    rows = [(i, "123 " * 750 + f"{words[lang]} " * 150, lang) for i, lang in enumerate(list(words) * 60)]
+    rows += [(1000 + i, words[lang], None) for i, lang in enumerate(words)]
+    found = {r.doc_id: r.lang_pred for r in languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [found[1000], found[1001]] == list(words)
