@@ -1,36 +1,33 @@
 """Result tables: where they live and how they are written.
 
 Results are Parquet tables under a shared folder, one set per extract they were
-computed from. Yearly results are written with dynamic partition overwrite, so a
-rerun (or a resumed run after a stop) replaces exactly the years it computes,
-those that have become empty included, and never duplicates rows; a job killed
-mid-write leaves the previous partitions in place because files are committed
-only when the write job commits.
+computed from. Those that are added to over the years are written through
+:mod:`claimspark.operators.published`.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediates and results.
 
     This is the folder named by ``spark.checkpoint.dir``. When the session sets
-    none, it is a folder on the cluster's default file system; only where that
-    is the local one, as in local mode, the session's warehouse folder is used.
+    none, it is a folder on the cluster's default file system, or in local mode
+    the session's warehouse folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
         if default.startswith("file:"):
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = spark.conf.get("spark.sql.warehouse.dir")
         else:
             folder = f"{default.rstrip('/')}/user/{spark.sparkContext.sparkUser()}/claimspark"
@@ -60,15 +57,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
 
 
 def write_years(df: DataFrame, path: str, column: str, years: Sequence[int]) -> None:
-    """Write ``df`` partitioned by ``column`` and replace every one of ``years``, also those without rows now."""
-    run = uuid.uuid4().hex
-    write_partitions(df.withColumn("_run", F.lit(run)), path, [column])
-    stamp = StructType([StructField("_run", StringType()), StructField(column, IntegerType())])
-    old = read_written(df.sparkSession, path, stamp).where(
-        F.col(column).isin(list(years)) & ~F.col("_run").eqNullSafe(run)
-    )
-    for row in old.select(column).distinct().collect():
-        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={row[0]}")
+    """Write ``df`` partitioned by ``column`` and empty those of ``years`` that it has no rows for.
+
+    For tables that others read as plain folders. ``df`` should be a scan: its
+    years are looked up before it is written.
+    """
+    found = {row[0] for row in df.select(column).distinct().collect()}
+    write_partitions(df, path, [column])
+    for year in set(years) - found:
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={year}")
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -86,19 +83,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.to(schema)
 
 
-def append_conformed(df: DataFrame, path: str, schema: StructType, column: str, years: Sequence[int]) -> None:
-    """Add ``df`` to a declared-schema table partitioned by ``column``, replacing ``years``."""
-    write_years(conform(df, schema), path, column, years)
-
-
-def read_partitions(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A Parquet table, optionally with a declared schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table written at ``path``, read with the schema it was written with.
 

@@ -32,7 +32,8 @@ from claimspark.operators.joins import (
     match_exact,
     match_prefixes,
 )
-from claimspark.operators.storage import read_written, result_path, write_years
+from claimspark.operators.published import publish_years
+from claimspark.operators.storage import result_path
 from claimspark.plans.readmission import diagnoses_long
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
@@ -398,8 +399,7 @@ def stay_comorbidity_scores_job(
     scores = stay_scores(stay_classes(_cohort_codes(t, year), t.condition_codes, exact), age_as_written)
     path = result_path(spark, "stay_comorbidity_scores", source, output)
     stamped = scores.withColumn("score_year", F.lit(year))
-    write_years(stamped, path, "score_year", [year])
-    return read_written(spark, path, stamped.schema).where(F.col("score_year") == year).select(*scores.columns)
+    return publish_years(stamped, path, "score_year", [year]).select(*scores.columns)
 
 
 def patient_crosswalk_job(spark: SparkSession, source: str) -> DataFrame:
@@ -442,10 +442,7 @@ def patient_conditions_job(
     conditions = patient_conditions(Tables(spark, source), year)
     path = result_path(spark, "patient_conditions", source, output)
     stamped = conditions.withColumn("condition_year", F.lit(year))
-    write_years(stamped, path, "condition_year", [year])
-    return read_written(spark, path, stamped.schema).where(F.col("condition_year") == year).select(
-        "person_id", "condition"
-    )
+    return publish_years(stamped, path, "condition_year", [year]).select("person_id", "condition")
 
 
 def patient_comorbidity_score_job(spark: SparkSession, source: str, year: int = PERSON_YEAR) -> DataFrame:

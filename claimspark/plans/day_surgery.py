@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from claimspark.functions import predicates as P
 from claimspark.functions.ranks import percentile_group
 from claimspark.operators.joins import broadcast_bounded
-from claimspark.operators.storage import read_written, result_path, write_years
+from claimspark.operators.published import publish_years
+from claimspark.operators.storage import result_path
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -322,14 +323,9 @@ def day_surgery_index_job(
     if years is None:
         # The years of the extract: a handful of values, bounded by the time span.
         years = sorted(r.year for r in Tables(spark, source).stays.select("year").distinct().collect())
-    in_years = F.col("year").isin(list(years))
-    write_years(chain.volumes, f"{root}/facility_volumes", "year", years)
-    write_years(chain.fpv, f"{root}/facility_procedure_volumes", "year", years)
-    volumes = read_written(spark, f"{root}/facility_volumes", chain.volumes.schema).where(in_years)
-    fpv = read_written(spark, f"{root}/facility_procedure_volumes", chain.fpv.schema).where(in_years)
+    volumes = publish_years(chain.volumes, f"{root}/facility_volumes", "year", years)
+    fpv = publish_years(chain.fpv, f"{root}/facility_procedure_volumes", "year", years)
     volumes = volumes.select("year", "facility", "t_f", "d_f")
     fpv = fpv.select("year", "facility", "procedure", "t_fa", "d_fa")
     scored = score(fused_ranks(volumes, fpv, volume_of=volume_of, innovation_descending=innovation_descending))
-    write_years(scored, f"{root}/score", "year", years)
-    written = read_written(spark, f"{root}/score", scored.schema).where(in_years)
-    return written.select(*scored.columns)
+    return publish_years(scored, f"{root}/score", "year", years)

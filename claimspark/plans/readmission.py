@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from claimspark.functions import predicates as P
 from claimspark.functions.dates import whole_days
 from claimspark.operators.joins import broadcast_bounded
-from claimspark.operators.storage import read_written, result_path, write_years
+from claimspark.operators.published import publish_years
+from claimspark.operators.storage import result_path
 from claimspark.operators.timeline import ordered_neighbors
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
@@ -578,8 +579,7 @@ def _write_cohort(
     spark: SparkSession, df: DataFrame, name: str, source: str, output: str | None, first: int, last: int,
 ) -> DataFrame:
     path = result_path(spark, name, source, output)
-    write_years(df, path, "study_year", range(first, last + 1))
-    return read_written(spark, path, df.schema).where(F.col("study_year").between(first, last))
+    return publish_years(df, path, "study_year", range(first, last + 1))
 
 
 def surgical_readmission_cohort_job(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from claimspark.operators.components import smallest_reachable
 from claimspark.operators.joins import match_code_prefixes
+from claimspark.operators.published import PublishedTable, publish_years
 from claimspark.plans import occupancy, population, readmission, risk_model
 from claimspark.streaming import link_validation_stream
 
@@ -19,8 +20,8 @@ def test_an_emptied_year_is_replaced_and_others_stay(spark, sf0001, tmp_path):
     daily = occupancy.daily_occupancy_years(
         links.where("false"), spark.read.parquet(f"{sf0001}/unit_stays.parquet"), spark.read.parquet(f"{sf0001}/bed_counts.parquet"), 2019, 2019
     )
-    occupancy.append_conformed(daily, output, occupancy.DAILY_SCHEMA, "year", [2019])
-    left = spark.read.schema(occupancy.DAILY_SCHEMA).parquet(output).groupBy("year").count().collect()
+    publish_years(daily, output, "year", [2019], occupancy.DAILY_SCHEMA)
+    left = PublishedTable(spark, output, "year").read(occupancy.DAILY_SCHEMA).groupBy("year").count().collect()
     assert {r.year: r["count"] for r in left} == {2018: years[2018]}
 
 

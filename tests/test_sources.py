@@ -1,4 +1,4 @@
-"""Sources and sinks: code-list text, declared schemas, conformed appends and ingest reruns."""
+"""Sources and sinks: code-list text, declared schemas and ingest reruns."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from claimspark.operators.storage import append_conformed, read_partitions
 from claimspark.plans.comorbidity import load_condition_codes
 from claimspark.sources.codes import read_code_list
 from claimspark.sources.database import latest_versions_query
@@ -35,17 +33,6 @@ def test_declared_schema_rejects_drifted_types(spark):
         read_table(spark, folder, "study_cohort").collect()
 
 
-def test_append_conformed_drops_undeclared_and_replaces_partition(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="conform-"), "t")
-    schema = StructType([StructField("v", StringType()), StructField("year", IntegerType())])
-    df = spark.createDataFrame([("a", 2020, 1), ("b", 2021, 2)], "v string, year int, extra int")
-    append_conformed(df, path, schema, ["year"])
-    append_conformed(spark.createDataFrame([("c", 2021, 3)], "v string, year int, extra int"), path, schema, ["year"])
-    got = sorted((r.v, r.year) for r in read_partitions(spark, path).collect())
-    assert got == [("a", 2020), ("c", 2021)]
-    assert "extra" not in read_partitions(spark, path).columns
-
-
 def test_ingest_rerun_replaces_years_only(spark, sf001):
     out = tempfile.mkdtemp(prefix="ingest-")
     full = {(r.table_name, r.year): r.rows for r in annual_tables_ingest_job(spark, sf001, output=out).collect()}
