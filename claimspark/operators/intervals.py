@@ -29,8 +29,3 @@ def explode_days(
     last = F.least(F.to_date(end), hi)
     usable = start.isNotNull() & end.isNotNull() & (end >= start) & (first <= last)
     return df.where(usable).withColumn(name, F.explode(F.sequence(first, last)))
-
-
-def calendar(spark, lo: dt.date, hi: dt.date, name: str = "day") -> DataFrame:
-    """One row per day of ``[lo, hi]``."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(name))

@@ -34,7 +34,7 @@ from claimspark.operators.joins import (
 )
 from claimspark.operators.published import publish_years
 from claimspark.operators.storage import result_path
-from claimspark.plans.readmission import diagnoses_long
+from claimspark.plans.readmission import blocked_facilities
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -210,21 +210,40 @@ def long_term_evidence(evidence: DataFrame, crosswalk: DataFrame, code_list: Dat
     )
 
 
+def hospital_matches(tables: Tables, code_list: DataFrame, year: int) -> DataFrame:
+    """The classes of all diagnoses coded in acute care in years N-1 and N, by pseudonym with the stay's dates.
+
+    Codes are looked up where the tables are read, so only the few diagnoses
+    that match a class are joined to their stays. As in
+    :func:`~claimspark.plans.readmission.diagnoses_long`, diagnoses of the unit
+    that gave the stay's principal diagnosis and placeholder codes don't count.
+    """
+    years, none = F.col("year").isin(year - 1, year), F.lit(None).cast("int")
+
+    def coded(name: str, *columns: Column | str, order: Column = none) -> DataFrame:
+        return tables.get(name).where(years).select(
+            *STAY_KEY, F.lit(name).alias("_table"), order.alias("_order"), F.explode(F.array(*columns)).alias("code")
+        )
+
+    codes = coded("stays", F.nullif("principal_dx", F.lit("RSSABS")), "related_dx").unionByName(coded("associated_dx", "code"))
+    codes = codes.unionByName(coded("unit_stays", "principal_dx", "related_dx", order=F.coalesce("um_order", "rum_order")))
+    found = match_prefixes(codes.where(~F.col("code").isin("XXXX", "xxxx")), code_list)
+    stays = tables.stays.where(years).join(blocked_facilities(tables.facility_registry), "facility_id", "left_anti").select(
+        *STAY_KEY, F.substring("principal_unit", 1, 2).try_cast("int").alias("_principal")
+    )
+    links = tables.stay_links.where(years).select(
+        *STAY_KEY, "patient_id", F.to_date("admitted").alias("start"), F.to_date("discharged").alias("end")
+    )
+    other_unit = (F.col("_table") != "unit_stays") | ~F.col("_order").eqNullSafe(F.col("_principal"))
+    return found.join(stays, STAY_KEY).where(other_unit).join(links, STAY_KEY).select("patient_id", "condition", "start", "end")
+
+
 def hospital_evidence(
     tables: Tables, crosswalk: DataFrame, code_list: DataFrame, year: int = PERSON_YEAR,
 ) -> DataFrame:
     """Acute-care diagnoses of years N-1 and N that match a class, by person with stay dates."""
-    dx = diagnoses_long(tables.stays, tables.unit_stays, tables.associated_dx, tables.facility_registry,
-                        years=[year - 1, year])
-    links = tables.stay_links.where(F.col("year").isin(year - 1, year)).select(
-        *STAY_KEY, "patient_id", "admitted", "discharged"
-    )
-    return (
-        match_prefixes(dx.join(links, STAY_KEY), load_condition_codes(code_list))
-        .join(crosswalk, "patient_id")
-        .select("person_id", "condition", F.to_date("admitted").alias("start"),
-                F.to_date("discharged").alias("end"))
-    )
+    found = hospital_matches(tables, load_condition_codes(code_list), year)
+    return found.join(crosswalk, "patient_id").select("person_id", "condition", "start", "end")
 
 
 def lookback_window(year: int) -> tuple[dt.date, dt.date]:
@@ -273,17 +292,6 @@ def drug_evidence(evidence: DataFrame, crosswalk: DataFrame, year: int = PERSON_
     return counts.where(rule).select("person_id", "condition")
 
 
-def classified_evidence(evidence: DataFrame, crosswalk: DataFrame, year: int = PERSON_YEAR) -> DataFrame:
-    """Procedure and case-mix evidence already classified, in the look-back window."""
-    lo, hi = lookback_window(year)
-    return (
-        evidence.where(F.col("source").isin("CCAM", "GHM") & F.col("start").between(F.lit(lo), F.lit(hi)))
-        .where(F.col("condition").isNotNull())
-        .join(crosswalk, "patient_id")
-        .select("person_id", "condition")
-    )
-
-
 def apply_hierarchy(conditions: DataFrame) -> DataFrame:
     """Upgrade diabetes, then let each severe form remove its mild form. Idempotent."""
     sets = conditions.groupBy("person_id").agg(F.collect_set("condition").alias("s"))
@@ -308,12 +316,7 @@ def patient_conditions(tables: Tables, year: int = PERSON_YEAR) -> DataFrame:
     crosswalk = patient_crosswalk(tables.beneficiary_versions)
     codes = load_condition_codes(tables.condition_codes)
     lo, hi = lookback_window(year)
-    dx = diagnoses_long(tables.stays, tables.unit_stays, tables.associated_dx, tables.facility_registry,
-                        years=[year - 1, year])
-    links = tables.stay_links.where(F.col("year").isin(year - 1, year)).select(
-        *STAY_KEY, "patient_id", F.to_date("admitted").alias("start"), F.to_date("discharged").alias("end")
-    )
-    hospital = match_prefixes(dx.join(links, STAY_KEY), codes).select("patient_id", "condition", "start", "end")
+    hospital = hospital_matches(tables, codes, year)
     ald = match_prefixes(
         tables.evidence.where(F.col("source") == "ALD").select("patient_id", "code", "start", "end"), codes
     ).select("patient_id", "condition", "start", _sentinel_to_null(F.col("end")).alias("end"))

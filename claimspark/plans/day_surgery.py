@@ -25,7 +25,7 @@ from claimspark.functions import predicates as P
 from claimspark.functions.ranks import percentile_group
 from claimspark.operators.joins import broadcast_bounded
 from claimspark.operators.published import publish_years
-from claimspark.operators.storage import result_path
+from claimspark.operators.storage import cut_lineage, result_path
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -243,6 +243,11 @@ class DaySurgery:
         self.fpv = facility_procedure_volumes(self.surgery, self.acts)
         self.derive(self.volumes, self.fpv)
 
+    def materialize(self) -> None:
+        """Compute the surgical stays once, for all that follows."""
+        self.surgery = cut_lineage(self.surgery)
+        self.derive(facility_volumes(self.surgery), facility_procedure_volumes(self.surgery, self.acts))
+
     def derive(self, volumes: DataFrame, fpv: DataFrame) -> None:
         self.volumes, self.fpv = volumes, fpv
         self.npv = national_procedure_volumes(fpv)
@@ -323,6 +328,7 @@ def day_surgery_index_job(
     if years is None:
         # The years of the extract: a handful of values, bounded by the time span.
         years = sorted(r.year for r in Tables(spark, source).stays.select("year").distinct().collect())
+    chain.materialize()
     volumes = publish_years(chain.volumes, f"{root}/facility_volumes", "year", years)
     fpv = publish_years(chain.fpv, f"{root}/facility_procedure_volumes", "year", years)
     volumes = volumes.select("year", "facility", "t_f", "d_f")

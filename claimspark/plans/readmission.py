@@ -21,7 +21,8 @@ partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +34,7 @@ from claimspark.operators.joins import broadcast_bounded
 from claimspark.operators.published import publish_years
 from claimspark.operators.storage import result_path
 from claimspark.operators.timeline import ordered_neighbors
+from claimspark.plans.regrouping import latest_groups
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -177,11 +179,13 @@ def _study_year_rows(stays: DataFrame, first: int, last: int, prior_year: bool =
 def linked_stays_years(
     stays: DataFrame, links: DataFrame, versions: DataFrame, registry: DataFrame,
     first: int, last: int, link_flags: Sequence[str] = P.READMISSION_LINK_FLAGS, prior_year: bool = False,
-    carry: Sequence[str] = (),
+    carry: Sequence[str] = (), versions_of: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Linked, regrouped and filtered stays for study years ``first..last``, stamped ``study_year``.
 
-    ``carry`` names further columns of the stays to keep.
+    ``carry`` names further columns of the stays to keep. Stays are grouped in
+    their own year's version only, or with ``versions_of`` in the version it
+    names for their year, or else the nearest earlier one.
     """
     lowest = first - 1 if prior_year else first
     st = _study_year_rows(stays, first, last, prior_year).where(~F.col("stay_type").eqNullSafe("B"))
@@ -191,11 +195,11 @@ def linked_stays_years(
         .where(F.col("patient_id").isNotNull() & ~P.is_placeholder("patient_id"))
         .select(*STAY_KEY, "patient_id", "admitted", "discharged")
     )
-    gv = (
-        versions.where(F.col("year").between(lowest, last + 1))
-        .where(F.col("version") == F.concat(F.lit("G"), F.col("year").cast("string")))
-        .select(*STAY_KEY, "ghm")
-    )
+    gv = versions.where(F.col("year").between(lowest, last + 1))
+    if versions_of is None:
+        gv = gv.where(F.col("version") == F.concat(F.lit("G"), F.col("year").cast("string"))).select(*STAY_KEY, "ghm")
+    else:
+        gv = latest_groups(gv, versions_of).drop("version")
     joined = (
         st.drop("ghm")
         .join(ln, STAY_KEY)
@@ -254,6 +258,7 @@ class CohortRules:
     days: int = 30                       # longest gap counted as a readmission
     prior_year: bool = False             # also load year N-1, so the washout sees December stays
     split_patients: bool = False         # cut long patient timelines into range chunks (see below)
+    versions_of: Mapping[int, str] | None = None  # classification version for each year's stays, else the year's own
 
 
 SURGICAL = CohortRules()
@@ -334,7 +339,7 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
     """
     linked = linked_stays_years(tables.stays, tables.stay_links, tables.ghm_versions,
                                 tables.facility_registry, first, last, prior_year=rules.prior_year,
-                                carry=["principal_unit"])
+                                carry=["principal_unit"], versions_of=rules.versions_of)
     if not rules.spillover:
         linked = linked.where(F.col("year") <= F.col("study_year"))
     staged = classify(linked)
@@ -672,3 +677,23 @@ def readmission_rates_by_window_job(
     return days.groupBy("study_year", "days").agg(
         F.count(F.lit(1)).alias("patients"), F.count_if(F.col("soonest") <= F.col("days")).alias("readmitted")
     ).withColumn("rate", (F.col("readmitted") / F.col("patients")).cast("double"))
+
+
+def readmission_rule_comparison_job(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The surgical readmission rate of study year N under each combination of three debatable rules.
+
+    ``spillover`` lets early stays of year N+1 count, ``gap_test`` takes a next
+    admission on the day of discharge for a transfer, and ``prior_year`` lets
+    the washout see December stays.
+    """
+    tables, rates = Tables(spark, source), None
+    for spillover, gap_test, prior_year in itertools.product((True, False), repeat=3):
+        rules = CohortRules(spillover=spillover, transfer_gap_test=gap_test, prior_year=prior_year)
+        found = cohorts(tables, year, year, rules).where(F.col("couple").isin(0, 1)).agg(
+            F.count(F.lit(1)).alias("patients"), F.count_if(F.col("couple") == 1).alias("readmitted")
+        )
+        choices = [F.lit(v).alias(n) for n, v in (("spillover", spillover), ("gap_test", gap_test), ("prior_year", prior_year))]
+        rate = F.try_divide("readmitted", "patients").cast("double").alias("rate")
+        found = found.select(*choices, "patients", "readmitted", rate)
+        rates = found if rates is None else rates.unionByName(found)
+    return rates
