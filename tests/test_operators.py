@@ -1,4 +1,4 @@
-"""Operators: size-checked broadcast, prefix lookup, day explosion, first failing check."""
+"""Operators: size-checked broadcast, prefix lookup, presence by day, first failing check."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from claimspark.operators.intervals import explode_days
+from claimspark.operators.intervals import present_by_day
 from claimspark.operators.joins import broadcast_bounded, match_prefixes, prefix_free
 from claimspark.plans.quality import first_failure
 
@@ -41,14 +41,23 @@ def test_prefix_match_once_per_class(spark):
     assert {r.id: sorted(r.c) for r in left.collect()} == {"a": [1, 2], "b": [1], "c": []}
 
 
-def test_explode_days_clips_and_skips_bad_intervals(spark):
-    df = spark.createDataFrame(
-        [(1, dt.datetime(2022, 12, 30), dt.datetime(2023, 1, 2)),
-         (2, dt.datetime(2023, 3, 5), dt.datetime(2023, 3, 4)),
-         (3, None, dt.datetime(2023, 3, 4))],
-        "id int, s timestamp_ntz, e timestamp_ntz")
-    out = explode_days(df, F.col("s"), F.col("e"), dt.date(2023, 1, 1), dt.date(2023, 12, 31))
-    assert sorted((r.id, r.day) for r in out.collect()) == [(1, dt.date(2023, 1, 1)), (1, dt.date(2023, 1, 2))]
+def test_presence_clips_merges_and_skips_bad_intervals(spark):
+    def d(text: str) -> dt.datetime:
+        return dt.datetime.fromisoformat(text)
+
+    rows = [
+        ("u", 1, d("2022-12-30"), d("2023-01-02")), ("u", 1, d("2023-01-02"), d("2023-01-03")), ("u", 2, d("2023-01-03"), d("2023-01-03")),
+        ("u", 3, d("2023-01-05"), d("2023-01-04")), ("u", 4, None, d("2023-01-04")), ("u", 5, d("2024-01-01"), d("2024-01-02")),
+        ("u", 6, d("2023-12-31"), d("2024-01-02")), ("v", 1, d("2023-01-01"), d("2023-01-09")), ("v", 1, d("2023-01-03"), d("2023-01-04")),
+        ("v", 1, d("2023-01-09"), d("2023-01-09")),
+    ]
+    df = spark.createDataFrame(rows, "unit string, who int, s timestamp_ntz, e timestamp_ntz")
+    lo, hi = F.lit(dt.date(2023, 1, 1)), F.lit(dt.date(2023, 12, 31))
+    found = present_by_day(df, ["unit"], ["who"], F.col("s"), F.col("e"), lo, hi).collect()
+    assert {(r.unit, r.day.isoformat(), r.present) for r in found} == {
+        ("u", "2023-01-01", 1), ("u", "2023-01-02", 1), ("u", "2023-01-03", 2), ("u", "2023-12-31", 1),
+        *(("v", f"2023-01-0{i}", 1) for i in range(1, 10)),
+    }
 
 
 def test_first_failure_in_order(spark):
