@@ -10,6 +10,7 @@ incompatible pair are merged from their characters on.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -54,24 +55,43 @@ class Merges:
         return list(token)
 
     def merge(self, symbols: list[str]) -> list[int]:
-        """Join the pair of lowest rank, the leftmost first, until none is left."""
-        symbols = list(symbols)
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 40), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == 1 << 40:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        """Join the pair of lowest rank, the leftmost first, until none is left.
+
+        Pairs wait in a heap and symbols are linked to their neighbours, so a
+        very long word takes little more time per character than a short one.
+        """
+        symbols, size = list(symbols), len(symbols)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting = [(rank, at) for at, pair in enumerate(zip(symbols, symbols[1:])) if (rank := self.ranks.get(pair)) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, at = heapq.heappop(waiting)
+            right = after[at]
+            # A pair one of whose symbols has been joined with another since has a different rank or none.
+            if right == size or self.ranks.get((symbols[at], symbols[right])) != rank:
+                continue
+            symbols[at] += symbols[right]
+            symbols[right] = ""
+            after[at] = after[right]
+            if after[at] < size:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < size:
+                    found = self.ranks.get((symbols[left], symbols[after[left]]))
+                    if found is not None:
+                        heapq.heappush(waiting, (found, left))
         return [self.vocabulary[s] for s in symbols if s in self.vocabulary]
 
     def guess(self, word: str) -> list[int]:
         """The longest token at each place; the last one must hold the word end."""
         vocabulary, end, size, at, out = self.vocabulary, self.end, len(word), 0, []
         while at < size:
-            last = vocabulary.get(word[at:] + end)
+            reach = at + self.longest.get(word[at : at + 2], 1)
+            last = vocabulary.get(word[at:] + end) if reach >= size else None
             if last is not None:
                 out.append(last)
                 return out
-            upto = min(size - 1, at + self.longest.get(word[at : at + 2], 1))
+            upto = min(size - 1, reach)
             while upto > at and (token := vocabulary.get(word[at:upto])) is None:
                 upto -= 1
             if upto == at:

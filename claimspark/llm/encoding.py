@@ -20,8 +20,9 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-# Pieces remembered by one worker; beyond it the memory starts afresh.
+# Pieces remembered by one worker, and the characters they may have together; beyond either the memory starts afresh.
 REMEMBERED = 600_000
+REMEMBERED_CHARACTERS = 1 << 24
 # Pieces in which normalisation is lower-casing at most, and no special token can hide: cut without the library.
 _PLAIN = re.compile(r"[ ]?[!-;=-~\xc0-\xff]+")
 # White space that Python splits at, but tokenizers don't.
@@ -85,6 +86,7 @@ class Pieces:
 
     def _forget(self) -> None:
         self.slots: dict[str, int] = {}
+        self.characters = 0
         self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
@@ -119,6 +121,7 @@ class Pieces:
         ]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         self.slots.update(zip(pieces, itertools.count(len(self.slots))))
+        self.characters += sum(map(len, pieces))
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
         self.lengths = np.r_[self.lengths, lengths]
         self.ids = np.r_[self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths.sum()))]
@@ -142,7 +145,7 @@ class Pieces:
         """The ids of all texts, one after the other, and the number of each."""
         cut = [self._cut(text) for text in texts]
         pieces = list(itertools.chain.from_iterable(cut))
-        if len(self.slots) > REMEMBERED:
+        if len(self.slots) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self._forget()
         slots = np.fromiter(map(self.slots.get, pieces, itertools.repeat(-1)), np.int64, len(pieces))
         unknown = np.flatnonzero(slots < 0).tolist()

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from claimspark.llm import encoding
 from claimspark.llm.bpe import GuessedPieces, Merges, encode_texts, encoding_digests
 from claimspark.llm.encoding import Pieces, read_tokenizer
 from claimspark.llm.packing import pack, packing_plan
@@ -63,6 +65,25 @@ def test_a_wrong_guess_is_noticed():
     assert merges.encode(words) == exact
 
 
+def test_very_long_words_take_seconds():
+    definition = read_tokenizer(tokenizer_file("word_bpe_49k.json"))
+    rng = random.Random(2)
+    words = ["".join(rng.choice("abcdefghinorst") for _ in range(100_000)), "ab" * 50_000]
+    started = time.monotonic()
+    ids, lengths = GuessedPieces(definition).encode(words)
+    assert time.monotonic() - started < 20
+    expected = Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(lengths)[:-1])] == [e.ids for e in expected]
+
+
+def test_memory_starts_afresh_after_many_characters(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_CHARACTERS", 1000)
+    pieces = Pieces(read_tokenizer(tokenizer_file("word_bpe_49k.json")))
+    for i in range(20):
+        pieces.encode([f"{'x' * 300}{i}"])
+    assert len(pieces.slots) < 10
+
+
 def test_texts_encode_and_decode_in_spark(spark):
     path = tokenizer_file("word_bpe_49k.json")
     library, texts = Tokenizer.from_str(read_tokenizer(path)), made_up_texts(200)
