@@ -20,6 +20,7 @@ from claimspark.functions import predicates as P
 from claimspark.functions.dates import whole_days
 from claimspark.functions.ranks import percentile_group
 from claimspark.operators.joins import broadcast_bounded
+from claimspark.operators.ranking import with_percentile_group
 from claimspark.plans.readmission import diagnoses_long
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
@@ -121,6 +122,17 @@ def facility_volume_percentiles_job(spark: SparkSession, source: str) -> DataFra
     return volumes.select("year", "facility_id", "stays", percentile_group("stays", ["year"]).alias("pct_group"))
 
 
+def patient_use_percentiles_job(spark: SparkSession, source: str) -> DataFrame:
+    """Each patient's stays and nights per year, with the percentile group of the nights among all patients of the year.
+
+    This finds heavy users of hospital care. A year holds the patients of the
+    whole country, so they are ranked over many tasks.
+    """
+    df = _linked(Tables(spark, source), "inner").where(F.col("patient_id").isNotNull() & ~P.is_placeholder("patient_id"))
+    use = df.groupBy("year", "patient_id").agg(F.count(F.lit(1)).alias("stays"), F.sum("nights").alias("nights"))
+    return with_percentile_group(use, "nights", ["year"])
+
+
 def ghm_version_changes_job(spark: SparkSession, source: str) -> DataFrame:
     """Per year and grouping version, stays whose case-mix group or category changes when regrouped."""
     t = Tables(spark, source)

@@ -88,3 +88,28 @@ DIAGNOSIS_CODE_FREQUENCIES_SQL = f"""
 SELECT year, dx_type, code, count(*) AS rows, count(DISTINCT (facility_id, stay_id)) AS stays
 FROM ({DIAGNOSES_LONG_SQL}) d GROUP BY ALL
 """
+
+PATIENT_USE_PERCENTILES_SQL = """
+WITH use AS (
+  SELECT s.year, TRIM(l.patient_id) AS patient_id, count(*) AS stays, CAST(sum(s.nights) AS BIGINT) AS nights
+  FROM stays s JOIN stay_links l USING (year, facility_id, stay_id)
+  WHERE TRIM(l.patient_id) NOT IN ('', '00000000000000000', 'ZZZZZZZZZZZZZZZZZ')
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN nights IS NOT NULL THEN CAST(floor(
+    (rank() OVER (PARTITION BY year ORDER BY nights ASC NULLS LAST) + (count(*) OVER (PARTITION BY year, nights) - 1) / 2.0)
+    * 100 / (count(nights) OVER (PARTITION BY year) + 1)) AS INTEGER) END AS pct_group
+FROM use
+"""
+
+PATIENTS_OVER_YEARS_SQL = """
+WITH seen AS (SELECT DISTINCT year, facility_id, TRIM(patient_id) AS patient_id FROM stay_links WHERE TRIM(patient_id) <> ''),
+places AS (SELECT * FROM seen UNION SELECT year, NULL, patient_id FROM seen),
+spans AS (
+  SELECT y.year, y.facility_id, p.patient_id, bool_or(p.year < y.year) AS earlier
+  FROM (SELECT DISTINCT year, facility_id FROM places) y
+  JOIN places p ON p.facility_id IS NOT DISTINCT FROM y.facility_id AND p.year BETWEEN y.year - 2 AND y.year
+  GROUP BY ALL
+)
+SELECT year, facility_id, count(*) AS patients, count(*) FILTER (WHERE NOT earlier) AS new_patients FROM spans GROUP BY ALL
+"""

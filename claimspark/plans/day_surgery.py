@@ -87,6 +87,21 @@ def surgical_stays(
     )
 
 
+def surgical_passages(surgery: DataFrame, units: DataFrame, registry: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """Surgical stays once for each passage through a unit, with the facility that the passage is reported under.
+
+    Passages at sites of facilities that report twice are left out, so a stay
+    counts as often as it has other passages.
+    """
+    blocked = broadcast_bounded(registry.where(F.col("reports_twice")).select("facility_id", F.lit(True).alias("_blocked")).distinct())
+    sites = _years(units, years).join(blocked.withColumnRenamed("facility_id", "site_id"), "site_id", "left_anti").select(*STAY_KEY, "site_id")
+    facility = F.when(F.col("_blocked"), F.col("site_id")).otherwise(F.col("facility_id"))
+    return (
+        surgery.select(*STAY_KEY, "same_day").join(sites, STAY_KEY).join(blocked, "facility_id", "left")
+        .select(*STAY_KEY, facility.alias("facility"), "same_day")
+    )
+
+
 def facility_volumes(surgery: DataFrame) -> DataFrame:
     """``t_f`` surgical stays and ``d_f`` same-day surgical stays per year and facility."""
     return surgery.groupBy("year", "facility").agg(
@@ -222,7 +237,11 @@ def fused_ranks(volumes: DataFrame, fpv: DataFrame, max_rate: float = INNOVATIVE
     ``innovation_descending=False`` ranks larger innovative volumes higher
     instead of lower.
     """
-    base = facility_indices(volumes, fpv, max_rate, min_volume, volume_of)
+    return ranked_facilities(facility_indices(volumes, fpv, max_rate, min_volume, volume_of), innovation_descending)
+
+
+def ranked_facilities(base: DataFrame, innovation_descending: bool = True) -> DataFrame:
+    """Facilities with the percentile groups of their three figures within each year."""
     base = base.withColumn("io_rounded", F.round("io_f", IO_DECIMALS))
     return base.select(
         "year", "facility", "t_f", "d_f", "io_f", "inno_f",
@@ -335,3 +354,20 @@ def day_surgery_index_job(
     fpv = fpv.select("year", "facility", "procedure", "t_fa", "d_fa")
     scored = score(fused_ranks(volumes, fpv, volume_of=volume_of, innovation_descending=innovation_descending))
     return publish_years(scored, f"{root}/score", "year", years)
+
+
+def day_surgery_index_by_passage_job(spark: SparkSession, source: str, years: Sequence[int] | None = None) -> DataFrame:
+    """The day-surgery score with stays counted once per unit passage and volumes summed over procedures.
+
+    Older published figures were counted this way; this reproduces them. The
+    volumes are the passages, times the number of procedures that the facility
+    does as same-day surgery, and same-day volume is ranked on that figure.
+    """
+    t = Tables(spark, source)
+    surgery = surgical_stays(t.stays, t.stay_links, t.unit_stays, t.facility_registry, years)
+    passages = cut_lineage(surgical_passages(surgery, t.unit_stays, t.facility_registry, years))
+    fpv = cut_lineage(facility_procedure_volumes(passages, _years(t.medical_acts, years)))
+    procedures = fpv.where(F.col("d_fa") > 0).groupBy("year", "facility").agg(F.count(F.lit(1)).alias("_procedures"))
+    base = join_facility(facility_indices(facility_volumes(passages), fpv), procedures)
+    base = base.withColumns({"t_f": F.col("t_f") * F.col("_procedures"), "d_f": F.col("d_f") * F.col("_procedures")})
+    return score(ranked_facilities(base))

@@ -99,3 +99,14 @@ SELECT year, facility, t_f AS volume_surgery, d_f AS volume_ambu, io_f AS io, in
        CAST(0.5 * rank_ambu + 0.3 * rank_io + 0.2 * rank_inno AS DOUBLE) AS score
 FROM ranked
 """
+
+# Every passage outside sites that report twice counts by itself; each figure then follows from the passages.
+DAY_SURGERY_INDEX_BY_PASSAGE_SQL = _WITH.replace("""  WHERE si.rk = 1
+""", "").replace("""ranked AS (
+""", """ranked AS (
+  WITH done AS (SELECT year, facility, count(*) AS procedures FROM fpv WHERE d_fa > 0 GROUP BY ALL),
+  base AS (
+    SELECT b.year, b.facility, b.t_f * n.procedures AS t_f, b.d_f * n.procedures AS d_f, b.io_f, b.io_r, b.inno_f
+    FROM base b JOIN done n ON n.year = b.year AND n.facility IS NOT DISTINCT FROM b.facility
+  )
+""") + DAY_SURGERY_INDEX_SQL.removeprefix(_WITH)

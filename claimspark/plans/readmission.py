@@ -330,13 +330,8 @@ def stay_rule_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICAL) -> DataFrame:
-    """Every stay of the study years' timelines with gaps, exclusions and candidate marks.
-
-    Columns: the linked-stay columns, classification, ``study_year``, ``seq``,
-    ``gap_before``, ``gap_after``, per-stay and per-patient exclusion flags,
-    ``spillover``, ``is_index`` and ``is_readmission``.
-    """
+def staged_stays(tables: Tables, first: int, last: int, rules: CohortRules = SURGICAL) -> DataFrame:
+    """Every stay of the study years' timelines, classified and with its own exclusion flags: all that a timeline needs."""
     linked = linked_stays_years(tables.stays, tables.stay_links, tables.ghm_versions,
                                 tables.facility_registry, first, last, prior_year=rules.prior_year,
                                 carry=["principal_unit"], versions_of=rules.versions_of)
@@ -351,10 +346,26 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
         .drop("_palliative_other", "_palliative_units", "principal_unit")
     )
     staged = stay_rule_flags(staged)
-    rule_hit = F.col("palliative_stay") | F.col("abroad_stay") | F.col("minor_stay")
-    if not rules.exclude_patient:
-        staged = staged.where(~rule_hit)
+    return staged if rules.exclude_patient else staged.where(~rule_hit())
+
+
+def rule_hit() -> Column:
+    """Whether any exclusion rule applies to a stay."""
+    return F.col("palliative_stay") | F.col("abroad_stay") | F.col("minor_stay")
+
 
+def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICAL) -> DataFrame:
+    """The timelines of all patients, see :func:`timeline_of`."""
+    return timeline_of(staged_stays(tables, first, last, rules), rules)
+
+
+def timeline_of(staged: DataFrame, rules: CohortRules = SURGICAL) -> DataFrame:
+    """Staged stays with gaps, exclusions and candidate marks. A patient's rows depend on that patient's stays alone.
+
+    Columns: the linked-stay columns, classification, ``study_year``, ``seq``,
+    ``gap_before``, ``gap_after``, per-stay and per-patient exclusion flags,
+    ``spillover``, ``is_index`` and ``is_readmission``.
+    """
     split = rules.split_patients
     df = _gaps(staged, split)
     in_year = F.col("year") == F.col("study_year")
@@ -382,7 +393,7 @@ def timeline(tables: Tables, first: int, last: int, rules: CohortRules = SURGICA
         & P.is_true(F.col("gap_before").between(1, rules.days))
         & P.equals("entry_mode", P.HOME)
         & P.is_true(F.col("_prev_stay_year") == F.col("study_year"))
-        & ~rule_hit,
+        & ~rule_hit(),
     ).drop("_first_next", "_prev_stay_year")
 
     kind_ok = P.is_surgical("ghm") if rules.surgical_index else ~P.is_surgical("ghm")

@@ -26,14 +26,18 @@ def wanted_version(year: Column, named: Mapping[int, str] | None) -> Column:
     return wanted
 
 
+def version_year() -> Column:
+    """The year of a row's ``version``; NULL if it isn't ``G`` and a year."""
+    return F.when(F.col("version").rlike("^G[0-9]{4}$"), F.substring("version", 2, 4).try_cast("int"))
+
+
 def latest_groups(versions: DataFrame, named: Mapping[int, str] | None = None) -> DataFrame:
     """Per stay, the ``version`` and ``ghm`` of the version named for its year, or else of the nearest earlier one.
 
     Versions are not joined to each other: one aggregation per stay picks the
     latest of those that are not too late. Rows without a group don't count.
     """
-    number = F.when(F.col("version").rlike("^G[0-9]{4}$"), F.substring("version", 2, 4).try_cast("int"))
-    usable = versions.where(F.col("ghm").isNotNull() & (number <= wanted_version(F.col("year"), named)))
+    usable = versions.where(F.col("ghm").isNotNull() & (version_year() <= wanted_version(F.col("year"), named)))
     return usable.groupBy(*STAY_KEY).agg(F.max(F.struct("version", "ghm")).alias("_latest")).select(*STAY_KEY, "_latest.version", "_latest.ghm")
 
 

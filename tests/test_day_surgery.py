@@ -93,3 +93,18 @@ def test_surgical_test_as_written_counts_severity_letter(spark):
                                                   is_surgical("ghm", True).alias("b")).collect()}
     assert got == {"08C481": (True, True), "05M09C": (False, True), "05K141": (True, False),
                    "03K02Z": (True, False), None: (False, False)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_passages_match_reference_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert assert_same(V.day_surgery_index_by_passage_job(spark, path), Q.DAY_SURGERY_INDEX_BY_PASSAGE_SQL, path) > 0
+
+
+def test_single_passages_leave_the_index_as_it_is(spark, two_facilities):
+    columns = ["facility", "io", "volume_inno", "rank_io", "rank_inno"]
+    by_stay = V.day_surgery_index_job(spark, two_facilities, output=f"{two_facilities}/by-stay").select(columns).collect()
+    by_passage = V.day_surgery_index_by_passage_job(spark, two_facilities).collect()
+    assert sorted(by_stay) == sorted(r for r in map(lambda r: tuple(r[c] for c in columns), by_passage))
+    # Both do two procedures as same-day surgery.
+    assert {r.facility: (r.volume_surgery, r.volume_ambu) for r in by_passage} == {"F00000001": (28, 12), "F00000002": (28, 6)}
