@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions import predicates as P
-from claimspark.operators.storage import read_written, replace_table, result_path
+from claimspark.operators.storage import cut_lineage, read_written, replace_table, result_path
 from claimspark.sources.schemas import STAY_KEY
 from claimspark.sources.tables import Tables
 
@@ -105,6 +105,7 @@ def validate_stay_links_job(spark: SparkSession, source: str, output: str | None
     """Check every stay link, write the clean and quarantine tables, and return each row's outcome."""
     t = Tables(spark, source)
     root = result_path(spark, "validated_stay_links", source, output)
-    checked = check_links(t.stay_links, t.stays)
+    # Two tables are written from it: the join to stays runs once.
+    checked = cut_lineage(check_links(t.stay_links, t.stays))
     route(checked, root)
     return routed_result(spark, root, checked)
